@@ -94,27 +94,30 @@ def active_snapshot(
     return snapshot_rows(subscriptions, products, snapshot_month(as_of), plan_text)
 
 
-def group_sizes(snapshot: DataFrame) -> DataFrame:
+def group_sizes(snapshot: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """SIM rows per nine-key plan group, among rows with a group or shared instance.
 
     Nulls in a key group together (``groupBy`` semantics); ``count_imsi``
     counts non-null SIM numbers, so one SIM listed twice counts twice.
+    ``extra_keys`` (such as ``month_start``) are prepended to the nine keys.
     """
     return (
         snapshot.where(F.col("group_id").isNotNull() | F.col("scap_instance_id").isNotNull())
-        .groupBy(*GROUP_KEYS)
+        .groupBy(*extra_keys, *GROUP_KEYS)
         .agg(F.count("primary_network_name").alias("count_imsi"))
     )
 
 
-def groups_of_size(snapshot: DataFrame, size: int = 2, at_least: bool = False) -> DataFrame:
+def groups_of_size(snapshot: DataFrame, size: int = 2, at_least: bool = False,
+                   extra_keys: Sequence[str] = ()) -> DataFrame:
     """Plan groups holding exactly ``size`` SIM rows (or at least, if ``at_least``)."""
-    sizes = group_sizes(snapshot)
+    sizes = group_sizes(snapshot, extra_keys)
     test = F.col("count_imsi") >= size if at_least else F.col("count_imsi") == size
     return sizes.where(test)
 
 
-def group_roster(snapshot: DataFrame, customers: DataFrame, groups: DataFrame) -> DataFrame:
+def group_roster(snapshot: DataFrame, customers: DataFrame, groups: DataFrame,
+                 extra_keys: Sequence[str] = ()) -> DataFrame:
     """Member rows of the qualifying groups whose customer account exists.
 
     Both joins are plain inner joins, so a missing account drops a row, an
@@ -122,15 +125,38 @@ def group_roster(snapshot: DataFrame, customers: DataFrame, groups: DataFrame) -
     matches and a SIM can appear once per matching group row.
     """
     accounts = customers.select("provisioning_account_id")
-    keys = groups.select("group_id", "subscription_plan_id")
+    keys = groups.select(*extra_keys, "group_id", "subscription_plan_id")
     return (
         snapshot.join(accounts, "provisioning_account_id")
-        .join(keys, ["group_id", "subscription_plan_id"])
-        .select(*ROSTER_COLUMNS)
+        .join(keys, [*extra_keys, "group_id", "subscription_plan_id"])
+        .select(*extra_keys, *ROSTER_COLUMNS)
     )
 
 
-def roster_sim_keys(roster: DataFrame, installed_only: bool = True) -> DataFrame:
+def monthly_snapshot(
+    subscriptions: DataFrame,
+    products: DataFrame,
+    first: dt.date,
+    end: dt.date,
+    plan_text: str = "FB",
+) -> DataFrame:
+    """``active_snapshot`` for every month in ``[first, end)`` at once, keyed by ``month_start``.
+
+    Each month's rows keep their own month key, so group sizes and rosters
+    computed with ``extra_keys=('month_start',)`` are those of that month.
+    """
+    subs = subscriptions.where(
+        (F.col("view_month") >= F.lit(first)) & (F.col("view_month") < F.lit(end))
+        & (F.col("status") == F.lit("Active")) & (F.col("is_closing_base") == 1)
+    ).select(F.trunc("view_month", "month").alias("month_start"), *SNAPSHOT_COLUMNS)
+    prods = products.select("instance_id", *PRODUCT_COLUMNS)
+    if plan_text is not None:
+        prods = prods.where(contains_ignoring_ascii_case("subscription_plan_name", plan_text))
+    return subs.join(prods, "instance_id")
+
+
+def roster_sim_keys(roster: DataFrame, installed_only: bool = True,
+                    extra_keys: Sequence[str] = ()) -> DataFrame:
     """Distinct ``(sim_key, group_id)`` of the roster, ready to meet the positions.
 
     ``sim_key`` is the SIM number parsed as a long, kept only when the text is
@@ -140,28 +166,40 @@ def roster_sim_keys(roster: DataFrame, installed_only: bool = True) -> DataFrame
     if installed_only:
         rows = rows.where(F.col("installed_at").isNotNull())
     return (
-        rows.select(sim_key("primary_network_name").alias("sim_key"), "group_id")
+        rows.select(*extra_keys, sim_key("primary_network_name").alias("sim_key"), "group_id")
         .where(F.col("sim_key").isNotNull() & F.col("group_id").isNotNull())
         .distinct()
     )
 
 
+MEMBER_COLUMNS = (
+    "group_id",
+    "accessid",
+    "gpsrecord_timestamp",
+    "longitude",
+    "latitude",
+    "month_start",
+    "period",
+)
+
+
 def member_positions(
-    slices: DataFrame, roster: DataFrame, max_broadcast_rows: int = 2_000_000
+    slices: DataFrame,
+    roster: DataFrame,
+    max_broadcast_rows: int = 2_000_000,
+    extra_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Tag each sliced position report with the group of its rostered, installed SIM.
 
     One row per report row and distinct matching group: roster repeats do not
     multiply reports, repeated reports stay repeated. The installation time is
-    only tested for presence, as in the published report.
+    only tested for presence, as in the published report. With
+    ``extra_keys=('month_start',)`` a report only meets roster rows of its
+    own month.
     """
-    keys = broadcast_if_bounded(roster_sim_keys(roster), max_broadcast_rows)
-    return slices.join(keys, slices["accessid"] == keys["sim_key"]).select(
-        "group_id",
-        "accessid",
-        "gpsrecord_timestamp",
-        "longitude",
-        "latitude",
-        "month_start",
-        "period",
-    )
+    keys = broadcast_if_bounded(roster_sim_keys(roster, True, extra_keys), max_broadcast_rows)
+    cond = slices["accessid"] == keys["sim_key"]
+    for k in extra_keys:
+        cond = cond & (slices[k] == keys[k])
+    return slices.join(keys, cond).select(*(slices[c] if c in extra_keys else F.col(c)
+                                           for c in MEMBER_COLUMNS))

@@ -26,6 +26,12 @@ def open_sources(spark: SparkSession, source_dir: str, as_of: dt.date | None) ->
     return src, (as_of or latest_run_date(src.subscriptions))
 
 
+def open_tables(spark: SparkSession, source_dir: str) -> Sources:
+    """Sources of a job that does not depend on a run date."""
+    ensure_utc(spark)
+    return Sources(spark, source_dir)
+
+
 def roster_for(src: Sources, as_of: dt.date, size: int = 2, at_least: bool = False,
                plan_text: str = "FB") -> DataFrame:
     """The pairing roster: snapshot rows of qualifying groups with an existing account."""

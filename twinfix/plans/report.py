@@ -217,11 +217,12 @@ _BRANCH_SQL = """
      AND b.gpsrecord_timestamp BETWEEN a.gpsrecord_timestamp - INTERVAL 60 MINUTE
                                    AND a.gpsrecord_timestamp + INTERVAL 60 MINUTE"""
 
-PAIRS_SQL = MEMBERS_SQL + """,
+PAIRS_CTE = """
 pairs AS (""" + "\n    UNION ALL".join(_BRANCH_SQL.format(p=p) for p in (1, 2, 3)) + """
 )"""
+PAIRS_SQL = MEMBERS_SQL + "," + PAIRS_CTE
 
-KEPT_SQL = PAIRS_SQL + """,
+KEPT_CTE = """
 ranked AS (
     SELECT *, row_number() OVER (
         PARTITION BY group_id, month_start, period
@@ -231,6 +232,7 @@ ranked AS (
     FROM pairs
 ),
 kept AS (SELECT * EXCLUDE (rk) FROM ranked WHERE rk = 1)"""
+KEPT_SQL = PAIRS_SQL + "," + KEPT_CTE
 
 
 def _valid_sql(lon: str, lat: str) -> str:
