@@ -239,14 +239,18 @@ def _valid_sql(lon: str, lat: str) -> str:
     return f"({lat} BETWEEN -90 AND 90 AND {lon} BETWEEN -180 AND 180)"
 
 
-DISTANCE_SQL = (
-    "CASE WHEN " + _valid_sql("longitude_t1", "latitude_t1") + " AND "
-    + _valid_sql("longitude_t2", "latitude_t2") + """
-     THEN 2 * 6371008.8 * asin(sqrt(least(1.0,
-          pow(sin(radians(latitude_t2 - latitude_t1) / 2), 2)
-          + cos(radians(latitude_t1)) * cos(radians(latitude_t2))
-            * pow(sin(radians(longitude_t2 - longitude_t1) / 2), 2)))) * 0.00062137 END"""
-)
+def distance_sql(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
+    """Great-circle miles between two points in DuckDB SQL; null for invalid points."""
+    return (
+        f"CASE WHEN {_valid_sql(lon1, lat1)} AND {_valid_sql(lon2, lat2)}"
+        f" THEN 2 * 6371008.8 * asin(sqrt(least(1.0,"
+        f" pow(sin(radians({lat2} - {lat1}) / 2), 2)"
+        f" + cos(radians({lat1})) * cos(radians({lat2}))"
+        f" * pow(sin(radians({lon2} - {lon1}) / 2), 2)))) * 0.00062137 END"
+    )
+
+
+DISTANCE_SQL = distance_sql("longitude_t1", "latitude_t1", "longitude_t2", "latitude_t2")
 GAP_MINUTES_SQL = "abs(epoch_us(noted_datetime_t1) - epoch_us(noted_datetime_t2)) // 60000000"
 
 ACTIVE_SNAPSHOT_SQL = "WITH " + SNAPSHOT_SQL + "\nSELECT * FROM snapshot"
