@@ -51,9 +51,15 @@ def snapshot_month(as_of: dt.date) -> dt.date:
     return add_months(first_of_month(as_of), -1)
 
 
-def ts_lit(day: dt.date) -> Column:
-    """Midnight UTC of ``day`` as a timestamp literal (session time zone is UTC)."""
-    return F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp")
+def ts_lit(day: dt.date | dt.datetime) -> Column:
+    """A wall-clock UTC date or time as a timestamp literal (session time zone is UTC).
+
+    The value goes through its text form, so the driver's own time zone
+    plays no part.
+    """
+    if not isinstance(day, dt.datetime):
+        day = dt.datetime(day.year, day.month, day.day)
+    return F.lit(day.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
 
 
 def month_start(ts: str | Column) -> Column:

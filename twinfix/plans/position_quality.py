@@ -17,7 +17,7 @@ from twinfix.functions.geo import valid_point
 from twinfix.operators.cleaning import CLEAN_COLUMNS, clean_fixes, quarantine, resend_counts
 from twinfix.plans.context import open_sources, open_tables, slices_for
 from twinfix.plans.report import SLICES_SQL
-from twinfix.session import output_root
+from twinfix.session import default_target
 from twinfix.sources.schemas import CLEAN_POSITIONS
 
 HOUR_US = 3600 * MICROS_PER_SECOND
@@ -53,7 +53,7 @@ def read_clean(spark: SparkSession, clean_target: str) -> DataFrame:
 def position_ingest(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load raw reports with the declared schema, drop invalid and repeated fixes, write by month."""
     src = open_tables(spark, source_dir)
-    root = target_dir or output_root(spark)
+    root = target_dir or default_target(spark, "positions", source_dir)
     ingest_positions(src.positions, f"{root}/clean_positions", f"{root}/position_quarantine")
     return read_clean(spark, f"{root}/clean_positions")
 

@@ -13,6 +13,7 @@ the newest subscription snapshot.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +30,8 @@ from twinfix.operators.pairing import (
     time_band_pairs as band_pairs_op,
 )
 from twinfix.plans.context import members_for, open_sources, roster_for, slices_for
-from twinfix.session import output_root
+from twinfix.plans.validation import require_valid_report
+from twinfix.session import default_target
 from twinfix.sources.sinks import publish, read_published
 from twinfix.sources.tables import Sources
 
@@ -123,22 +125,26 @@ def sim_pair_report(spark: SparkSession, source_dir: str, as_of: dt.date | None
 
 
 def refresh_report(spark: SparkSession, source_dir: str, target: str,
-                   run_date: dt.date | None = None) -> str:
+                   run_date: dt.date | None = None,
+                   check: Callable[[DataFrame], None] | None = require_valid_report) -> str:
     """Rebuild the report for ``run_date`` and replace the published table atomically.
 
     The run covers the six full months before the month of ``run_date``, so
-    runs on the 1st and the 9th of a month publish the same rows. Returns the
-    committed version.
+    runs on the 1st and the 9th of a month publish the same rows. The new
+    version is checked (schema and row invariants) before it is committed, so
+    a failed check leaves the previous table in place. Returns the committed
+    version.
     """
     src, as_of = open_sources(spark, source_dir, run_date)
     as_of = first_of_month(as_of)
-    return publish(dual_sim_report(src, as_of), target, label=f"as_of={as_of.isoformat()}")
+    return publish(dual_sim_report(src, as_of), target, label=f"as_of={as_of.isoformat()}",
+                   check=check)
 
 
 def report_table_refresh(spark: SparkSession, source_dir: str, run_date: dt.date | None = None,
                          target: str | None = None) -> DataFrame:
     """Scheduled entry point: rebuild the report and return the published table."""
-    target = target or f"{output_root(spark)}/sim_pair_report"
+    target = target or default_target(spark, "sim_pair_report", source_dir)
     refresh_report(spark, source_dir, target, run_date)
     return read_published(spark, target)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -39,6 +41,16 @@ def output_root(spark: SparkSession) -> str:
     return f"{warehouse_dir(spark)}/twinfix"
 
 
+def default_target(spark: SparkSession, name: str, source_dir: str) -> str:
+    """Default location of a maintained table built from ``source_dir``.
+
+    The folder is keyed by the source location, so tables built from
+    different sources never share state.
+    """
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/{name}/{tag}"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder, taken from the session.
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +35,18 @@ def _version_name() -> str:
     return f"{now}-{uuid.uuid4().hex[:12]}"
 
 
-def publish(df: DataFrame, target: str, label: str = "") -> str:
-    """Write ``df`` as a new version of ``target`` and commit it; returns the version."""
+def publish(df: DataFrame, target: str, label: str = "",
+            check: Callable[[DataFrame], None] | None = None) -> str:
+    """Write ``df`` as a new version of ``target`` and commit it; returns the version.
+
+    ``check`` runs on the written version before the commit; if it raises,
+    the version is never committed and readers keep the previous table.
+    """
     spark = df.sparkSession
     version = _version_name()
     df.write.mode("errorifexists").parquet(f"{target}/versions/{version}")
+    if check is not None:
+        check(spark.read.parquet(f"{target}/versions/{version}"))
     record = spark.createDataFrame(
         [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), label)],
         "version string, committed_at timestamp, label string",
