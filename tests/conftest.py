@@ -57,3 +57,8 @@ def odd_dir() -> str:
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="twinfix-run-")
+
+
+@pytest.fixture(scope="session")
+def data_root_sf01() -> str:
+    return f"{data_root()}/sf0.1"
