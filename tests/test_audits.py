@@ -27,6 +27,8 @@ DATED = [
     ("report_by_monthly_roster", ra.REPORT_BY_MONTHLY_ROSTER_SQL),
 ]
 UNDATED = [
+    ("subscription_snapshot_check", ra.SUBSCRIPTION_SNAPSHOT_CHECK_SQL),
+    ("snapshot_dedup", ra.SNAPSHOT_DEDUP_SQL),
     ("imsi_format_audit", ra.IMSI_FORMAT_AUDIT_SQL),
     ("sim_membership_changes", ra.SIM_MEMBERSHIP_CHANGES_SQL),
 ]

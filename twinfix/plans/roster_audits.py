@@ -29,7 +29,7 @@ from twinfix.operators.membership import (
     member_positions as members_op,
     monthly_snapshot,
 )
-from twinfix.operators.pairing import report_rows, representative_pair, time_band_pairs
+from twinfix.operators.pairing import first_per_key, report_rows, representative_pair, time_band_pairs
 from twinfix.operators.periods import period_slices as slices_op
 from twinfix.plans.report import (
     GROUP_SIZES_SQL,
@@ -286,6 +286,78 @@ def imsi_format_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+SNAPSHOT_STATUSES = ("Active", "Suspended", "Barred", "Terminated")
+SUBSCRIPTION_COLUMNS = (
+    "instance_id",
+    "provisioning_account_id",
+    "view_month",
+    "status",
+    "is_closing_base",
+    "primary_network_name",
+    "installed_at",
+    "scap_instance_id",
+    "scap_subscription_plan_id",
+    "scap_subscription_plan_name",
+)
+
+
+def subscription_snapshot_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every rule each snapshot row breaks, one row per row and rule; repeats kept.
+
+    Row rules are checked in one pass; repeated rows are found by grouping on
+    all columns (nulls equal), and every copy after the first is reported.
+    """
+    subs = open_tables(spark, source_dir).subscriptions
+    rules = F.array(
+        F.when(~F.coalesce(F.col("status").isin(*SNAPSHOT_STATUSES), F.lit(False)),
+               F.lit("status_unknown")),
+        F.when(~F.coalesce(F.col("is_closing_base").isin(0, 1), F.lit(False)),
+               F.lit("closing_base_unknown")),
+        F.when(~F.coalesce(F.col("primary_network_name").rlike(r"\A[0-9]{15}\z"), F.lit(False)),
+               F.lit("imsi_invalid")),
+        F.when(F.dayofmonth("view_month") != 1, F.lit("view_month_not_first")),
+        F.when(F.col("installed_at").isNull(), F.lit("installed_missing")),
+    )
+    per_row = subs.select(
+        "instance_id", "view_month", F.explode(F.array_compact(rules)).alias("rule")
+    )
+    repeats = (
+        subs.groupBy(*SUBSCRIPTION_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select(
+            "instance_id",
+            "view_month",
+            F.explode(F.array_repeat(F.lit("repeated_row"), (F.col("_n") - 1).cast("int"))).alias("rule"),
+        )
+    )
+    return per_row.unionByName(repeats)
+
+
+def normalised_status(col: Column) -> Column:
+    """Status trimmed of surrounding white space, first letter upper, the rest lower."""
+    trimmed = F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.concat(F.upper(F.substring(trimmed, 1, 1)), F.lower(F.substring(trimmed, 2, 1 << 30)))
+
+
+def snapshot_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One clean row per instance and snapshot month (the latest view of the month)."""
+    subs = open_tables(spark, source_dir).subscriptions.withColumn(
+        "_month", F.trunc("view_month", "month")
+    )
+    order = [F.col("view_month").desc()] + [
+        F.col(c).asc_nulls_last() for c in SUBSCRIPTION_COLUMNS if c not in ("instance_id", "view_month")
+    ]
+    latest = first_per_key(subs, ["instance_id", "_month"], order)
+    return latest.select(
+        "instance_id",
+        "provisioning_account_id",
+        F.col("_month").alias("view_month"),
+        normalised_status(F.col("status")).alias("status"),
+        *SUBSCRIPTION_COLUMNS[4:],
+    )
+
+
 def customer_account_gaps(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Accounts of last month's subscriptions missing from, or repeated in, the customers."""
     src, as_of = open_sources(spark, source_dir, as_of)
@@ -559,3 +631,44 @@ FROM steps st JOIN mem o ON o.month_start = st.earlier
 WHERE NOT EXISTS (SELECT 1 FROM mem n WHERE n.month_start = st.later
                   AND n.group_id = o.group_id
                   AND n.primary_network_name = o.primary_network_name)"""
+
+SUBSCRIPTION_SNAPSHOT_CHECK_SQL = r"""
+SELECT instance_id, view_month, 'status_unknown' AS rule FROM monthly_subscriptions
+WHERE NOT coalesce(status IN ('Active', 'Suspended', 'Barred', 'Terminated'), false)
+UNION ALL
+SELECT instance_id, view_month, 'closing_base_unknown' FROM monthly_subscriptions
+WHERE NOT coalesce(is_closing_base IN (0, 1), false)
+UNION ALL
+SELECT instance_id, view_month, 'imsi_invalid' FROM monthly_subscriptions
+WHERE NOT coalesce(regexp_full_match(primary_network_name, '[0-9]{15}'), false)
+UNION ALL
+SELECT instance_id, view_month, 'view_month_not_first' FROM monthly_subscriptions
+WHERE day(view_month) <> 1
+UNION ALL
+SELECT instance_id, view_month, 'installed_missing' FROM monthly_subscriptions
+WHERE installed_at IS NULL
+UNION ALL
+SELECT instance_id, view_month, 'repeated_row' FROM (
+    SELECT instance_id, view_month, row_number() OVER (
+        PARTITION BY instance_id, provisioning_account_id, view_month, status, is_closing_base,
+                     primary_network_name, installed_at, scap_instance_id,
+                     scap_subscription_plan_id, scap_subscription_plan_name) AS rn
+    FROM monthly_subscriptions
+) WHERE rn > 1"""
+
+SNAPSHOT_DEDUP_SQL = r"""
+SELECT instance_id, provisioning_account_id, CAST(date_trunc('month', view_month) AS DATE) AS view_month,
+       CASE WHEN status IS NULL THEN NULL ELSE
+            upper(substring(regexp_replace(status, '^\s+|\s+$', '', 'g'), 1, 1))
+            || lower(substring(regexp_replace(status, '^\s+|\s+$', '', 'g'), 2)) END AS status,
+       is_closing_base, primary_network_name, installed_at, scap_instance_id,
+       scap_subscription_plan_id, scap_subscription_plan_name
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY instance_id, date_trunc('month', view_month)
+        ORDER BY view_month DESC, status ASC NULLS LAST, is_closing_base ASC NULLS LAST,
+                 primary_network_name ASC NULLS LAST, installed_at ASC NULLS LAST,
+                 scap_instance_id ASC NULLS LAST, scap_subscription_plan_id ASC NULLS LAST,
+                 scap_subscription_plan_name ASC NULLS LAST, provisioning_account_id ASC NULLS LAST) AS rn
+    FROM monthly_subscriptions
+) WHERE rn = 1"""
