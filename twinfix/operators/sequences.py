@@ -1,17 +1,17 @@
-"""Ordered per-key sequences (previous fix, running counts) without per-key skew.
+"""Ordered per-key sequences (consecutive pairs, gap sessions) without per-key skew.
 
 A plain ``Window.partitionBy(sim).orderBy(ts)`` sends every fix of a SIM to
 one task; a SIM that sends a large share of all reports then becomes one huge
-task. Here the work is split in two levels:
+task. Here time is cut into granules (one hour by default):
 
-1. Fixes are windowed by ``(key, granule)``, where a granule is a fixed slice
-   of time (one hour by default), so even the busiest SIM spreads over
-   thousands of tasks.
-2. One summary row per ``(key, granule)`` (its last fix, its count) is
-   windowed by ``key`` alone; that table has at most one row per SIM and hour.
+* inside a granule, rows are ordered by a window partitioned by
+  ``(key, granule)``, so even the busiest SIM spreads over thousands of tasks;
+* across granules, only one summary row per ``(key, granule)`` (its first and
+  last row and its count, built by a map-side combined aggregate) is ordered
+  by ``key``; that table has at most one row per key and hour.
 
-The summary then supplies what crosses granule edges: the previous fix of a
-granule's first fix, or the running count before the granule.
+Consecutive pairs are the pairs inside granules plus one pair at each granule
+edge, read off the summaries; no per-row result is joined back.
 """
 
 from __future__ import annotations
@@ -28,68 +28,72 @@ def _granule(ts: str, granule_us: int) -> Column:
     return F.expr(f"unix_micros({ts}) div {granule_us}")
 
 
-def with_previous(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str],
-    carry: Sequence[str] = (),
-    granule_us: int = HOUR_US,
-    prefix: str = "prev_",
-) -> DataFrame:
-    """Add ``prev_<c>`` for each column of ``order`` and ``carry``: the row before
-    in ``order`` within the same ``key`` (null for the first row of a key).
-
-    ``order[0]`` must be the timestamp; the order columns must be non-null so
-    that "last in order" of a granule is the maximum of their struct. The
-    position within the granule is kept in ``_seq`` (with the granule in
-    ``_g``), so a later running count follows exactly the same order even
-    where ``order`` has ties.
+def granule_summaries(df: DataFrame, key: str, order: Sequence[str],
+                      granule_us: int = HOUR_US) -> DataFrame:
+    """Per ``(key, granule)``: the first and last row in ``order`` (as structs) and the count.
+
+    ``order[0]`` is the timestamp; the order columns must be non-null so that
+    the first and last rows are the minimum and maximum of their struct.
+    """
+    row = F.struct(*order)
+    return df.groupBy(key, _granule(order[0], granule_us).alias("_g")).agg(
+        F.min(row).alias("_first"), F.max(row).alias("_last"), F.count(F.lit(1)).alias("_n")
+    )
+
+
+def consecutive_pairs(df: DataFrame, key: str, order: Sequence[str],
+                      granule_us: int = HOUR_US) -> DataFrame:
+    """Every pair of consecutive rows of a key in ``order``.
+
+    Returns ``key`` and, for each order column ``c``, ``prev_c`` and ``c``.
+    Rows equal in all order columns are consecutive to each other in turn.
     """
-    ts = order[0]
-    cols = [*order, *carry]
     w_in = Window.partitionBy(key, "_g").orderBy(*order)
-    rows = df.withColumn("_g", _granule(ts, granule_us)).withColumn(
-        "_seq", F.row_number().over(w_in)
+    inner = (
+        df.select(key, *order)
+        .withColumn("_g", _granule(order[0], granule_us))
+        .select(key, *(F.lag(c).over(w_in).alias(f"prev_{c}") for c in order), *order)
+        .where(F.col(f"prev_{order[0]}").isNotNull())
     )
-    for c in cols:
-        rows = rows.withColumn(f"_lag_{c}", F.lag(c).over(w_in))
-    last = rows.groupBy(key, "_g").agg(F.max(F.struct(*cols)).alias("_last"))
     w_g = Window.partitionBy(key).orderBy("_g")
-    edges = last.select(key, "_g", F.lag("_last").over(w_g).alias("_edge"))
-    out = rows.join(edges, [key, "_g"])
-    for c in cols:
-        out = out.withColumn(
-            f"{prefix}{c}",
-            F.when(F.col("_seq") == 1, F.col(f"_edge.{c}")).otherwise(F.col(f"_lag_{c}")),
-        )
-    return out.drop("_edge", *(f"_lag_{c}" for c in cols))
-
-
-def running_count(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str],
-    flag: str,
-    out: str,
-    granule_us: int = HOUR_US,
-) -> DataFrame:
-    """Add ``out``: the number of rows with ``flag`` true up to and including
-    this row, in ``order`` within ``key``. Uses the ``_g`` and ``_seq``
-    columns left by ``with_previous`` when present, else computes the granule
-    from ``order[0]``.
+    edges = (
+        granule_summaries(df, key, order, granule_us)
+        .select(key, F.lag("_last").over(w_g).alias("_prev"), "_first")
+        .where(F.col("_prev").isNotNull())
+        .select(key, *(F.col(f"_prev.{c}").alias(f"prev_{c}") for c in order),
+                *(F.col(f"_first.{c}").alias(c) for c in order))
+    )
+    return inner.unionByName(edges)
+
+
+def gap_sessions(df: DataFrame, key: str, ts: str, gap_us: int,
+                 granule_us: int = HOUR_US) -> DataFrame:
+    """Sessions of each key: a new one starts after a gap longer than ``gap_us``.
+
+    With granules no longer than the gap, two rows more than the gap apart
+    never share a granule, so a session can only start at the first row of a
+    granule. Sessions are therefore built from granule summaries alone:
+    a granule starts a session when the gap from the previous granule's last
+    row exceeds ``gap_us``. Returns ``key``, ``session_index`` (from 1),
+    ``session_start``, ``session_end`` and ``rows``.
     """
-    rows = df if "_g" in df.columns else df.withColumn("_g", _granule(order[0], granule_us))
-    within_order = ["_seq"] if "_seq" in rows.columns else list(order)
-    inc = F.when(F.col(flag), 1).otherwise(0)
-    w_in = Window.partitionBy(key, "_g").orderBy(*within_order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    granule_us = min(granule_us, gap_us)
+    sums = granule_summaries(df, key, [ts], granule_us).select(
+        key, "_g", F.col(f"_first.{ts}").alias("_start"), F.col(f"_last.{ts}").alias("_end"), "_n"
+    )
+    w_g = Window.partitionBy(key).orderBy("_g")
+    prev_end = F.lag("_end").over(w_g)
+    starts = sums.withColumn(
+        "_new",
+        F.when(prev_end.isNull() | (F.unix_micros("_start") - F.unix_micros(prev_end) > F.lit(gap_us)), 1)
+        .otherwise(0),
+    )
+    numbered = starts.withColumn(
+        "session_index",
+        F.sum("_new").over(w_g.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint"),
     )
-    rows = rows.withColumn("_within", F.sum(inc).over(w_in))
-    totals = rows.groupBy(key, "_g").agg(F.sum(inc).alias("_n"))
-    w_g = Window.partitionBy(key).orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(key, "_g", F.coalesce(F.sum("_n").over(w_g), F.lit(0)).alias("_before"))
-    return (
-        rows.join(offsets, [key, "_g"])
-        .withColumn(out, (F.col("_before") + F.col("_within")).cast("bigint"))
-        .drop("_within", "_before")
+    return numbered.groupBy(key, "session_index").agg(
+        F.min("_start").alias("session_start"),
+        F.max("_end").alias("session_end"),
+        F.sum("_n").cast("bigint").alias("rows"),
     )

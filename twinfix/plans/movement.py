@@ -1,7 +1,7 @@
 """Movement of each SIM from its clean fixes: sessions, legs, speeds, density.
 
 All of these follow one SIM's fixes in time order. The ordering is done with
-the two-level operators of ``twinfix.operators.sequences`` so that a SIM that
+the granule operators of ``twinfix.operators.sequences`` so that a SIM that
 sends a large share of all reports does not end up in a single task.
 """
 
@@ -16,7 +16,7 @@ from twinfix.functions.calendar import month_start
 from twinfix.functions.geo import MILES_PER_NAUTICAL_MILE, distance_miles
 from twinfix.operators.cleaning import clean_fixes
 from twinfix.operators.periods import in_run_window
-from twinfix.operators.sequences import running_count, with_previous
+from twinfix.operators.sequences import consecutive_pairs, gap_sessions
 from twinfix.plans.context import open_sources, open_tables
 from twinfix.plans.position_quality import POSITION_INGEST_SQL
 from twinfix.plans.report import distance_sql
@@ -27,18 +27,8 @@ SPEED_LIMIT_KNOTS = 60.0
 
 def sessions_of(fixes: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
     """Split each SIM's fixes into sessions at gaps longer than ``gap_us``."""
-    ts = "gpsrecord_timestamp"
-    rows = with_previous(fixes.select("accessid", ts), "accessid", [ts])
-    starts = rows.withColumn(
-        "_start",
-        F.col(f"prev_{ts}").isNull()
-        | (F.unix_micros(ts) - F.unix_micros(f"prev_{ts}") > F.lit(gap_us)),
-    )
-    numbered = running_count(starts, "accessid", [ts], "_start", "session_index")
-    return numbered.groupBy("accessid", "session_index").agg(
-        F.min(ts).alias("session_start"),
-        F.max(ts).alias("session_end"),
-        F.count(F.lit(1)).alias("fixes"),
+    return gap_sessions(fixes, "accessid", "gpsrecord_timestamp", gap_us).select(
+        "accessid", "session_index", "session_start", "session_end", F.col("rows").alias("fixes")
     )
 
 
@@ -50,8 +40,8 @@ def voyage_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
 def legs_of(fixes: DataFrame) -> DataFrame:
     """Consecutive fix pairs of each SIM (time, then longitude, then latitude order)."""
     order = ["gpsrecord_timestamp", "longitude", "latitude"]
-    rows = with_previous(fixes.select("accessid", *order), "accessid", order)
-    return rows.where(F.col("prev_gpsrecord_timestamp").isNotNull()).select(
+    pairs = consecutive_pairs(fixes, "accessid", order)
+    return pairs.select(
         "accessid",
         F.col("prev_gpsrecord_timestamp").alias("previous_fix"),
         "gpsrecord_timestamp",
