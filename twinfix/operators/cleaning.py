@@ -72,6 +72,21 @@ def clean_fixes(reports: DataFrame) -> DataFrame:
     )
 
 
+def distinct_fixes(reports: DataFrame) -> DataFrame:
+    """The key columns of the clean fixes, with ``month_start``.
+
+    Same rows as ``clean_fixes`` projected to the fix key, computed with a
+    map-side combined ``distinct`` instead of choosing a copy per fix: jobs
+    that only follow positions in time need no more.
+    """
+    return (
+        valid_reports(reports)
+        .select(*FIX_KEY)
+        .distinct()
+        .withColumn("month_start", month_start("gpsrecord_timestamp"))
+    )
+
+
 def resend_counts(reports: DataFrame) -> DataFrame:
     """Fixes received more than once, with copy counts and first and last arrival."""
     return (

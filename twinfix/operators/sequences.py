@@ -35,9 +35,14 @@ def granule_summaries(df: DataFrame, key: str, order: Sequence[str],
     ``order[0]`` is the timestamp; the order columns must be non-null so that
     the first and last rows are the minimum and maximum of their struct.
     """
-    row = F.struct(*order)
+    if len(order) == 1:
+        # One column: plain min and max keep the aggregate hash-based.
+        c = order[0]
+        first, last = F.struct(F.min(c).alias(c)), F.struct(F.max(c).alias(c))
+    else:
+        first, last = F.min(F.struct(*order)), F.max(F.struct(*order))
     return df.groupBy(key, _granule(order[0], granule_us).alias("_g")).agg(
-        F.min(row).alias("_first"), F.max(row).alias("_last"), F.count(F.lit(1)).alias("_n")
+        first.alias("_first"), last.alias("_last"), F.count(F.lit(1)).alias("_n")
     )
 
 

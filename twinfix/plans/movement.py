@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from twinfix.functions.calendar import month_start
 from twinfix.functions.geo import MILES_PER_NAUTICAL_MILE, distance_miles
-from twinfix.operators.cleaning import clean_fixes
+from twinfix.operators.cleaning import distinct_fixes
 from twinfix.operators.periods import in_run_window
 from twinfix.operators.sequences import consecutive_pairs, gap_sessions
 from twinfix.plans.context import open_sources, open_tables
@@ -34,7 +34,7 @@ def sessions_of(fixes: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
 
 def voyage_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions of each SIM's clean fixes, split at reporting gaps over six hours."""
-    return sessions_of(clean_fixes(open_tables(spark, source_dir).positions))
+    return sessions_of(distinct_fixes(open_tables(spark, source_dir).positions))
 
 
 def legs_of(fixes: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def legs_of(fixes: DataFrame) -> DataFrame:
 
 def track_distance_per_sim_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distance travelled per SIM and month, summed over consecutive clean fixes."""
-    legs = legs_of(clean_fixes(open_tables(spark, source_dir).positions))
+    legs = legs_of(distinct_fixes(open_tables(spark, source_dir).positions))
     return legs.groupBy("accessid", "month_start").agg(
         F.count(F.lit(1)).alias("legs"), F.sum("distance_miles").alias("distance_miles")
     )
@@ -66,7 +66,7 @@ def track_distance_per_sim_month(spark: SparkSession, source_dir: str) -> DataFr
 def implied_speed_outliers(spark: SparkSession, source_dir: str,
                            limit_knots: float = SPEED_LIMIT_KNOTS) -> DataFrame:
     """Legs whose implied speed exceeds ``limit_knots``, a sign of GPS glitches."""
-    legs = legs_of(clean_fixes(open_tables(spark, source_dir).positions))
+    legs = legs_of(distinct_fixes(open_tables(spark, source_dir).positions))
     knots = F.col("distance_miles") / (F.col("_dt_us") / F.lit(3_600_000_000.0)) / F.lit(
         MILES_PER_NAUTICAL_MILE
     )
@@ -81,7 +81,7 @@ def implied_speed_outliers(spark: SparkSession, source_dir: str,
 def grid_density_heatmap(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Clean fixes and reporting SIMs per one-degree cell and run month."""
     src, as_of = open_sources(spark, source_dir, as_of)
-    fixes = clean_fixes(in_run_window(src.positions, as_of))
+    fixes = distinct_fixes(in_run_window(src.positions, as_of))
     cell_lat = F.least(F.floor("latitude"), F.lit(89)).cast("int")
     cell_lon = F.least(F.floor("longitude"), F.lit(179)).cast("int")
     return fixes.groupBy(
