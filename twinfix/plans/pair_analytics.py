@@ -111,50 +111,52 @@ def nearest_partner_report(spark: SparkSession, source_dir: str, as_of: dt.date
     """For each member report, the closest-in-time report of another SIM of its group.
 
     Candidates lie within an hour and may cross period and month edges.
-    Partners are found for distinct reports and joined back, so repeated
-    reports repeat the answer without repeating the search.
+    Reports are first reduced to distinct rows with their multiplicity; each
+    distinct row meets its candidates in one left-outer band join (a row
+    without candidates keeps null partner columns), the best candidate is
+    kept, and the row is repeated as often as it occurred.
     """
     src, as_of = open_sources(spark, source_dir, as_of)
-    members = members_for(src, as_of)
     row_key = ["group_id", "accessid", "gpsrecord_timestamp", "longitude", "latitude"]
-    distinct_rows = members.select(*row_key).distinct()
-    a = distinct_rows.withColumn("_us_l", F.unix_micros("gpsrecord_timestamp"))
-    b = distinct_rows.select(
-        "group_id",
+    rows = members_for(src, as_of).groupBy(*row_key).agg(F.count(F.lit(1)).alias("_n"))
+    tol = 60 * 60_000_000
+    a = rows.withColumn("_us_l", F.unix_micros("gpsrecord_timestamp")).withColumn(
+        "_bucket", F.expr(f"_us_l div {tol}")
+    )
+    rb = F.expr(f"_us_r div {tol}")
+    b = rows.select(
+        F.col("group_id").alias("_g_r"),
         F.col("accessid").alias("partner_accessid"),
         F.col("gpsrecord_timestamp").alias("partner_time"),
         F.col("longitude").alias("p_lon"),
         F.col("latitude").alias("p_lat"),
         F.unix_micros("gpsrecord_timestamp").alias("_us_r"),
-    )
-    pairs = band_join(a, b, ["group_id"], HOUR).where(F.col("accessid") != F.col("partner_accessid"))
+    ).withColumn("_bucket_r", F.explode(F.array(rb - 1, rb, rb + 1)))
+    cond = (
+        (a["group_id"] == b["_g_r"])
+        & (a["_bucket"] == b["_bucket_r"])
+        & (a["accessid"] != b["partner_accessid"])
+        & (F.abs(a["_us_l"] - b["_us_r"]) <= F.lit(tol))
+    )
+    candidates = a.join(b, cond, "left")
     order = [
-        F.abs(F.col("_us_l") - F.col("_us_r")).asc(),
-        F.col("partner_time").asc(),
-        F.col("partner_accessid").asc(),
+        F.abs(F.col("_us_l") - F.col("_us_r")).asc_nulls_last(),
+        F.col("partner_time").asc_nulls_last(),
+        F.col("partner_accessid").asc_nulls_last(),
         F.col("p_lon").asc_nulls_last(),
         F.col("p_lat").asc_nulls_last(),
     ]
-    best = first_per_key(pairs, row_key, order).select(
-        *(F.col(c).alias(f"_k_{c}") for c in row_key),
-        "partner_accessid",
-        "partner_time",
-        abs_gap_seconds("gpsrecord_timestamp", "partner_time").alias("gap_seconds"),
-        distance_miles("longitude", "latitude", "p_lon", "p_lat").alias("distance_miles"),
-    )
-    cond = None
-    for c in row_key:
-        term = members[c].eqNullSafe(best[f"_k_{c}"])
-        cond = term if cond is None else cond & term
-    return members.join(best, cond, "left").select(
+    best = first_per_key(candidates, row_key, order)
+    return best.select(
         "group_id",
         "accessid",
         "gpsrecord_timestamp",
         "partner_accessid",
         "partner_time",
-        "gap_seconds",
-        "distance_miles",
-    )
+        abs_gap_seconds("gpsrecord_timestamp", "partner_time").alias("gap_seconds"),
+        distance_miles("longitude", "latitude", "p_lon", "p_lat").alias("distance_miles"),
+        F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_copy"),
+    ).drop("_copy")
 
 
 def period_coverage(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
