@@ -27,6 +27,7 @@ CASES = [
     ("daily_group_tracks", pa.DAILY_GROUP_TRACKS_SQL),
     ("cross_group_proximity", pa.CROSS_GROUP_PROXIMITY_SQL),
     ("co_travel_components", pa.CO_TRAVEL_COMPONENTS_SQL),
+    ("slot_miss_reasons", pa.SLOT_MISS_REASONS_SQL),
 ]
 
 

@@ -19,6 +19,7 @@ UNDATED = [
 DATED = [
     ("reports_per_sim_month", pq.REPORTS_PER_SIM_MONTH_SQL),
     ("top_reporting_sims", pq.TOP_REPORTING_SIMS_SQL),
+    ("report_freshness", pq.REPORT_FRESHNESS_SQL),
 ]
 
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from twinfix.functions.calendar import abs_gap_micros, abs_gap_seconds, run_months
+from twinfix.functions.calendar import abs_gap_micros, abs_gap_seconds, run_months, ten_day_period
 from twinfix.functions.geo import distance_miles, valid_point
 from twinfix.operators.graph import connected_components
 from twinfix.operators.membership import active_snapshot
@@ -660,3 +660,54 @@ comp AS (SELECT node, min(root) AS component_id FROM reach GROUP BY node)
 SELECT node AS accessid, component_id,
        count(*) OVER (PARTITION BY component_id) AS component_size
 FROM comp"""
+
+
+def slot_miss_reasons(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Why a rostered group has no kept pair in a run slot.
+
+    One row per group of the member reports and slot of the run without a
+    band pair: 'no_reports' when no member SIM reported, 'one_sim_reported'
+    when only one SIM did, 'edge_only' when its only reports within the hour
+    of another SIM lie across the period edge, else 'never_within_hour'.
+    """
+    coverage = period_coverage(spark, source_dir, as_of).where(~F.col("paired"))
+    misses = period_edge_near_misses(spark, source_dir, as_of)
+    edge = (
+        misses.select("group_id", "month_start", "period")
+        .unionByName(
+            misses.select(
+                "group_id",
+                F.trunc(F.to_date("noted_datetime_t2"), "month").alias("month_start"),
+                ten_day_period("noted_datetime_t2").alias("period"),
+            )
+        )
+        .distinct()
+        .withColumn("_edge", F.lit(True))
+    )
+    reason = (
+        F.when(F.col("reports") == 0, F.lit("no_reports"))
+        .when(F.col("sims") == 1, F.lit("one_sim_reported"))
+        .when(F.coalesce("_edge", F.lit(False)), F.lit("edge_only"))
+        .otherwise(F.lit("never_within_hour"))
+    )
+    return coverage.join(edge, list(SLOT_KEYS), "left").select(
+        *SLOT_KEYS, "reports", "sims", reason.alias("reason")
+    )
+
+SLOT_MISS_REASONS_SQL = PERIOD_COVERAGE_SQL.replace("WITH ", "WITH cov AS (WITH ", 1) + """
+),
+nm AS (""" + PERIOD_EDGE_NEAR_MISSES_SQL + """),
+edge AS (
+    SELECT DISTINCT group_id, month_start, period FROM nm
+    UNION
+    SELECT DISTINCT group_id, CAST(date_trunc('month', noted_datetime_t2 AT TIME ZONE 'UTC') AS DATE),
+           CAST(CASE WHEN day(noted_datetime_t2 AT TIME ZONE 'UTC') <= 10 THEN 1
+                     WHEN day(noted_datetime_t2 AT TIME ZONE 'UTC') <= 20 THEN 2 ELSE 3 END AS INTEGER)
+    FROM nm
+)
+SELECT c.group_id, c.month_start, c.period, c.reports, c.sims,
+       CASE WHEN c.reports = 0 THEN 'no_reports' WHEN c.sims = 1 THEN 'one_sim_reported'
+            WHEN e.group_id IS NOT NULL THEN 'edge_only' ELSE 'never_within_hour' END AS reason
+FROM cov c LEFT JOIN edge e
+  ON c.group_id = e.group_id AND c.month_start = e.month_start AND c.period = e.period
+WHERE NOT c.paired"""

@@ -12,11 +12,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from twinfix.functions.calendar import MICROS_PER_SECOND, month_start
+from twinfix.functions.calendar import MICROS_PER_SECOND, month_start, ts_lit
+from twinfix.operators.membership import roster_sim_keys
 from twinfix.functions.geo import valid_point
 from twinfix.operators.cleaning import CLEAN_COLUMNS, clean_fixes, quarantine, resend_counts
-from twinfix.plans.context import open_sources, open_tables, slices_for
-from twinfix.plans.report import SLICES_SQL
+from twinfix.plans.context import open_sources, open_tables, roster_for, slices_for
+from twinfix.plans.report import ROSTER_SQL, SLICES_SQL
 from twinfix.session import default_target
 from twinfix.sources.schemas import CLEAN_POSITIONS
 
@@ -107,6 +108,27 @@ def reports_per_sim_month(spark: SparkSession, source_dir: str, as_of: dt.date |
     )
 
 
+def report_freshness(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """How complete the reports behind a run are when it runs on the 1st or the 9th.
+
+    Over the run months' reports of rostered, installed SIMs: the newest fix
+    and arrival, and how many of the reports arrived only on or after the 1st
+    and the 9th of the run month, i.e. after a run on that day had started.
+    """
+    src, as_of = open_sources(spark, source_dir, as_of)
+    keys = roster_sim_keys(roster_for(src, as_of)).select(F.col("sim_key").alias("accessid")).distinct()
+    first = dt.datetime.combine(as_of.replace(day=1), dt.time())
+    ninth = first + dt.timedelta(days=8)
+    used = slices_for(src, as_of).join(keys, "accessid", "left_semi")
+    return used.agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.max("gpsrecord_timestamp").alias("newest_fix"),
+        F.max("ingested_at").alias("newest_arrival"),
+        F.count(F.when(F.col("ingested_at") >= ts_lit(first), 1)).alias("arrived_from_1st"),
+        F.count(F.when(F.col("ingested_at") >= ts_lit(ninth), 1)).alias("arrived_from_9th"),
+    ).select(F.lit(as_of).alias("as_of"), "*")
+
+
 def top_reporting_sims(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
                        top: int = 10) -> DataFrame:
     """The SIMs with the most reports in the run months, with their share of all reports.
@@ -185,3 +207,15 @@ per_sim AS (SELECT accessid, count(*) AS reports FROM slices GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY reports DESC, accessid) AS INTEGER) AS sim_rank,
        accessid, reports, reports / (SELECT count(*) FROM slices) AS share
 FROM per_sim ORDER BY reports DESC, accessid LIMIT 10"""
+
+REPORT_FRESHNESS_SQL = "WITH " + ROSTER_SQL + "," + SLICES_SQL + """,
+used AS (
+    SELECT * FROM slices WHERE CAST(accessid AS VARCHAR) IN (
+        SELECT primary_network_name FROM roster
+        WHERE installed_at IS NOT NULL AND primary_network_name IS NOT NULL)
+)
+SELECT DATE '2024-08-01' AS as_of, count(*) AS reports, max(gpsrecord_timestamp) AS newest_fix,
+       max(ingested_at) AS newest_arrival,
+       count(*) FILTER (WHERE ingested_at >= TIMESTAMPTZ '2024-08-01 00:00:00+00') AS arrived_from_1st,
+       count(*) FILTER (WHERE ingested_at >= TIMESTAMPTZ '2024-08-09 00:00:00+00') AS arrived_from_9th
+FROM used"""
