@@ -98,3 +98,40 @@ def test_report_plan_limits_each_slot_before_the_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in plan
     assert "PushedFilters: [IsNotNull(gpsrecord_timestamp), GreaterThanOrEqual(gpsrecord_timestamp" in plan
     assert "ReadSchema: struct<accessid:bigint,gpsrecord_timestamp:timestamp,longitude:double,latitude:double>" in plan
+
+
+def _dense_members(spark, seed: int, n: int = 900):
+    """Made-up reports: up to four SIMs per group, repeated times, null coordinates."""
+    rng = random.Random(seed)
+    base = dt.datetime(2024, 3, 1)
+    rows = []
+    for _ in range(n):
+        minutes = rng.choice([rng.randrange(0, 2 * 24 * 60), rng.randrange(0, 48) * 60, 120])
+        ts = base + dt.timedelta(minutes=minutes, seconds=rng.choice([0, 0, 30, 59]))
+        lon = rng.choice([None, 1.0, 2.0, rng.uniform(-3, 3)])
+        lat = rng.choice([None, 0.5, rng.uniform(-3, 3)])
+        group = rng.randrange(3)
+        rows.append((group, 100 + rng.randrange(1 + group + 1), ts, lon, lat, dt.date(2024, 3, 1),
+                     rng.choice([1, 2])))
+    return spark.createDataFrame(
+        rows,
+        "group_id long, accessid long, gpsrecord_timestamp timestamp, longitude double, "
+        "latitude double, month_start date, period int",
+    )
+
+
+@pytest.mark.parametrize("seed,minutes", [(11, 60), (12, 60), (13, 1), (14, 0)])
+def test_kept_pair_lookup_equals_pair_listing(spark, seed, minutes):
+    from twinfix.operators.pairing import (
+        PAIR_COLUMNS,
+        SLOT_KEYS,
+        representative_pair,
+        representative_pair_of_members,
+    )
+
+    members = _dense_members(spark, seed)
+    tol = dt.timedelta(minutes=minutes)
+    want = representative_pair(time_band_pairs(members, tol, order=">")).select(*SLOT_KEYS, *PAIR_COLUMNS)
+    got = representative_pair_of_members(members, tol).select(*SLOT_KEYS, *PAIR_COLUMNS)
+    assert want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -26,8 +26,7 @@ from twinfix.operators.pairing import (
     SLOT_KEYS,
     first_per_key,
     report_rows,
-    representative_pair,
-    time_band_pairs,
+    representative_pair_of_members,
 )
 from twinfix.operators.periods import period_slices
 from twinfix.plans.context import POSITION_COLUMNS, open_sources, open_tables, roster_for
@@ -254,7 +253,7 @@ def refresh_batch(spark: SparkSession, source_dir: str, as_of: dt.date, target:
         members = member_positions(period_slices(arrived, as_of), roster).join(
             affected, list(SLOT_KEYS), "left_semi"
         )
-        kept = representative_pair(time_band_pairs(members, order=">"))
+        kept = representative_pair_of_members(members)
         fresh = report_rows(kept).withColumn("period", ten_day_period("noted_datetime_t1")).withColumn(
             "month_start", month_start("noted_datetime_t1")
         )

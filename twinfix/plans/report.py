@@ -26,7 +26,7 @@ from twinfix.operators.pairing import (
     SLOT_KEYS,
     pair_metrics,
     report_rows,
-    representative_pair as representative_op,
+    representative_pair_of_members,
     time_band_pairs as band_pairs_op,
 )
 from twinfix.plans.context import members_for, open_sources, roster_for, slices_for
@@ -76,13 +76,13 @@ def kept_pairs(src: Sources, as_of: dt.date, tolerance: dt.timedelta = HOUR,
                members: DataFrame | None = None) -> DataFrame:
     """The representative pair of each group, month and period.
 
-    The kept pair has the largest first SIM id of its slot. Every pair exists
-    in both orders, so that pair always has the larger id first: pairing only
-    in that order halves the join output without changing the choice.
+    Found by a per-report lookup of the earliest partner instead of listing
+    every band pair, so a SIM that reports very often does not multiply the
+    work (see ``representative_pair_of_members``).
     """
     if members is None:
         members = members_for(src, as_of)
-    return representative_op(band_pairs_op(members, tolerance, order=">"))
+    return representative_pair_of_members(members, tolerance)
 
 
 def representative_pair(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:

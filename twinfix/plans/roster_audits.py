@@ -29,7 +29,7 @@ from twinfix.operators.membership import (
     member_positions as members_op,
     monthly_snapshot,
 )
-from twinfix.operators.pairing import first_per_key, report_rows, representative_pair, time_band_pairs
+from twinfix.operators.pairing import first_per_key, report_rows, representative_pair_of_members
 from twinfix.operators.periods import period_slices as slices_op
 from twinfix.plans.report import (
     GROUP_SIZES_SQL,
@@ -406,7 +406,7 @@ def report_by_monthly_roster(spark: SparkSession, source_dir: str, as_of: dt.dat
     src, as_of = open_sources(spark, source_dir, as_of)
     slices = slices_op(src.positions.select(*POSITION_COLUMNS), as_of)
     members = members_op(slices, monthly_roster_rows(src, as_of), extra_keys=("month_start",))
-    return report_rows(representative_pair(time_band_pairs(members, order=">")))
+    return report_rows(representative_pair_of_members(members))
 
 
 def sim_membership_changes(spark: SparkSession, source_dir: str) -> DataFrame:
