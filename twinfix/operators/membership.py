@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinfix.functions.calendar import add_months, snapshot_month
@@ -156,20 +156,28 @@ def monthly_snapshot(
 
 
 def roster_sim_keys(roster: DataFrame, installed_only: bool = True,
-                    extra_keys: Sequence[str] = ()) -> DataFrame:
+                    extra_keys: Sequence[str] = (), ranked: bool = False) -> DataFrame:
     """Distinct ``(sim_key, group_id)`` of the roster, ready to meet the positions.
 
     ``sim_key`` is the SIM number parsed as a long, kept only when the text is
     the exact decimal form; rows that can never match a report drop out here.
+    With ``ranked``, ``_r`` is the SIM's rank by number within its group and
+    ``_k`` the group's number of SIMs, computed here on the small roster side.
     """
     rows = roster
     if installed_only:
         rows = rows.where(F.col("installed_at").isNotNull())
-    return (
+    keys = (
         rows.select(*extra_keys, sim_key("primary_network_name").alias("sim_key"), "group_id")
         .where(F.col("sim_key").isNotNull() & F.col("group_id").isNotNull())
         .distinct()
     )
+    if ranked:
+        group = Window.partitionBy(*extra_keys, "group_id")
+        keys = keys.withColumn("_r", F.dense_rank().over(group.orderBy("sim_key"))).withColumn(
+            "_k", F.count(F.lit(1)).over(group)
+        )
+    return keys
 
 
 MEMBER_COLUMNS = (
@@ -188,6 +196,7 @@ def member_positions(
     roster: DataFrame,
     max_broadcast_rows: int = 2_000_000,
     extra_keys: Sequence[str] = (),
+    ranked: bool = False,
 ) -> DataFrame:
     """Tag each sliced position report with the group of its rostered, installed SIM.
 
@@ -197,9 +206,10 @@ def member_positions(
     ``extra_keys=('month_start',)`` a report only meets roster rows of its
     own month.
     """
-    keys = broadcast_if_bounded(roster_sim_keys(roster, True, extra_keys), max_broadcast_rows)
+    keys = broadcast_if_bounded(roster_sim_keys(roster, True, extra_keys, ranked), max_broadcast_rows)
     cond = slices["accessid"] == keys["sim_key"]
     for k in extra_keys:
         cond = cond & (slices[k] == keys[k])
+    extra = ["_r", "_k"] if ranked else []
     return slices.join(keys, cond).select(*(slices[c] if c in extra_keys else F.col(c)
-                                           for c in MEMBER_COLUMNS))
+                                           for c in MEMBER_COLUMNS), *extra)

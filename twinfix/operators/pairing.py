@@ -218,88 +218,99 @@ def representative_pair_of_members(
     Gives the same rows as ``representative_pair(time_band_pairs(members))``
     in time and memory linear in the reports, however densely a SIM reports:
 
-    1. Reports become distinct points ``(slot, SIM, time)`` carrying the
-       smallest coordinates at that time (nulls last), which are the ones a
-       kept pair would show.
-    2. SIMs are ranked by id inside each slot. A point of rank ``q`` may pair
-       with any point of a lower rank, so each point is offered to every
-       higher rank of its slot (one copy for the usual two SIMs).
-    3. For each point, its earliest partner (earliest time, then smallest SIM
-       id) at or after ``time - tolerance`` comes from a running
-       ``last(ignorenulls)`` window over the offered points in descending time
-       order. The window is keyed by ``(slot, rank, bucket)`` with buckets two
-       tolerances wide, and offered points are copied to the (at most two)
-       buckets whose probes can reach them, so a busy slot spreads over many
-       tasks.
-    4. Points whose partner lies within the tolerance compete; per slot the
-       largest SIM id, then the earliest time wins.
+    1. SIMs are ranked by number within their group (``_r`` of ``_k``; taken
+       from the members when the roster side already ranked them). A report
+       of rank ``q`` may pair with any report of a lower rank, so each report
+       is offered to every higher rank of its group (one offer for the usual
+       two SIMs) and, if its rank is above one, also looks for a partner.
+    2. A report's partner is the earliest report (then smallest SIM number,
+       then smallest coordinates) of a lower rank at or after ``time -
+       tolerance``: a running ``last(ignorenulls)`` window over offers in
+       descending time order finds it. The window is keyed by ``(slot, rank,
+       bucket)`` with buckets two tolerances wide, and each offer is copied to
+       the (at most two) buckets whose lookups can reach it, so a busy slot
+       spreads over many tasks.
+    3. Reports whose partner lies within the tolerance compete; per slot the
+       largest SIM number, then the earliest time, then the smallest
+       coordinates win.
+
+    Probe and offer entries come from one pass over the members, so the
+    reports are read once and shuffled once for the lookup.
     """
     tol = _micros(tolerance)
     width = max(2 * tol, 1)
-    points = first_per_key(
-        members.select(
-            *keys,
-            F.col(member).alias("_id"),
-            F.col(ts).alias("_t"),
-            F.col("longitude").alias("_lon"),
-            F.col("latitude").alias("_lat"),
-        ),
-        [*keys, "_id", "_t"],
-        [F.col("_lon").asc_nulls_last(), F.col("_lat").asc_nulls_last()],
-    ).drop("_rank")
-    ranks = (
-        points.select(*keys, "_id")
-        .distinct()
-        .withColumn("_r", F.dense_rank().over(Window.partitionBy(*keys).orderBy("_id")))
-        .withColumn("_k", F.max("_r").over(Window.partitionBy(*keys)))
-    )
-    ranked = points.join(ranks, [*keys, "_id"]).withColumn("_us", F.unix_micros("_t"))
-    probes = ranked.where(F.col("_r") >= 2).select(
+    rows = members.select(
         *keys,
-        F.col("_r").alias("_q"),
-        (F.col("_us") - F.lit(tol)).alias("_time"),
-        F.lit(1).alias("_role"),
-        F.lit(None).cast("long").alias("_id_b"),
-        F.struct("_id", "_t", "_lon", "_lat", "_us").alias("_a"),
-        F.lit(None).cast("struct<_t:timestamp,_id:bigint,_lon:double,_lat:double,_us:bigint>").alias("_b"),
+        F.col(member).alias("_id"),
+        F.col(ts).alias("_t"),
+        F.col("longitude").alias("_lon"),
+        F.col("latitude").alias("_lat"),
+        *(c for c in ("_r", "_k") if c in members.columns),
     )
+    if "_r" not in rows.columns:
+        ranks = (
+            rows.select(*keys, "_id")
+            .distinct()
+            .withColumn("_r", F.dense_rank().over(Window.partitionBy(*keys).orderBy("_id")))
+            .withColumn("_k", F.max("_r").over(Window.partitionBy(*keys)))
+        )
+        rows = rows.join(ranks, [*keys, "_id"])
+    rows = rows.withColumn("_us", F.unix_micros("_t"))
     low = F.expr(f"(_us - {2 * tol}) div {width}")
     high = F.expr(f"_us div {width}")
-    offers = (
-        ranked.where(F.col("_r") < F.col("_k"))
-        .withColumn("_q", F.explode(F.sequence(F.col("_r") + 1, F.col("_k"))))
-        .select(
-            *keys,
-            "_q",
-            F.col("_us").alias("_time"),
-            F.lit(0).alias("_role"),
-            F.col("_id").alias("_id_b"),
-            F.lit(None).cast("struct<_id:bigint,_t:timestamp,_lon:double,_lat:double,_us:bigint>").alias("_a"),
-            F.struct("_t", "_id", "_lon", "_lat", "_us").alias("_b"),
-            F.array_distinct(F.array(low, high)).alias("_buckets"),
-        )
-        .withColumn("_bucket", F.explode("_buckets"))
-        .drop("_buckets")
-    )
-    probes = probes.withColumn("_bucket", F.expr(f"_time div {width}"))
+    entry = "struct<_q:int,_bucket:bigint,_time:bigint,_role:int>"
+    probe = F.when(
+        F.col("_r") >= 2,
+        F.array(F.struct(
+            F.col("_r").cast("int").alias("_q"),
+            F.expr(f"(_us - {tol}) div {width}").alias("_bucket"),
+            (F.col("_us") - F.lit(tol)).alias("_time"),
+            F.lit(1).alias("_role"),
+        )),
+    ).otherwise(F.array().cast(f"array<{entry}>"))
+    buckets = F.array_distinct(F.array(low, high))
+    offers = F.when(
+        F.col("_r") < F.col("_k"),
+        F.flatten(F.transform(
+            F.sequence(F.col("_r").cast("int") + 1, F.col("_k").cast("int")),
+            lambda q: F.transform(buckets, lambda b: F.struct(
+                q.alias("_q"), b.alias("_bucket"), F.col("_us").alias("_time"), F.lit(0).alias("_role")
+            )),
+        )),
+    ).otherwise(F.array().cast(f"array<{entry}>"))
+    entries = rows.select(
+        *keys, "_id", "_t", "_lon", "_lat", "_us",
+        F.explode(F.concat(probe.cast(f"array<{entry}>"), offers.cast(f"array<{entry}>"))).alias("_e"),
+    ).select(*keys, "_id", "_t", "_lon", "_lat", "_us", "_e.*")
+    offer = F.when(F.col("_role") == 0, F.struct("_t", "_id", "_lon", "_lat", "_us"))
     w = (
         Window.partitionBy(*keys, "_q", "_bucket")
-        .orderBy(F.col("_time").desc(), F.col("_role").asc(), F.col("_id_b").desc())
+        .orderBy(
+            F.col("_time").desc(),
+            F.col("_role").asc(),
+            F.col("_id").desc(),
+            F.col("_lon").desc_nulls_first(),
+            F.col("_lat").desc_nulls_first(),
+        )
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     matched = (
-        probes.unionByName(offers)
-        .withColumn("_p", F.last("_b", ignorenulls=True).over(w))
+        entries.withColumn("_p", F.last(offer, ignorenulls=True).over(w))
         .where((F.col("_role") == 1) & F.col("_p").isNotNull()
-               & (F.col("_p._us") <= F.col("_a._us") + F.lit(tol)))
+               & (F.col("_p._us") <= F.col("_us") + F.lit(tol)))
+    )
+    best = first_per_key(
+        matched,
+        keys,
+        [F.col("_id").desc(), F.col("_t").asc(), F.col("_lon").asc_nulls_last(),
+         F.col("_lat").asc_nulls_last()],
     )
-    best = first_per_key(matched, keys, [F.col("_a._id").desc(), F.col("_a._t").asc()])
     return best.select(
         *keys,
-        F.col("_a._id").alias("objectid_t1"),
-        F.col("_a._t").alias("noted_datetime_t1"),
-        F.col("_a._lon").alias("longitude_t1"),
-        F.col("_a._lat").alias("latitude_t1"),
+        F.col("_id").alias("objectid_t1"),
+        F.col("_t").alias("noted_datetime_t1"),
+        F.col("_lon").alias("longitude_t1"),
+        F.col("_lat").alias("latitude_t1"),
         F.col("_p._id").alias("objectid_t2"),
         F.col("_p._t").alias("noted_datetime_t2"),
         F.col("_p._lon").alias("longitude_t2"),

@@ -43,9 +43,14 @@ def slices_for(src: Sources, as_of: dt.date, months: int = 6) -> DataFrame:
     return period_slices(src.positions, as_of, months)
 
 
-def members_for(src: Sources, as_of: dt.date, roster: DataFrame | None = None) -> DataFrame:
-    """Sliced reports of rostered, installed SIMs tagged with their group."""
+def members_for(src: Sources, as_of: dt.date, roster: DataFrame | None = None,
+                ranked: bool = False) -> DataFrame:
+    """Sliced reports of rostered, installed SIMs tagged with their group.
+
+    With ``ranked``, each row also carries its SIM's rank in the group
+    (``_r``) and the group's SIM count (``_k``).
+    """
     if roster is None:
         roster = roster_for(src, as_of)
     slices = period_slices(src.positions.select(*POSITION_COLUMNS), as_of)
-    return member_positions(slices, roster)
+    return member_positions(slices, roster, ranked=ranked)

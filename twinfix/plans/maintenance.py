@@ -250,7 +250,7 @@ def refresh_batch(spark: SparkSession, source_dir: str, as_of: dt.date, target:
     affected = member_positions(period_slices(new, as_of), roster).select(*SLOT_KEYS).distinct()
     touched = [r["month_start"] for r in affected.select("month_start").distinct().collect()]
     if touched:
-        members = member_positions(period_slices(arrived, as_of), roster).join(
+        members = member_positions(period_slices(arrived, as_of), roster, ranked=True).join(
             affected, list(SLOT_KEYS), "left_semi"
         )
         kept = representative_pair_of_members(members)

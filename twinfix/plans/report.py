@@ -81,7 +81,7 @@ def kept_pairs(src: Sources, as_of: dt.date, tolerance: dt.timedelta = HOUR,
     work (see ``representative_pair_of_members``).
     """
     if members is None:
-        members = members_for(src, as_of)
+        members = members_for(src, as_of, ranked=True)
     return representative_pair_of_members(members, tolerance)
 
 

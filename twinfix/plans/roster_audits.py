@@ -405,7 +405,8 @@ def report_by_monthly_roster(spark: SparkSession, source_dir: str, as_of: dt.dat
     """The pair report where each month pairs the SIMs of that month's roster."""
     src, as_of = open_sources(spark, source_dir, as_of)
     slices = slices_op(src.positions.select(*POSITION_COLUMNS), as_of)
-    members = members_op(slices, monthly_roster_rows(src, as_of), extra_keys=("month_start",))
+    members = members_op(slices, monthly_roster_rows(src, as_of), extra_keys=("month_start",),
+                         ranked=True)
     return report_rows(representative_pair_of_members(members))
 
 
