@@ -53,8 +53,10 @@ def test_archive_keeps_other_runs(spark, sf_small, scratch_dir):
     target = f"{scratch_dir}/history"
     df = mt.report_run_archive(spark, sf_small, [dt.date(2024, 7, 1), AS_OF], target)
     n = assert_same_rows(df, duck(sf_small), mt.REPORT_RUN_ARCHIVE_SQL)
+    before = monthly.current(spark, target).months[dt.date(2024, 7, 1)]
     mt.archive_run(spark, sf_small, AS_OF, target)
-    again = spark.read.schema(mt.ARCHIVE_SCHEMA).parquet(target)
+    assert monthly.current(spark, target).months[dt.date(2024, 7, 1)] == before
+    again = mt.read_archive(spark, target)
     assert again.count() == n
     assert again.where(F.col("as_of") == F.lit(dt.date(2024, 7, 1))).count() > 0
 

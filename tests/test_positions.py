@@ -44,7 +44,11 @@ def test_ingest_writes_month_partitions_and_reruns_cleanly(spark, odd_dir, scrat
     assert again.count() == n
     import os
 
-    parts = [p for p in os.listdir(f"{scratch_dir}/clean_positions") if p.startswith("month_start=")]
+    from twinfix.sources.sinks import latest_version, read_published
+
+    version = latest_version(spark, f"{scratch_dir}/clean_positions")
+    folder = f"{scratch_dir}/clean_positions/versions/{version}"
+    parts = [p for p in os.listdir(folder) if p.startswith("month_start=")]
     assert len(parts) >= 6
-    quarantined = spark.read.parquet(f"{scratch_dir}/position_quarantine")
+    quarantined = read_published(spark, f"{scratch_dir}/position_quarantine")
     assert quarantined.count() == pq.position_quarantine(spark, odd_dir).count()

@@ -41,7 +41,7 @@ from twinfix.plans.validation import (
 from twinfix.session import default_target
 from twinfix.sources import monthly
 from twinfix.sources.schemas import CLEAN_POSITIONS
-from twinfix.sources.sinks import overwrite_partitions, read_published
+from twinfix.sources.sinks import read_published
 
 
 def report_output_validation(spark: SparkSession, source_dir: str, run_date: dt.date | None = None,
@@ -111,10 +111,23 @@ ARCHIVE_SCHEMA = T.StructType(
 
 
 def archive_run(spark: SparkSession, source_dir: str, as_of: dt.date, target: str) -> None:
-    """Write one run into the history table, replacing only that run date's partition."""
+    """Write one run into the history table, replacing only that run date's partition.
+
+    The run is written as a new version of its ``as_of`` partition and the
+    commit points that date at it; the other dates keep their folders.
+    """
     src, as_of = open_sources(spark, source_dir, as_of)
     rows = dual_sim_report(src, as_of).select(F.lit(as_of).alias("as_of"), *ARCHIVE_COLUMNS)
-    overwrite_partitions(rows, target, ["as_of"])
+    state = monthly.current(spark, target)
+    version = monthly.new_version()
+    monthly.write_months(rows, target, version, column="as_of")
+    dates = dict(state.months)
+    dates[as_of] = version
+    monthly.commit(spark, target, monthly.Manifest(dates, state.progress), f"run {as_of}")
+
+
+def read_archive(spark: SparkSession, target: str) -> DataFrame:
+    return monthly.read(spark, target, ARCHIVE_SCHEMA, column="as_of").select(*ARCHIVE_SCHEMA.fieldNames())
 
 
 def report_run_archive(spark: SparkSession, source_dir: str, as_of_dates: list[dt.date] | None = None,
@@ -125,7 +138,7 @@ def report_run_archive(spark: SparkSession, source_dir: str, as_of_dates: list[d
     target = target or default_target(spark, "report_history", source_dir)
     for day in dates:
         archive_run(spark, source_dir, day, target)
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(target).select(*ARCHIVE_SCHEMA.fieldNames())
+    return read_archive(spark, target)
 
 
 def roll_position_window(spark: SparkSession, source_dir: str, as_of: dt.date, target: str) -> None:

@@ -19,6 +19,7 @@ from twinfix.operators.cleaning import CLEAN_COLUMNS, clean_fixes, quarantine, r
 from twinfix.plans.context import open_sources, open_tables, roster_for, slices_for
 from twinfix.plans.report import ROSTER_SQL, SLICES_SQL
 from twinfix.session import default_target
+from twinfix.sources.sinks import publish, read_published
 from twinfix.sources.schemas import CLEAN_POSITIONS
 
 HOUR_US = 3600 * MICROS_PER_SECOND
@@ -31,24 +32,19 @@ def position_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_positions(reports: DataFrame, clean_target: str, quarantine_target: str) -> None:
-    """Write the clean fix table by ``month_start`` and the quarantined rows.
+    """Publish the clean fix table by ``month_start`` and the quarantined rows.
 
-    Both tables are rebuilt in full with overwrite mode, so a rerun after a
-    stop leaves exactly one copy of each fix.
+    Each run writes complete new versions of both tables and commits them, so
+    readers never see a half-written table and a rerun after a stop leaves
+    exactly one copy of each fix.
     """
-    (
-        clean_fixes(reports)
-        .select(*CLEAN_COLUMNS)
-        .repartition("month_start")
-        .write.mode("overwrite")
-        .partitionBy("month_start")
-        .parquet(clean_target)
-    )
-    quarantine(reports).write.mode("overwrite").parquet(quarantine_target)
+    publish(clean_fixes(reports).select(*CLEAN_COLUMNS), clean_target, "clean fixes",
+            partition_cols=["month_start"])
+    publish(quarantine(reports), quarantine_target, "quarantine")
 
 
 def read_clean(spark: SparkSession, clean_target: str) -> DataFrame:
-    return spark.read.schema(CLEAN_POSITIONS).parquet(clean_target).select(*CLEAN_COLUMNS)
+    return read_published(spark, clean_target, CLEAN_POSITIONS).select(*CLEAN_COLUMNS)
 
 
 def position_ingest(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

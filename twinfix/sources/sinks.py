@@ -6,16 +6,16 @@ newest committed version, so a run that stops part way leaves the previous
 table in place, and a rerun simply commits a new complete version. Nothing is
 ever appended to a version after its commit.
 
-``overwrite_partitions`` rewrites only the partitions present in the new data
-(dynamic partition overwrite), for tables maintained month by month or run by
-run.
+Tables maintained piece by piece (month by month, run by run) use
+``twinfix.sources.monthly`` instead. Nothing here deletes data: old versions
+stay until an operator's retention policy removes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,8 @@ def _version_name() -> str:
 
 
 def publish(df: DataFrame, target: str, label: str = "",
-            check: Callable[[DataFrame], None] | None = None) -> str:
+            check: Callable[[DataFrame], None] | None = None,
+            partition_cols: Sequence[str] = ()) -> str:
     """Write ``df`` as a new version of ``target`` and commit it; returns the version.
 
     ``check`` runs on the written version before the commit; if it raises,
@@ -44,7 +45,10 @@ def publish(df: DataFrame, target: str, label: str = "",
     """
     spark = df.sparkSession
     version = _version_name()
-    df.write.mode("errorifexists").parquet(f"{target}/versions/{version}")
+    writer = df.write.mode("errorifexists")
+    if partition_cols:
+        writer = df.repartition(*partition_cols).write.mode("errorifexists").partitionBy(*partition_cols)
+    writer.parquet(f"{target}/versions/{version}")
     if check is not None:
         check(spark.read.parquet(f"{target}/versions/{version}"))
     record = spark.createDataFrame(
@@ -81,13 +85,3 @@ def read_published(spark: SparkSession, target: str, schema: T.StructType | None
         raise FileNotFoundError(f"no committed version under {target}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(f"{target}/versions/{version}")
-
-
-def overwrite_partitions(df: DataFrame, target: str, partition_cols: list[str]) -> None:
-    """Rewrite only the partitions of ``target`` that ``df`` holds rows for."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(target)
-    )
