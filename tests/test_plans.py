@@ -135,3 +135,18 @@ def test_kept_pair_lookup_equals_pair_listing(spark, seed, minutes):
     got = representative_pair_of_members(members, tol).select(*SLOT_KEYS, *PAIR_COLUMNS)
     assert want.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_pair_counts_equal_listed_pairs(spark):
+    from twinfix.operators.pairing import SLOT_KEYS, count_band_pairs
+
+    members = _dense_members(spark, 21, 1200)
+    got = {
+        (r["group_id"], r["month_start"], r["period"], r["tolerance_minutes"]): r["pairs"]
+        for r in count_band_pairs(members, (0, 1, 5, 60)).collect()
+    }
+    for minutes in (0, 1, 5, 60):
+        listed = time_band_pairs(members, dt.timedelta(minutes=minutes), order=">")
+        for r in listed.groupBy(*SLOT_KEYS).count().collect():
+            assert got.pop((r["group_id"], r["month_start"], r["period"], minutes)) == r["count"]
+    assert not got

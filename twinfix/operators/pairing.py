@@ -316,3 +316,66 @@ def representative_pair_of_members(
         F.col("_p._lon").alias("longitude_t2"),
         F.col("_p._lat").alias("latitude_t2"),
     )
+
+
+CELL_US = 60_000_000
+
+
+def count_band_pairs(
+    members: DataFrame,
+    tolerance_minutes: Sequence[int] = (60,),
+    keys: Sequence[str] = SLOT_KEYS,
+    member: str = "accessid",
+    ts: str = "gpsrecord_timestamp",
+) -> DataFrame:
+    """Exact number of band pairs (larger SIM id first) per slot and tolerance, without listing them.
+
+    Reports are counted per (slot, SIM, minute). Two minute cells of
+    different SIMs whose minutes differ by less than the tolerance hold only
+    pairs within it, so their pairs are the product of the two counts; cells
+    exactly the tolerance apart hold pairs on both sides of the limit, and
+    only their reports are paired and tested. One cell join at the widest
+    tolerance serves every tolerance. Returns ``keys``,
+    ``tolerance_minutes`` and ``pairs`` for the slots with pairs.
+    """
+    widest = max(tolerance_minutes)
+    cell = F.expr(f"unix_micros({ts}) div {CELL_US}")
+    rows = members.select(*keys, F.col(member).alias("_id"), F.unix_micros(ts).alias("_us"),
+                          cell.alias("_cell"))
+    cells = rows.groupBy(*keys, "_id", "_cell").agg(F.count(F.lit(1)).alias("_n"))
+    a = cells.select(*keys, F.col("_id").alias("_id_a"), F.col("_n").alias("_n_a"),
+                     (F.col("_cell") * CELL_US).alias("_us_l"))
+    b = cells.select(*keys, F.col("_id").alias("_id_b"), F.col("_n").alias("_n_b"),
+                     (F.col("_cell") * CELL_US).alias("_us_r"))
+    span = F.abs(F.col("_us_l") - F.col("_us_r")) / F.lit(CELL_US)
+    inner = (
+        band_join(a, b, keys, dt.timedelta(minutes=widest - 1) if widest > 0 else dt.timedelta(0))
+        .where(F.col("_id_a") > F.col("_id_b"))
+        .select(*keys, span.alias("_span"), (F.col("_n_a") * F.col("_n_b")).alias("_w"))
+        .withColumn("tolerance_minutes", F.explode(F.array(*(F.lit(t) for t in tolerance_minutes))))
+        .where(F.col("_span") < F.col("tolerance_minutes"))
+        .groupBy(*keys, "tolerance_minutes")
+        .agg(F.sum("_w").alias("pairs"))
+    )
+    ra = rows.select(*keys, F.col("_id").alias("_id_a"), F.col("_us").alias("_ua"), "_cell")
+    offsets = F.array(*(F.struct(F.lit(o).alias("o"), F.lit(t).alias("t"))
+                        for o, t in sorted({(s * t, t) for t in tolerance_minutes for s in (-1, 1)})))
+    rb = (
+        rows.select(*keys, F.col("_id").alias("_id_b"), F.col("_us").alias("_ub"), "_cell",
+                    F.explode(offsets).alias("_off"))
+        .select(*keys, "_id_b", "_ub", (F.col("_cell") + F.col("_off.o")).alias("_cell"),
+                F.col("_off.t").alias("tolerance_minutes"))
+    )
+    edge = (
+        ra.join(rb, [*keys, "_cell"])
+        .where((F.col("_id_a") > F.col("_id_b"))
+               & (F.abs(F.col("_ua") - F.col("_ub")) <= F.col("tolerance_minutes").cast("long") * F.lit(CELL_US)))
+        .groupBy(*keys, "tolerance_minutes")
+        .agg(F.count(F.lit(1)).alias("pairs"))
+    )
+    return (
+        inner.unionByName(edge)
+        .groupBy(*keys, "tolerance_minutes")
+        .agg(F.sum("pairs").cast("bigint").alias("pairs"))
+        .where(F.col("pairs") > 0)
+    )

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinfix.operators.pairing import HOUR, SLOT_KEYS, band_join
+from twinfix.operators.pairing import SLOT_KEYS, count_band_pairs
 from twinfix.plans.context import members_for, open_sources, open_tables, slices_for
 from twinfix.plans.report import PAIRS_SQL, unordered_metrics
 
@@ -49,59 +49,17 @@ def approx_distance_quantiles(spark: SparkSession, source_dir: str,
     )
 
 
-CELL_US = 60_000_000
-
-
 def approx_band_pair_count(spark: SparkSession, source_dir: str,
                            as_of: dt.date | None = None) -> DataFrame:
     """Band pairs per group and period, counted from one-minute cells.
 
     Reports are first counted per (group, slot, SIM, minute), so a SIM that
-    sends many reports a minute collapses to one cell. Two cells whose
-    minutes differ by at most 59 hold only pairs within the hour, and their
-    pairs are counted as the product of the two counts. Only cells exactly
-    60 minutes apart hold pairs on both sides of the limit; just those rows
-    are paired and tested. The full pair list is never built, yet the count
-    is exact.
+    sends many reports a minute collapses to one cell; only cells exactly an
+    hour apart are paired report by report (``count_band_pairs``). The pair
+    list is never built, yet the count is exact.
     """
     src, as_of = open_sources(spark, source_dir, as_of)
-    tol_cells = int(HOUR.total_seconds() * 1_000_000 // CELL_US)
-    cell = F.expr(f"unix_micros(gpsrecord_timestamp) div {CELL_US}")
-    rows = members_for(src, as_of).select(
-        *SLOT_KEYS, "accessid", F.unix_micros("gpsrecord_timestamp").alias("_us"), cell.alias("cell")
-    )
-    cells = rows.groupBy(*SLOT_KEYS, "accessid", "cell").agg(F.count(F.lit(1)).alias("n"))
-    a = cells.select(*SLOT_KEYS, F.col("accessid").alias("id_a"), F.col("n").alias("n_a"),
-                     (F.col("cell") * CELL_US).alias("_us_l"))
-    b = cells.select(*SLOT_KEYS, F.col("accessid").alias("id_b"), F.col("n").alias("n_b"),
-                     (F.col("cell") * CELL_US).alias("_us_r"))
-    inner_band = dt.timedelta(microseconds=(tol_cells - 1) * CELL_US)
-    inner = (
-        band_join(a, b, SLOT_KEYS, inner_band)
-        .where(F.col("id_a") > F.col("id_b"))
-        .groupBy(*SLOT_KEYS)
-        .agg(F.sum(F.col("n_a") * F.col("n_b")).alias("pairs"))
-    )
-    ra = rows.select(*SLOT_KEYS, F.col("accessid").alias("id_a"), F.col("_us").alias("us_a"), "cell")
-    rb = rows.select(
-        *SLOT_KEYS,
-        F.col("accessid").alias("id_b"),
-        F.col("_us").alias("us_b"),
-        F.explode(F.array(F.col("cell") - tol_cells, F.col("cell") + tol_cells)).alias("cell"),
-    )
-    edge = (
-        ra.join(rb, [*SLOT_KEYS, "cell"])
-        .where((F.col("id_a") > F.col("id_b"))
-               & (F.abs(F.col("us_a") - F.col("us_b")) <= F.lit(tol_cells * CELL_US)))
-        .groupBy(*SLOT_KEYS)
-        .agg(F.count(F.lit(1)).alias("pairs"))
-    )
-    return (
-        inner.unionByName(edge)
-        .groupBy(*SLOT_KEYS)
-        .agg(F.sum("pairs").cast("bigint").alias("pairs"))
-        .where(F.col("pairs") > 0)
-    )
+    return count_band_pairs(members_for(src, as_of)).select(*SLOT_KEYS, "pairs")
 
 
 HEAVY_SHARE = 0.01

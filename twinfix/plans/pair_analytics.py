@@ -19,7 +19,7 @@ from twinfix.operators.membership import active_snapshot
 from twinfix.operators.pairing import (
     HOUR,
     SLOT_KEYS,
-    band_join,
+    count_band_pairs,
     first_per_key,
     pair_metrics,
     time_band_pairs,
@@ -71,35 +71,21 @@ SWEEP_MINUTES = (5, 15, 30, 60)
 
 def pairing_tolerance_sweep(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
                             tolerances: tuple[int, ...] = SWEEP_MINUTES) -> DataFrame:
-    """Pairs and paired slots per month for several time tolerances, from one join.
+    """Pairs and paired slots per month for several time tolerances.
 
-    The band join runs once at the widest tolerance; each pair is then
-    counted for every tolerance its gap fits.
+    Pairs are counted per slot and tolerance from minute cells in one pass
+    (``count_band_pairs``), never listed.
     """
     src, as_of = open_sources(spark, source_dir, as_of)
-    widest = dt.timedelta(minutes=max(tolerances))
-    pairs = time_band_pairs(members_for(src, as_of), widest, order=">").select(
-        *SLOT_KEYS, abs_gap_micros("noted_datetime_t1", "noted_datetime_t2").alias("_gap")
+    counts = count_band_pairs(members_for(src, as_of), tolerances)
+    per_month = counts.groupBy("tolerance_minutes", "month_start").agg(
+        F.count(F.lit(1)).alias("paired_slots"), F.sum("pairs").alias("pairs")
     )
-    per_slot = pairs.groupBy(*SLOT_KEYS).agg(
-        *(F.count(F.when(F.col("_gap") <= t * 60_000_000, 1)).alias(f"p{t}") for t in tolerances)
-    )
-    per_month = per_slot.groupBy("month_start").agg(
-        *(F.sum(f"p{t}").alias(f"p{t}") for t in tolerances),
-        *(F.count(F.when(F.col(f"p{t}") > 0, 1)).alias(f"s{t}") for t in tolerances),
-    )
-    long = per_month.select(
-        "month_start",
-        F.explode(
-            F.array(*(F.struct(F.lit(t).alias("tolerance_minutes"), F.col(f"s{t}").alias("paired_slots"),
-                               F.col(f"p{t}").alias("pairs")) for t in tolerances))
-        ).alias("r"),
-    ).select("month_start", "r.*")
     grid = spark.createDataFrame(
         [(t, m) for t in tolerances for m in run_months(as_of)],
         "tolerance_minutes int, month_start date",
     )
-    return grid.join(long, ["tolerance_minutes", "month_start"], "left").select(
+    return grid.join(per_month, ["tolerance_minutes", "month_start"], "left").select(
         "tolerance_minutes",
         "month_start",
         F.coalesce("paired_slots", F.lit(0)).cast("bigint").alias("paired_slots"),
@@ -173,9 +159,7 @@ def period_coverage(spark: SparkSession, source_dir: str, as_of: dt.date | None
     reports = members.groupBy(*SLOT_KEYS).agg(
         F.count(F.lit(1)).alias("reports"), F.countDistinct("accessid").alias("sims")
     )
-    pairs = time_band_pairs(members, HOUR, order=">").groupBy(*SLOT_KEYS).agg(
-        F.count(F.lit(1)).alias("pairs")
-    )
+    pairs = count_band_pairs(members).select(*SLOT_KEYS, "pairs")
     out = grid.join(reports, list(SLOT_KEYS), "left").join(pairs, list(SLOT_KEYS), "left")
     return out.select(
         *SLOT_KEYS,
