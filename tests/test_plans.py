@@ -150,3 +150,40 @@ def test_pair_counts_equal_listed_pairs(spark):
         for r in listed.groupBy(*SLOT_KEYS).count().collect():
             assert got.pop((r["group_id"], r["month_start"], r["period"], minutes)) == r["count"]
     assert not got
+
+
+def test_nearest_partner_lookup_equals_brute_force(spark):
+    from pyspark.sql import Window
+
+    from twinfix.operators.pairing import nearest_partners
+
+    members = _dense_members(spark, 31, 900)
+    ranks = (
+        members.select("group_id", "accessid").distinct()
+        .withColumn("_r", F.dense_rank().over(Window.partitionBy("group_id").orderBy("accessid")))
+        .withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy("group_id")))
+    )
+    got = nearest_partners(members.join(ranks, ["group_id", "accessid"])).select(
+        "group_id", "accessid", "gpsrecord_timestamp", "longitude", "latitude",
+        "partner_accessid", "partner_time", "p_lon", "p_lat",
+    )
+    key = ["group_id", "accessid", "gpsrecord_timestamp", "longitude", "latitude"]
+    a = members.select(*key).distinct()
+    b = members.select(
+        F.col("group_id").alias("g"), F.col("accessid").alias("partner_accessid"),
+        F.col("gpsrecord_timestamp").alias("partner_time"), F.col("longitude").alias("p_lon"),
+        F.col("latitude").alias("p_lat"),
+    )
+    gap = F.abs(F.unix_micros("gpsrecord_timestamp") - F.unix_micros("partner_time"))
+    cand = a.join(b, (F.col("group_id") == F.col("g")) & (F.col("accessid") != F.col("partner_accessid"))
+                  & (gap <= 3_600_000_000), "left")
+    w = Window.partitionBy(*key).orderBy(
+        gap.asc_nulls_last(), F.col("partner_time").asc_nulls_last(),
+        F.col("partner_accessid").asc_nulls_last(), F.col("p_lon").asc_nulls_last(),
+        F.col("p_lat").asc_nulls_last(),
+    )
+    want = cand.withColumn("_rk", F.row_number().over(w)).where("_rk = 1").select(
+        *key, "partner_accessid", "partner_time", "p_lon", "p_lat"
+    )
+    assert want.count() == got.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

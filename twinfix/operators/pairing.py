@@ -379,3 +379,89 @@ def count_band_pairs(
         .agg(F.sum("pairs").cast("bigint").alias("pairs"))
         .where(F.col("pairs") > 0)
     )
+
+
+def nearest_partners(
+    members: DataFrame,
+    tolerance: dt.timedelta = HOUR,
+    group: str = "group_id",
+    member: str = "accessid",
+    ts: str = "gpsrecord_timestamp",
+) -> DataFrame:
+    """For every distinct report, the closest-in-time report of another SIM of its group.
+
+    Closest means the smallest time difference within ``tolerance`` (across
+    period edges), then the earlier time, the smaller SIM number and the
+    smaller coordinates (nulls last). Only two reports can win: the latest
+    report of another SIM at or before the report's time and the earliest
+    at or after it. Both come from running ``last(ignorenulls)`` windows
+    (one ascending, one descending in time) keyed by ``(group, SIM rank,
+    bucket)``, where each report is offered to every other SIM of its group
+    and copied to the buckets whose reports can reach it.
+
+    ``members`` must carry ``_r`` and ``_k`` (the SIM's rank in its group and
+    the group's SIM count). Returns one row per distinct ``(group, SIM, time,
+    longitude, latitude)`` with ``_n`` (its number of copies) and the partner
+    columns ``partner_accessid``, ``partner_time``, ``p_lon``, ``p_lat``
+    (null without a partner).
+    """
+    tol = _micros(tolerance)
+    width = max(2 * tol, 1)
+    rows = (
+        members.groupBy(group, member, ts, "longitude", "latitude", "_r", "_k")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_us", F.unix_micros(ts))
+    )
+    entry = "struct<_q:int,_bucket:bigint,_role:int>"
+    probe = F.array(F.struct(
+        F.col("_r").cast("int").alias("_q"), F.expr(f"_us div {width}").alias("_bucket"),
+        F.lit(1).alias("_role"),
+    )).cast(f"array<{entry}>")
+    buckets = F.array_distinct(F.array(F.expr(f"(_us - {tol}) div {width}"),
+                                       F.expr(f"(_us + {tol}) div {width}")))
+    targets = F.filter(F.sequence(F.lit(1), F.col("_k").cast("int")), lambda q: q != F.col("_r"))
+    offers = F.flatten(F.transform(
+        targets,
+        lambda q: F.transform(buckets, lambda b: F.struct(q.alias("_q"), b.alias("_bucket"),
+                                                          F.lit(0).alias("_role"))),
+    )).cast(f"array<{entry}>")
+    entries = rows.select(
+        "*", F.explode(F.concat(probe, offers)).alias("_e")
+    ).select("*", "_e.*").drop("_e")
+    offer = F.when(F.col("_role") == 0, F.struct(
+        F.col(member).alias("id"), F.col(ts).alias("t"), F.col("longitude").alias("lon"),
+        F.col("latitude").alias("lat"), F.col("_us").alias("us"),
+    ))
+    part = Window.partitionBy(group, "_q", "_bucket")
+    tie = [F.col(member).desc(), F.col("longitude").desc_nulls_first(), F.col("latitude").desc_nulls_first()]
+    upto = Window.unboundedPreceding, Window.currentRow
+    before_w = part.orderBy(F.col("_us").asc(), F.col("_role").asc(), *tie).rowsBetween(*upto)
+    after_w = part.orderBy(F.col("_us").desc(), F.col("_role").asc(), *tie).rowsBetween(*upto)
+    found = (
+        entries.withColumn("_before", F.last(offer, ignorenulls=True).over(before_w))
+        .withColumn("_after", F.last(offer, ignorenulls=True).over(after_w))
+        .where(F.col("_role") == 1)
+    )
+    d_before = F.col("_us") - F.col("_before.us")
+    d_after = F.col("_after.us") - F.col("_us")
+    ok_before = F.col("_before").isNotNull() & (d_before <= F.lit(tol))
+    ok_after = F.col("_after").isNotNull() & (d_after <= F.lit(tol))
+    # On equal distance the earlier report wins; at distance zero both are the
+    # same time, where the smaller SIM number and coordinates decide.
+    prefer_before = ok_before & (~ok_after | (d_before < d_after) | (
+        (d_before == d_after) & (d_before > 0)
+    ) | ((d_before == 0) & (d_after == 0) & (F.struct(
+        F.col("_before.id"), F.col("_before.lon").isNull(), F.col("_before.lon"),
+        F.col("_before.lat").isNull(), F.col("_before.lat"),
+    ) <= F.struct(
+        F.col("_after.id"), F.col("_after.lon").isNull(), F.col("_after.lon"),
+        F.col("_after.lat").isNull(), F.col("_after.lat"),
+    ))))
+    partner = F.when(prefer_before, F.col("_before")).when(ok_after, F.col("_after"))
+    return found.select(
+        group, member, ts, "longitude", "latitude", "_n",
+        partner.getField("id").alias("partner_accessid"),
+        partner.getField("t").alias("partner_time"),
+        partner.getField("lon").alias("p_lon"),
+        partner.getField("lat").alias("p_lat"),
+    )

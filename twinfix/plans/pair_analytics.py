@@ -21,6 +21,7 @@ from twinfix.operators.pairing import (
     SLOT_KEYS,
     count_band_pairs,
     first_per_key,
+    nearest_partners,
     pair_metrics,
     time_band_pairs,
 )
@@ -96,44 +97,14 @@ def pairing_tolerance_sweep(spark: SparkSession, source_dir: str, as_of: dt.date
 def nearest_partner_report(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """For each member report, the closest-in-time report of another SIM of its group.
 
-    Candidates lie within an hour and may cross period and month edges.
-    Reports are first reduced to distinct rows with their multiplicity; each
-    distinct row meets its candidates in one left-outer band join (a row
-    without candidates keeps null partner columns), the best candidate is
-    kept, and the row is repeated as often as it occurred.
+    Candidates lie within an hour and may cross period and month edges. The
+    nearest report before and after each report is looked up with running
+    windows (``nearest_partners``) rather than by listing every report
+    within the hour; repeated reports repeat the answer.
     """
     src, as_of = open_sources(spark, source_dir, as_of)
-    row_key = ["group_id", "accessid", "gpsrecord_timestamp", "longitude", "latitude"]
-    rows = members_for(src, as_of).groupBy(*row_key).agg(F.count(F.lit(1)).alias("_n"))
-    tol = 60 * 60_000_000
-    a = rows.withColumn("_us_l", F.unix_micros("gpsrecord_timestamp")).withColumn(
-        "_bucket", F.expr(f"_us_l div {tol}")
-    )
-    rb = F.expr(f"_us_r div {tol}")
-    b = rows.select(
-        F.col("group_id").alias("_g_r"),
-        F.col("accessid").alias("partner_accessid"),
-        F.col("gpsrecord_timestamp").alias("partner_time"),
-        F.col("longitude").alias("p_lon"),
-        F.col("latitude").alias("p_lat"),
-        F.unix_micros("gpsrecord_timestamp").alias("_us_r"),
-    ).withColumn("_bucket_r", F.explode(F.array(rb - 1, rb, rb + 1)))
-    cond = (
-        (a["group_id"] == b["_g_r"])
-        & (a["_bucket"] == b["_bucket_r"])
-        & (a["accessid"] != b["partner_accessid"])
-        & (F.abs(a["_us_l"] - b["_us_r"]) <= F.lit(tol))
-    )
-    candidates = a.join(b, cond, "left")
-    order = [
-        F.abs(F.col("_us_l") - F.col("_us_r")).asc_nulls_last(),
-        F.col("partner_time").asc_nulls_last(),
-        F.col("partner_accessid").asc_nulls_last(),
-        F.col("p_lon").asc_nulls_last(),
-        F.col("p_lat").asc_nulls_last(),
-    ]
-    best = first_per_key(candidates, row_key, order)
-    return best.select(
+    found = nearest_partners(members_for(src, as_of, ranked=True))
+    return found.select(
         "group_id",
         "accessid",
         "gpsrecord_timestamp",
