@@ -187,3 +187,36 @@ def test_nearest_partner_lookup_equals_brute_force(spark):
     )
     assert want.count() == got.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_proximity_join_equals_brute_force_near_poles_and_antimeridian(spark):
+    from twinfix.operators.proximity import proximity_pairs
+
+    rng = random.Random(41)
+    base = dt.datetime(2024, 3, 1)
+    rows = []
+    for i in range(700):
+        # Made-up positions clustered where cells wrap or change: the antimeridian,
+        # the poles, the equator, cell edges in time.
+        lat0, lon0 = rng.choice([(0.0, 179.995), (0.0, -179.995), (80.0, 10.0), (89.99, 0.0),
+                                 (-79.995, 45.0), (10.0, 20.0)])
+        lat = max(-90.0, min(90.0, lat0 + rng.uniform(-0.02, 0.02)))
+        lon = ((lon0 + rng.uniform(-0.05, 0.05) + 180.0) % 360.0) - 180.0
+        ts = base + dt.timedelta(minutes=rng.randrange(0, 60), seconds=rng.choice([0, 30, 59]))
+        rows.append((i, ts, lon, lat))
+    pts = spark.createDataFrame(rows, "id long, ts timestamp, lon double, lat double")
+    left = pts.select(F.col("id").alias("id_l"), F.col("ts").alias("ts_l"),
+                      F.col("lon").alias("lon_l"), F.col("lat").alias("lat_l"))
+    right = pts.select(F.col("id").alias("id_r"), F.col("ts").alias("ts_r"),
+                       F.col("lon").alias("lon_r"), F.col("lat").alias("lat_r"))
+    tol = dt.timedelta(minutes=10)
+    got = proximity_pairs(left, right, tol, 1.0).select("id_l", "id_r")
+    from twinfix.functions.geo import distance_miles
+
+    want = (
+        left.join(right, F.abs(F.unix_micros("ts_l") - F.unix_micros("ts_r")) <= 600_000_000)
+        .where(distance_miles("lon_l", "lat_l", "lon_r", "lat_r") <= 1.0)
+        .select("id_l", "id_r")
+    )
+    assert want.count() > 700
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

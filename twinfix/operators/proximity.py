@@ -1,32 +1,56 @@
 """Pairs of reports close in both time and space.
 
-The join key is a time bucket as wide as the time tolerance together with a
-latitude band at least as wide as the distance limit. One side is copied to
-the 3 x 3 neighbouring (bucket, band) cells, so every pair within both limits
-meets exactly once; the exact time and great-circle tests then run as a
-residual. Longitude is not keyed, so points across the antimeridian still
-meet, and the key spreads a busy SIM's reports over many cells.
+The join key is a cell in time, latitude and longitude. Each cell is two
+tolerances wide, so the interval ``value ± tolerance`` of a report touches at
+most two cells per dimension: one side is keyed by its own cell and the other
+side is copied only to the cells its intervals touch (usually one or two per
+dimension, never more than eight in all). Every pair within both limits then
+meets exactly once, and the exact time and great-circle tests run as a
+residual. Longitude cells wrap around the antimeridian.
+
+A longitude cell of fixed width in degrees is only safe up to a latitude
+where that width still covers the distance limit, so reports beyond 80
+degrees are paired by a second join keyed by time and latitude alone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinfix.functions.geo import distance_miles
 
 # Miles per degree of latitude is about 69.09 on the sphere used for
-# distances; a band of limit/69 degrees is therefore always wide enough.
+# distances, so limit/69 degrees always covers the limit.
 _MILES_PER_DEGREE_FLOOR = 69.0
+# Longitude cells are sized for this latitude; reports nearer the poles take
+# the second join.
+POLAR_LATITUDE = 80.0
+_CELL_LATITUDE = 81.0
 
 
 def _micros(delta: dt.timedelta) -> int:
     return delta.days * 86_400_000_000 + delta.seconds * 1_000_000 + delta.microseconds
 
 
+def _touched(value: Column, reach: float, width: float) -> Column:
+    """Distinct cell indexes touched by ``[value - reach, value + reach]``."""
+    return F.array_distinct(F.array(
+        F.floor((value - F.lit(reach)) / F.lit(width)).cast("bigint"),
+        F.floor((value + F.lit(reach)) / F.lit(width)).cast("bigint"),
+    ))
+
+
+def _lon_cell(lon: Column, width: float, cells: int) -> Column:
+    """Longitude cell in ``[0, cells)``, wrapping; the last cell takes the remainder."""
+    wrapped = F.pmod(lon + F.lit(180.0), F.lit(360.0))
+    return F.least(F.floor(wrapped / F.lit(width)).cast("bigint"), F.lit(cells - 1))
+
+
 def proximity_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -42,23 +66,49 @@ def proximity_pairs(
     Adds ``distance_miles``.
     """
     tol = _micros(tolerance)
-    band = max_miles / _MILES_PER_DEGREE_FLOOR
-    lt = left.withColumn("_us_l", F.unix_micros("ts_l")).select(
-        "*",
-        F.expr(f"_us_l div {tol}").alias("_tb"),
-        F.floor(F.col("lat_l") / F.lit(band)).cast("bigint").alias("_lb"),
-    )
+    t_width = max(2 * tol, 1)
+    lat_reach = max_miles / _MILES_PER_DEGREE_FLOOR
+    lat_width = 2 * lat_reach
+    lon_reach = lat_reach / math.cos(math.radians(_CELL_LATITUDE))
+    lon_width = 2 * lon_reach
+    lon_cells = max(int(360.0 // lon_width), 1)
+
+    lt = left.withColumn("_us_l", F.unix_micros("ts_l")).withColumn(
+        "_tc", F.expr(f"_us_l div {t_width}")
+    ).withColumn("_ac", F.floor(F.col("lat_l") / F.lit(lat_width)).cast("bigint"))
     rt = right.withColumn("_us_r", F.unix_micros("ts_r"))
-    rtb = F.expr(f"_us_r div {tol}")
-    rlb = F.floor(F.col("lat_r") / F.lit(band)).cast("bigint")
-    rt = rt.withColumn("_tb", F.explode(F.array(rtb - 1, rtb, rtb + 1))).withColumn(
-        "_lb", F.explode(F.array(rlb - 1, rlb, rlb + 1))
+    rt = rt.withColumn("_tc", F.explode(F.array_distinct(F.array(
+        F.expr(f"(_us_r - {tol}) div {t_width}"), F.expr(f"(_us_r + {tol}) div {t_width}")
+    ))))
+    rt = rt.withColumn("_ac", F.explode(_touched(F.col("lat_r"), lat_reach, lat_width)))
+
+    def exact(joined: DataFrame) -> DataFrame:
+        dist = distance_miles("lon_l", "lat_l", "lon_r", "lat_r")
+        return (
+            joined.where(F.abs(F.col("_us_l") - F.col("_us_r")) <= F.lit(tol))
+            .withColumn("distance_miles", dist)
+            .where(F.col("distance_miles") <= F.lit(max_miles))
+        )
+
+    # Both reports within the latitude where longitude cells are safe.
+    inner_l = lt.where(F.abs("lat_l") <= POLAR_LATITUDE).withColumn(
+        "_oc", _lon_cell(F.col("lon_l"), lon_width, lon_cells)
     )
-    joined = lt.join(rt, [*keys, "_tb", "_lb"])
-    dist = distance_miles("lon_l", "lat_l", "lon_r", "lat_r")
-    return (
-        joined.where(F.abs(F.col("_us_l") - F.col("_us_r")) <= F.lit(tol))
-        .withColumn("distance_miles", dist)
-        .where(F.col("distance_miles") <= F.lit(max_miles))
-        .drop("_tb", "_lb", "_us_l", "_us_r")
+    inner_r = rt.where(F.abs("lat_r") <= POLAR_LATITUDE).withColumn(
+        "_oc",
+        F.explode(F.array_distinct(F.array(
+            _lon_cell(F.col("lon_r") - F.lit(lon_reach), lon_width, lon_cells),
+            _lon_cell(F.col("lon_r") + F.lit(lon_reach), lon_width, lon_cells),
+        ))),
+    )
+    inner = exact(inner_l.join(inner_r, [*keys, "_tc", "_ac", "_oc"])).drop("_oc")
+
+    # At least one report beyond it: its partner is within a mile, so both lie
+    # beyond POLAR_LATITUDE - lat_reach; no longitude key.
+    near_pole = POLAR_LATITUDE - lat_reach
+    polar_l = lt.where(F.abs("lat_l") > near_pole)
+    polar_r = rt.where(F.abs("lat_r") > near_pole)
+    polar = exact(polar_l.join(polar_r, [*keys, "_tc", "_ac"])).where(
+        F.greatest(F.abs("lat_l"), F.abs("lat_r")) > POLAR_LATITUDE
     )
+    return inner.unionByName(polar).drop("_tc", "_ac", "_us_l", "_us_r")
