@@ -19,6 +19,7 @@ from twinfix.operators.membership import active_snapshot
 from twinfix.operators.pairing import (
     HOUR,
     SLOT_KEYS,
+    band_join,
     count_band_pairs,
     first_per_key,
     nearest_partners,
