@@ -92,3 +92,22 @@ def test_incremental_refresh_matches_reference_sql(spark, request, which, scratc
     data_dir = request.getfixturevalue(which)
     df = mt.incremental_report_refresh(spark, data_dir, AS_OF, target=f"{scratch_dir}/inc", daily_tail=3)
     assert_same_rows(df, duck(data_dir), mt.INCREMENTAL_REPORT_REFRESH_SQL)
+
+
+def test_failed_check_keeps_the_previous_published_table(spark, sf_small, scratch_dir):
+    from twinfix.plans.report import refresh_report
+    from twinfix.sources.sinks import latest_version, read_published
+
+    target = f"{scratch_dir}/published"
+    first = refresh_report(spark, sf_small, target, dt.date(2024, 8, 1))
+    n = read_published(spark, target).count()
+
+    def reject(df):
+        raise ReportCheckFailed("made-up failure for the test")
+
+    with pytest.raises(ReportCheckFailed):
+        refresh_report(spark, sf_small, target, dt.date(2024, 7, 1), check=reject)
+    assert latest_version(spark, target) == first
+    assert read_published(spark, target).count() == n
+    second = refresh_report(spark, sf_small, target, dt.date(2024, 8, 9))
+    assert second != first and read_published(spark, target).count() == n

@@ -626,6 +626,7 @@ def slot_miss_reasons(spark: SparkSession, source_dir: str, as_of: dt.date | Non
     when only one SIM did, 'edge_only' when its only reports within the hour
     of another SIM lie across the period edge, else 'never_within_hour'.
     """
+    _, as_of = open_sources(spark, source_dir, as_of)
     coverage = period_coverage(spark, source_dir, as_of).where(~F.col("paired"))
     misses = period_edge_near_misses(spark, source_dir, as_of)
     edge = (
