@@ -3,13 +3,20 @@
 The band condition ``|t1 - t2| <= tolerance`` is not an equality, so a plain
 self-join on the group key would compare every report of a group with every
 other one: quadratic in the size of the busiest group, and all of that group
-in one task. Instead each report gets a time bucket of the tolerance's width;
-one side keeps its bucket and the other is copied to the neighbouring buckets
--1, 0 and +1. Two reports within the tolerance always sit in the same or
-adjacent buckets, so the equi-join on ``(keys, bucket)`` finds every pair
-exactly once, and the exact band test runs as a residual. The shuffle is
-spread over ``(group, slot, bucket)``, so a very busy group is split across
-many tasks instead of landing in one.
+in one task. Three ways around it, by what a job needs:
+
+* The pairs themselves (``time_band_pairs``): each report gets a time bucket
+  of the tolerance's width; one side keeps its bucket and the other is copied
+  to the neighbouring buckets -1, 0 and +1, so the equi-join on ``(keys,
+  bucket)`` finds every pair exactly once and the exact test runs as a
+  residual. A busy group is spread over many ``(group, slot, bucket)`` tasks.
+* One pair per slot or per report (``representative_pair_of_members``,
+  ``nearest_partners``): running ``last(ignorenulls)`` windows look up each
+  report's earliest, latest or nearest partner, in time linear in the
+  reports, without listing pairs.
+* Pair counts (``count_band_pairs``): reports are counted per minute cell and
+  cell counts multiplied; only cells exactly at the tolerance are paired row
+  by row.
 """
 
 from __future__ import annotations
