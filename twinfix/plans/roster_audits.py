@@ -223,13 +223,6 @@ def pre_install_positions(spark: SparkSession, source_dir: str, as_of: dt.date |
     )
 
 
-def _nfkc_contains_fb(names: pd.Series) -> pd.Series:
-    """True when the NFKC-normalised, lower-cased name contains 'fb'."""
-    return names.map(
-        lambda s: None if s is None else "fb" in unicodedata.normalize("NFKC", s).lower()
-    )
-
-
 def plan_name_match_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which plan names the 'FB' rule takes or leaves, with look-alikes it misses.
 
@@ -242,7 +235,15 @@ def plan_name_match_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("instances")
     )
     matched = F.coalesce(contains_ignoring_ascii_case("subscription_plan_name", "FB"), F.lit(False))
-    lookalike = F.pandas_udf(_nfkc_contains_fb, "boolean")
+
+    # Defined here so that it travels to the Python workers with the plan.
+    def nfkc_contains_fb(plan_names: pd.Series) -> pd.Series:
+        """True when the NFKC-normalised, lower-cased name contains 'fb'."""
+        return plan_names.map(
+            lambda s: None if s is None else "fb" in unicodedata.normalize("NFKC", s).lower()
+        )
+
+    lookalike = F.pandas_udf(nfkc_contains_fb, "boolean")
     return names.select(
         "subscription_plan_name",
         matched.alias("matched"),

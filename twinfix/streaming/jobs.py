@@ -45,8 +45,28 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
+def _start(writer, available_now: bool, state_partitions: int | None,
+           spark: SparkSession) -> StreamingQuery:
+    """Start a query; ``state_partitions`` fixes its number of state partitions.
+
+    A stateful query keeps the partition count it first ran with (it is stored
+    in the checkpoint), so it is set only while the query starts and the
+    session's own setting is restored afterwards.
+    """
+    if state_partitions is None:
+        return _trigger(writer, available_now).start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return _trigger(writer, available_now).start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_position_ingest(stream: DataFrame, clean_dir: str, quarantine_dir: str,
-                          checkpoint_dir: str, available_now: bool = True) -> list[StreamingQuery]:
+                          checkpoint_dir: str, available_now: bool = True,
+                          state_partitions: int | None = None) -> list[StreamingQuery]:
     """Append clean, deduplicated fixes by ``month_start``; quarantine invalid reports."""
     clean = (
         first_copies(valid_stream(stream))
@@ -63,7 +83,8 @@ def start_position_ingest(stream: DataFrame, clean_dir: str, quarantine_dir: str
         .option("path", quarantine_dir)
         .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
     )
-    return [_trigger(clean, available_now).start(), _trigger(quarantined, available_now).start()]
+    return [_start(clean, available_now, state_partitions, stream.sparkSession),
+            _start(quarantined, available_now, state_partitions, stream.sparkSession)]
 
 
 def read_clean_sink(spark: SparkSession, clean_dir: str) -> DataFrame:
@@ -133,7 +154,8 @@ def band_pair_stream(stream: DataFrame, roster: DataFrame, as_of: dt.date,
 
 
 def start_band_pairs(stream: DataFrame, roster: DataFrame, as_of: dt.date, out_dir: str,
-                     checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+                     checkpoint_dir: str, available_now: bool = True,
+                     state_partitions: int | None = None) -> StreamingQuery:
     writer = (
         band_pair_stream(stream, roster, as_of)
         .writeStream.outputMode("append")
@@ -141,7 +163,7 @@ def start_band_pairs(stream: DataFrame, roster: DataFrame, as_of: dt.date, out_d
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
     )
-    return _trigger(writer, available_now).start()
+    return _start(writer, available_now, state_partitions, stream.sparkSession)
 
 
 def alert_stream(pairs: DataFrame, miles: float = ALERT_MILES) -> DataFrame:
@@ -162,7 +184,8 @@ def alert_stream(pairs: DataFrame, miles: float = ALERT_MILES) -> DataFrame:
 
 
 def start_separation_alerts(stream: DataFrame, roster: DataFrame, as_of: dt.date, out_dir: str,
-                            checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+                            checkpoint_dir: str, available_now: bool = True,
+                            state_partitions: int | None = None) -> StreamingQuery:
     writer = (
         alert_stream(band_pair_stream(stream, roster, as_of))
         .writeStream.outputMode("append")
@@ -170,7 +193,7 @@ def start_separation_alerts(stream: DataFrame, roster: DataFrame, as_of: dt.date
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
     )
-    return _trigger(writer, available_now).start()
+    return _start(writer, available_now, state_partitions, stream.sparkSession)
 
 
 COUNT_COLUMNS = ("accessid", "month_start", "period", "fixes", "last_arrival")
@@ -224,14 +247,15 @@ def _upsert_counts(target: str):
 
 
 def start_period_counts(stream: DataFrame, target: str, checkpoint_dir: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True,
+                        state_partitions: int | None = None) -> StreamingQuery:
     writer = (
         period_count_stream(stream)
         .writeStream.outputMode("update")
         .foreachBatch(_upsert_counts(target))
         .option("checkpointLocation", checkpoint_dir)
     )
-    return _trigger(writer, available_now).start()
+    return _start(writer, available_now, state_partitions, stream.sparkSession)
 
 
 def read_period_counts(spark: SparkSession, target: str) -> DataFrame:

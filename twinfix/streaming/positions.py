@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from twinfix.functions.calendar import month_start
 from twinfix.operators.cleaning import CLEAN_COLUMNS, RAW_COLUMNS, rejection_reason
+from twinfix.session import ensure_utc
 from twinfix.sources.schemas import POSITION_REPORTS
 
 RAW_DDL = (
@@ -24,7 +25,11 @@ RAW_DDL = (
 
 
 def position_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Reports from the landing folder (and its subfolders) as a stream, oldest files first."""
+    """Reports from the landing folder (and its subfolders) as a stream, oldest files first.
+
+    Pins the session to UTC, as fix days, months and periods are UTC.
+    """
+    ensure_utc(spark)
     return (
         spark.readStream.schema(POSITION_REPORTS)
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -43,33 +48,6 @@ def quarantine_stream(stream: DataFrame) -> DataFrame:
     )
 
 
-def _fix_ids(rows: pd.DataFrame) -> pd.Series:
-    """Exact text identity of a fix (time in microseconds, coordinates by repr)."""
-    micros = rows["gpsrecord_timestamp"].astype("int64") // 1000
-    return (
-        micros.astype(str) + "|" + rows["longitude"].map(repr) + "|" + rows["latitude"].map(repr)
-    )
-
-
-def _first_copies_of_day(key, batches, state):
-    """New fixes of one SIM and fix day, each as its earliest copy.
-
-    The state holds the identities of the fixes of this SIM and day already
-    emitted; copies of those are dropped whenever they arrive.
-    """
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(
-        ["ingested_at", "speed_knots", "course_deg"], na_position="last", kind="mergesort"
-    )
-    ids = _fix_ids(rows)
-    first = ~ids.duplicated(keep="first")
-    seen = set(state.get[0]) if state.exists else set()
-    fresh = first & ~ids.isin(seen)
-    if fresh.any():
-        state.update((sorted(seen | set(ids[fresh])),))
-        yield rows.loc[fresh, list(RAW_COLUMNS)]
-
-
 def first_copies(valid: DataFrame) -> DataFrame:
     """One row per fix: its earliest copy, emitted once (append mode).
 
@@ -79,8 +57,32 @@ def first_copies(valid: DataFrame) -> DataFrame:
     smallest speed and course); copies arriving in later micro-batches
     arrived later and are dropped by the per-day state.
     """
+    columns = list(RAW_COLUMNS)
+
+    # Defined here so that it travels to the Python workers with the plan and
+    # needs nothing there but pandas.
+    def first_copies_of_day(key, batches, state):
+        """New fixes of one SIM and fix day, each as its earliest copy.
+
+        The state holds the identities of the fixes of this SIM and day
+        already emitted (time in microseconds and coordinates by repr);
+        copies of those are dropped whenever they arrive.
+        """
+        rows = pd.concat(list(batches), ignore_index=True)
+        rows = rows.sort_values(
+            ["ingested_at", "speed_knots", "course_deg"], na_position="last", kind="mergesort"
+        )
+        micros = rows["gpsrecord_timestamp"].astype("int64") // 1000
+        ids = micros.astype(str) + "|" + rows["longitude"].map(repr) + "|" + rows["latitude"].map(repr)
+        first = ~ids.duplicated(keep="first")
+        seen = set(state.get[0]) if state.exists else set()
+        fresh = first & ~ids.isin(seen)
+        if fresh.any():
+            state.update((sorted(seen | set(ids[fresh])),))
+            yield rows.loc[fresh, columns]
+
     keyed = valid.select(*RAW_COLUMNS).withColumn("_day", F.to_date("gpsrecord_timestamp"))
     firsts = keyed.groupBy("accessid", "_day").applyInPandasWithState(
-        _first_copies_of_day, RAW_DDL, "seen array<string>", "append", "NoTimeout"
+        first_copies_of_day, RAW_DDL, "seen array<string>", "append", "NoTimeout"
     )
     return firsts.withColumn("month_start", month_start("gpsrecord_timestamp")).select(*CLEAN_COLUMNS)
