@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new path in the folder that the driver and all executors share."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_shared"
+    return f"{shared}/{name}-{uuid4().hex}"
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values, so that close values give unrelated ones."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(MIX[0])
@@ -98,6 +105,3 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
         total = mixed(total * np.uint64(BASE) + hashes[k : k + n])
     return total
 
-
-def word_counts(owner: np.ndarray, texts: int) -> np.ndarray:
-    return np.bincount(owner, minlength=texts)
