@@ -224,6 +224,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """The documents, all columns, without those that link to one with a smaller doc_id, over others or directly."""
+    extra = similar_documents(docs).where("doc_id != component_id").select("doc_id")
+    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+
+
 def document_similarity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of all documents in a folder of tables."""
     return similar_documents(read_table(spark, folder, "documents"))
