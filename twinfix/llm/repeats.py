@@ -184,25 +184,23 @@ def counted_stretches(surroundings: DataFrame) -> DataFrame:
 
 
 def _surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Cut the bytes around each of the wanted (row_key, place, anchor, around, many) out of its text."""
-    by_text = wanted.groupBy("row_key").agg(F.collect_list(F.struct("place", "anchor", "around", "many")).alias("cuts"))
+    """Cut the bytes around each of the wanted (row_key, place, anchor, around) out of its text."""
+    by_text = wanted.groupBy("row_key").agg(F.collect_list(F.struct("place", "anchor", "around")).alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = pa.schema([("anchor", pa.int64()), ("around", pa.int64()), ("many", pa.bool_()),
-                           ("reach_left", pa.int32()), ("bytes", pa.binary())])
+        kinds = pa.schema([("anchor", pa.int64()), ("around", pa.int64()), ("reach_left", pa.int32()), ("bytes", pa.binary())])
         for rows, texts in text_slices(batches):
             found = []
             for text, cuts in zip(texts, rows.column("cuts").to_pylist()):
                 for x in cuts:
                     first = max(0, x["place"] - REACH)
                     data = text[first : x["place"] + GRAM + REACH]
-                    found.append((x["anchor"], x["around"], x["many"], x["place"] - first, data))
+                    found.append((x["anchor"], x["around"], x["place"] - first, data))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind.type) for column, kind in zip(zip(*found), kinds)], schema=kinds
             )
 
-    schema = "anchor long, around long, many boolean, reach_left int, bytes binary"
-    return docs.join(by_text, "row_key").mapInArrow(cut, schema)
+    return docs.join(by_text, "row_key").mapInArrow(cut, "anchor long, around long, reach_left int, bytes binary")
 
 
 def repeated_spans(docs: DataFrame, most_together: int = MOST_TOGETHER) -> DataFrame:
@@ -219,12 +217,13 @@ def repeated_spans(docs: DataFrame, most_together: int = MOST_TOGETHER) -> DataF
     )
     several = kinds.groupBy("anchor").count().where("count > 1")
     wanted = kinds.join(several, "anchor").select(
-        "one.row_key", "one.place", "anchor", "around", (F.col("count") > most_together).alias("many")
+        "one.row_key", "one.place", "anchor", "around", "count"
     )
-    surroundings = _surroundings(docs, wanted).checkpoint()
+    # No checkpoint from here on: the caller's join with the texts then shares their shuffle with these.
+    few = F.col("count") <= most_together
     stretches = (
-        sorted_stretches(surroundings.where("not many"))
-        .unionByName(counted_stretches(surroundings.where("many")))
+        sorted_stretches(_surroundings(docs, wanted.where(few)))
+        .unionByName(counted_stretches(_surroundings(docs, wanted.where(~few))))
         .unionByName(whole)
         .groupBy("anchor", "around")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
