@@ -37,28 +37,31 @@ class BM25Index:
     def __init__(self, texts: list[bytes]):
         self.texts = len(texts)
         owner, words = word_hashes(texts, BY_LETTER)
-        order = np.lexsort((owner, words))
-        owner, words = owner[order], words[order]
+        length = np.bincount(owner, minlength=len(texts))
+        # One value per word, its hash above and its text below, sorts faster than two columns.
+        keys = np.sort(words >> np.uint64(24) << np.uint64(24) | owner.astype(np.uint64))
+        words = keys >> np.uint64(24)
         new_word = np.diff(words, prepend=words[:1] + np.uint64(1)) != 0
-        first = np.flatnonzero(new_word | (np.diff(owner, prepend=-1) != 0))
-        often = np.diff(np.append(first, len(words)))
-        self.owner = owner[first]
+        first = np.flatnonzero(np.diff(keys, prepend=keys[:1] + np.uint64(1)) != 0)
+        often = np.diff(np.append(first, len(keys)))
+        self.owner = (keys[first] & np.uint64((1 << 24) - 1)).astype(np.int64)
         term = np.cumsum(new_word)[first] - 1
         self.starts = np.searchsorted(term, np.arange(new_word.sum() + 1))
         holders = np.diff(self.starts)[term]
-        length = np.bincount(owner, minlength=len(texts))
         norm = K1 * (1 - B + B * length / max(length.mean(), 1))
         rarity = np.log1p((len(texts) - holders + 0.5) / (holders + 0.5))
         self.weight = rarity * often * (K1 + 1) / (often + norm[self.owner])
-        # Each text's words, the heaviest first; a word of one text only finds nothing.
+        # Each text's words; a word of one text only finds nothing.
         useful = np.flatnonzero(holders > 1)
-        by_text = useful[np.lexsort((-self.weight[useful], self.owner[useful]))]
-        self.terms = term[by_text]
+        small = np.uint16 if len(texts) <= 1 << 16 else np.int64
+        by_text = useful[np.argsort(self.owner[useful].astype(small), kind="stable")]
+        self.terms, self.term_weight = term[by_text], self.weight[by_text]
         self.terms_from = np.searchsorted(self.owner[by_text], np.arange(len(texts) + 1))
 
     def neighbours(self, text: int, unused: np.ndarray) -> np.ndarray:
         """The unused texts that share a word with `text`, the best first."""
-        terms = self.terms[self.terms_from[text] : self.terms_from[text + 1]][:QUERY_WORDS]
+        own = slice(self.terms_from[text], self.terms_from[text + 1])
+        terms = self.terms[own][np.argsort(-self.term_weight[own], kind="stable")[:QUERY_WORDS]]
         if not len(terms):
             return terms
         rows = np.concatenate([np.arange(self.starts[t], self.starts[t + 1]) for t in terms])

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import re
 import sys
-from collections import ChainMap
+from collections.abc import Iterator
 from types import SimpleNamespace
 
+import numpy as np
+
 #: Words remembered by one Python worker, about 200 MB; later ones are tokenized again in each batch.
 REMEMBERED = 1_000_000
 END_ID = 1
+#: A character whose id no other text has.
+MARK = "\x01"
 #: Where two white space characters meet, a word's ids can depend on its neighbours.
 _CLOSE = re.compile(r"\s\s|^\s|\s$|[^\S ]")
 
@@ -42,14 +46,30 @@ class WordTokenizer:
         state = self.state()
         pieces = [self._pieces(text) for text in texts]
         known = state.known
-        fresh = list({piece for text in pieces for piece in text if piece not in known})
-        encoded = state.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-        found = {piece: _packed(e.ids) for piece, e in zip(fresh, encoded)}
+        encoded = [list(map(known.get, text)) for text in pieces]
+        fresh = {piece for text, ids in zip(pieces, encoded) for piece, i in zip(text, ids) if i is None}
+        found = dict(self._tokenized(list(fresh)))
         if len(known) < REMEMBERED:
             known.update(found)
-        else:
-            known = ChainMap(known, found)
-        return [b"".join([known[piece] for piece in text]) for text in pieces]
+        return [
+            b"".join([found[piece] if i is None else i for piece, i in zip(text, ids)])
+            for text, ids in zip(pieces, encoded)
+        ]
+
+    def _tokenized(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each piece and its ids. Words with a space before them go to the tokenizer as one text, parted by marks."""
+        encode = self.state().tokenizer.encode_batch_fast
+        words = [piece for piece in pieces if piece[:1] == " " and MARK not in piece and piece != " "]
+        others = list(set(pieces).difference(words))
+        yield from zip(others, (_packed(e.ids) for e in encode(others, add_special_tokens=False)))
+        mark, joined = encode([f" {MARK}", "".join(f"{word} {MARK}" for word in words)], add_special_tokens=False)
+        ids = np.array(joined.ids, dtype="<u4")
+        ends = np.flatnonzero(ids == mark.ids[-1]) + 1
+        data, width = ids.tobytes(), 4 * len(mark.ids)
+        start = 0
+        for word, end in zip(words, (4 * ends).tolist()):
+            yield word, data[start : end - width]
+            start = end
 
     @staticmethod
     def _pieces(text: str) -> list[str]:
@@ -69,6 +89,4 @@ class WordTokenizer:
 
 
 def _packed(ids: list[int]) -> bytes:
-    import numpy as np
-
     return np.array(ids, dtype="<u4").tobytes()
