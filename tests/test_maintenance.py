@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +52,19 @@ def test_run_diff_matches_reference_sql(spark, request, which):
     assert_same_rows(mt.report_run_diff(spark, data_dir, AS_OF), duck(data_dir), mt.REPORT_RUN_DIFF_SQL)
 
 
+def _arrived(source, target, since, until):
+    """A copy of the tables of ``source`` with only the reports that arrived in ``[since, until)``."""
+    os.makedirs(target)
+    for path in glob.glob(f"{source}/*.parquet"):
+        if os.path.basename(path) != "position_reports.parquet":
+            os.symlink(path, f"{target}/{os.path.basename(path)}")
+    duckdb.sql(
+        f"COPY (SELECT * FROM '{source}/position_reports.parquet' WHERE ingested_at >= TIMESTAMPTZ '{since} 00:00:00+00'"
+        f" AND ingested_at < TIMESTAMPTZ '{until} 00:00:00+00') TO '{target}/position_reports.parquet' (FORMAT parquet)"
+    )
+    return target
+
+
 def test_archive_keeps_other_runs(spark, sf_small, scratch_dir):
     target = f"{scratch_dir}/history"
     df = mt.report_run_archive(spark, sf_small, [dt.date(2024, 7, 1), AS_OF], target)
@@ -75,8 +91,9 @@ def test_rolling_window_rolls_like_a_fresh_build(spark, odd_dir, scratch_dir):
 
 
 def test_late_merge_equals_ingest_and_replays_cleanly(spark, odd_dir, scratch_dir):
+    odd_dir = _arrived(odd_dir, f"{scratch_dir}/days", "2024-06-25", "2024-07-08")
     target = f"{scratch_dir}/merged"
-    df = mt.late_position_merge(spark, odd_dir, target, daily_tail=2)
+    df = mt.late_position_merge(spark, odd_dir, target)
     n = assert_same_rows(df, duck(odd_dir), pq.POSITION_INGEST_SQL)
     state = monthly.current(spark, target)
     reports = spark.read.parquet(f"{odd_dir}/position_reports.parquet")
@@ -89,8 +106,11 @@ def test_late_merge_equals_ingest_and_replays_cleanly(spark, odd_dir, scratch_di
 
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
 def test_incremental_refresh_matches_reference_sql(spark, request, which, scratch_dir):
-    data_dir = request.getfixturevalue(which)
-    df = mt.incremental_report_refresh(spark, data_dir, AS_OF, target=f"{scratch_dir}/inc", daily_tail=3)
+    data_dir = _arrived(request.getfixturevalue(which), f"{scratch_dir}/days", "2024-06-25", "2024-07-08")
+    target = f"{scratch_dir}/inc"
+    # Stop between two batches, then go on.
+    mt.incremental_report_refresh(spark, data_dir, AS_OF, dt.datetime(2024, 7, 2, 12), target)
+    df = mt.incremental_report_refresh(spark, data_dir, AS_OF, target=target)
     assert_same_rows(df, duck(data_dir), mt.INCREMENTAL_REPORT_REFRESH_SQL)
 
 
@@ -111,3 +131,38 @@ def test_failed_check_keeps_the_previous_published_table(spark, sf_small, scratc
     assert read_published(spark, target).count() == n
     second = refresh_report(spark, sf_small, target, dt.date(2024, 8, 9))
     assert second != first and read_published(spark, target).count() == n
+
+
+def test_rolling_window_takes_in_late_arrivals(spark, sf_tiny, scratch_dir):
+    early = _arrived(sf_tiny, f"{scratch_dir}/early", "2020-01-01", "2024-07-01")
+    rolled = f"{scratch_dir}/rolled"
+    mt.roll_position_window(spark, early, dt.date(2024, 7, 1), rolled)
+    df = mt.rolling_position_window(spark, sf_tiny, AS_OF, rolled)
+    assert_same_rows(df, duck(sf_tiny), mt.ROLLING_POSITION_WINDOW_SQL)
+
+
+def test_runs_and_months_without_rows_stay_readable(spark, sf_tiny, scratch_dir):
+    empty = _arrived(sf_tiny, f"{scratch_dir}/empty", "2020-01-01", "2020-01-02")
+    history = f"{scratch_dir}/history"
+    mt.archive_run(spark, sf_tiny, AS_OF, history)
+    before = mt.read_archive(spark, history).count()
+    mt.archive_run(spark, empty, dt.date(2024, 7, 1), history)
+    assert before > 0 and mt.read_archive(spark, history).count() == before
+    assert mt.rolling_position_window(spark, empty, AS_OF, f"{scratch_dir}/none").count() == 0
+
+
+def test_a_large_month_is_written_by_several_tasks(spark, sf_small, scratch_dir):
+    # Small sizes stand in for a month beyond one task's share; unmerged inputs let it be split.
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        mt.roll_position_window(spark, sf_small, AS_OF, f"{scratch_dir}/split")
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    table = monthly.read(spark, f"{scratch_dir}/split", mt.CLEAN_POSITIONS)
+    assert len(table.inputFiles()) > len(monthly.current(spark, f"{scratch_dir}/split").months)

@@ -77,8 +77,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     fn = jobs[args.job]
     kwargs = {}
-    if args.as_of is not None and "as_of" in inspect.signature(fn).parameters:
-        kwargs["as_of"] = args.as_of
+    if args.as_of is not None:
+        dates = [name for name in ("as_of", "run_date", "new_as_of", "as_of_dates") if name in inspect.signature(fn).parameters]
+        if not dates:
+            parser.error(f"{args.job} does not depend on a run date; leave out --as-of")
+        kwargs[dates[0]] = [args.as_of] if dates[0] == "as_of_dates" else args.as_of
     df = fn(spark, args.source, **kwargs)
     if args.output:
         df.write.mode("errorifexists").parquet(args.output)

@@ -82,6 +82,7 @@ def time_band_pairs(
     order: str = "!=",
     member: str = "accessid",
     ts: str = "gpsrecord_timestamp",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Ordered pairs of reports of different members within ``tolerance`` of each other.
 
@@ -89,6 +90,7 @@ def time_band_pairs(
     period, so pairs never cross a period edge). With ``order='!='`` each pair
     appears in both orders; with ``order='>'`` only the order with the larger
     member id first, which is all a search for the largest first id needs.
+    Columns named in ``carry`` come along from both reports, ending in _t1 and _t2.
     """
     a = members.select(
         *keys,
@@ -96,6 +98,7 @@ def time_band_pairs(
         F.col(ts).alias("noted_datetime_t1"),
         F.col("longitude").alias("longitude_t1"),
         F.col("latitude").alias("latitude_t1"),
+        *(F.col(c).alias(f"{c}_t1") for c in carry),
     )
     b = members.select(
         *keys,
@@ -103,6 +106,7 @@ def time_band_pairs(
         F.col(ts).alias("noted_datetime_t2"),
         F.col("longitude").alias("longitude_t2"),
         F.col("latitude").alias("latitude_t2"),
+        *(F.col(c).alias(f"{c}_t2") for c in carry),
     )
     a = a.withColumn("_us_l", F.unix_micros("noted_datetime_t1"))
     b = b.withColumn("_us_r", F.unix_micros("noted_datetime_t2"))
@@ -113,7 +117,7 @@ def time_band_pairs(
         pairs = pairs.where(F.col("objectid_t1") > F.col("objectid_t2"))
     else:
         raise ValueError(f"order must be '!=' or '>', not {order!r}")
-    return pairs.select(*keys, *PAIR_COLUMNS)
+    return pairs.select(*keys, *PAIR_COLUMNS, *(f"{c}_{side}" for c in carry for side in ("t1", "t2")))
 
 
 def _nulls_last(name: str) -> Column:

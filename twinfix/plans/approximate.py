@@ -2,19 +2,20 @@
 
 Each job answers within a stated error and avoids the expensive plan:
 HyperLogLog++ for distinct counts, quantile summaries for percentiles,
-minute-cell counts instead of listing band pairs, map-side combined counts
-for heavy hitters, and a Bernoulli sample of pairs.
+minute-cell counts instead of listing band pairs, a frequent-items sketch for
+heavy hitters, and a repeatable Bernoulli sample of pairs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from twinfix.operators.pairing import SLOT_KEYS, count_band_pairs
-from twinfix.plans.context import members_for, open_sources, open_tables, slices_for
+from twinfix.operators.pairing import HOUR, PAIR_COLUMNS, SLOT_KEYS, count_band_pairs, time_band_pairs
+from twinfix.plans.context import POSITION_COLUMNS, members_for, open_sources, open_tables, slices_for
 from twinfix.plans.report import PAIRS_SQL, unordered_metrics
 
 # Relative standard deviation of the distinct-SIM estimate: 0.5 %, so a 2 %
@@ -65,26 +66,42 @@ def approx_band_pair_count(spark: SparkSession, source_dir: str,
 HEAVY_SHARE = 0.01
 
 
+#: SIMs tracked at a time; a SIM's count can be off by the reports over this number.
+TRACKED_SIMS = 10_000
+
+
 def approx_heavy_hitter_sims(spark: SparkSession, source_dir: str,
                              min_share: float = HEAVY_SHARE) -> DataFrame:
     """SIMs sending at least ``min_share`` of all position reports, in one scan.
 
-    Counts are combined map-side per SIM, so each task holds at most one
-    counter per distinct SIM it sees and the shuffle carries one row per SIM
-    and task; the shares are then exact, well inside the allowed error.
+    A frequent-items sketch of fixed size takes the place of a counter per SIM.
+    At most ``1 / min_share`` SIMs can reach the share, so no more are asked for.
     """
-    reports = open_tables(spark, source_dir).positions.select("accessid")
-    per_sim = reports.groupBy("accessid").agg(F.count(F.lit(1)).alias("n"))
-    total = per_sim.agg(F.sum("n").alias("t")).first()["t"] or 0
-    share = F.col("n") / F.lit(float(total) if total else None)
-    return per_sim.select("accessid", share.alias("share")).where(F.col("share") >= F.lit(min_share))
+    top = F.expr(f"approx_top_k(accessid, {math.ceil(1 / min_share)}, {TRACKED_SIMS})")
+    found = open_tables(spark, source_dir).positions.agg(F.count(F.lit(1)).alias("n"), top.alias("top"))
+    return (
+        found.select("n", F.inline("top"))
+        .select(F.col("item").alias("accessid"), (F.col("count") / F.col("n")).alias("share"))
+        .where(F.col("share") >= F.lit(min_share))
+    )
 
 
 def sampled_band_pairs(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
                        fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
-    """A Bernoulli sample (about one percent) of band pairs with their metrics."""
+    """A Bernoulli sample (about one percent) of band pairs with their metrics.
+
+    Each pair is kept or not by a hash of the seed and its reports, so a seed
+    gives the same sample however Spark deals out the rows. Repeated reports
+    are numbered before pairing, so their pairs are kept independently.
+    """
     src, as_of = open_sources(spark, source_dir, as_of)
-    return unordered_metrics(src, as_of).sample(withReplacement=False, fraction=fraction, seed=seed)
+    members = members_for(src, as_of)
+    copies = Window.partitionBy(*SLOT_KEYS, *POSITION_COLUMNS).orderBy(F.lit(1))
+    numbered = members.withColumn("copy", F.row_number().over(copies))
+    pairs = time_band_pairs(numbered, HOUR, order=">", carry=["copy"])
+    steps = 1 << 30
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *SLOT_KEYS, *PAIR_COLUMNS, "copy_t1", "copy_t2"), F.lit(steps))
+    return unordered_metrics(src, as_of, pairs=pairs.where(drawn < int(fraction * steps)))
 
 
 # Reference SQL (DuckDB) for the two estimates that are exact here.

@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,10 +121,8 @@ def archive_run(spark: SparkSession, source_dir: str, as_of: dt.date, target: st
     rows = dual_sim_report(src, as_of).select(F.lit(as_of).alias("as_of"), *ARCHIVE_COLUMNS)
     state = monthly.current(spark, target)
     version = monthly.new_version()
-    monthly.write_months(rows, target, version, column="as_of")
-    dates = dict(state.months)
-    dates[as_of] = version
-    monthly.commit(spark, target, monthly.Manifest(dates, state.progress), f"run {as_of}")
+    written = monthly.write_months(rows, target, version, column="as_of")
+    monthly.commit(spark, target, monthly.replaced(state, [as_of], written, version), f"run {as_of}")
 
 
 def read_archive(spark: SparkSession, target: str) -> DataFrame:
@@ -144,25 +143,29 @@ def report_run_archive(spark: SparkSession, source_dir: str, as_of_dates: list[d
 def roll_position_window(spark: SparkSession, source_dir: str, as_of: dt.date, target: str) -> None:
     """Bring the trailing six-month clean position table to the window of ``as_of``.
 
-    Months already in the table stay as they are, months that left the window
-    are no longer listed, and only the missing months are built from the raw
-    reports (one scan restricted to their time range).
+    Months already in the table stay as they are, unless reports for them have
+    arrived since the last roll; months that left the window are no longer
+    listed. Only missing and late months are built from the raw reports (one
+    scan restricted to their time range).
     """
     src, as_of = open_sources(spark, source_dir, as_of)
     state = monthly.current(spark, target)
     window = run_months(as_of)
-    missing = [m for m in window if m not in state.months]
-    kept = {m: v for m, v in state.months.items() if m in window}
-    if missing:
-        lo, hi = min(missing), add_months(max(missing), 1)
-        raw = src.positions.where(
-            (F.col("gpsrecord_timestamp") >= ts_lit(lo)) & (F.col("gpsrecord_timestamp") < ts_lit(hi))
-        )
-        fixes = clean_fixes(raw).where(F.col("month_start").isin(*missing)).select(*CLEAN_COLUMNS)
-        version = monthly.new_version()
-        monthly.write_months(fixes, target, version)
-        kept.update({m: version for m in missing})
-    monthly.commit(spark, target, monthly.Manifest(kept, state.progress), f"window {as_of}")
+    fixed = F.col("gpsrecord_timestamp")
+    since = F.lit(True) if state.progress is None else F.col("ingested_at") > ts_lit(state.progress)
+    arrived = src.positions.where(since).agg(
+        F.max("ingested_at").alias("last"), F.collect_set(F.to_date(F.trunc(fixed, "month"))).alias("months")
+    ).first()
+    build = [m for m in window if m not in state.months or m in arrived["months"]]
+    state.months = {m: v for m, v in state.months.items() if m in window}
+    progress = arrived["last"] or state.progress
+    version = monthly.new_version()
+    written: list[dt.date] = []
+    if build:
+        raw = src.positions.where((fixed >= ts_lit(min(build))) & (fixed < ts_lit(add_months(max(build), 1))))
+        fixes = clean_fixes(raw).where(F.col("month_start").isin(*build)).select(*CLEAN_COLUMNS)
+        written = monthly.write_months(fixes, target, version)
+    monthly.commit(spark, target, monthly.replaced(state, build, written, version, progress), f"window {as_of}")
 
 
 def rolling_position_window(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
@@ -186,47 +189,39 @@ def _arrival_days(reports: DataFrame) -> tuple[dt.datetime, dt.datetime] | None:
     return first, last
 
 
-def _batches(start: dt.datetime, end: dt.datetime, daily_tail: int) -> list[tuple[dt.datetime, dt.datetime]]:
-    """Day batches ``[lo, hi)`` from ``start`` to ``end``; all but the last
-    ``daily_tail`` days are merged as one catch-up batch."""
-    days = []
-    lo = start
-    while lo < end:
-        days.append((lo, min(lo + dt.timedelta(days=1), end)))
-        lo += dt.timedelta(days=1)
-    if len(days) > daily_tail + 1:
-        head = days[: len(days) - daily_tail]
-        days = [(head[0][0], head[-1][1])] + days[len(days) - daily_tail:]
-    return days
+def _day_batches(start: dt.datetime, end: dt.datetime) -> Iterator[tuple[dt.datetime, dt.datetime]]:
+    """Day batches ``[lo, hi)`` from ``start`` to ``end``."""
+    while start < end:
+        yield start, min(start + dt.timedelta(days=1), end)
+        start += dt.timedelta(days=1)
 
 
 def merge_arrivals(spark: SparkSession, reports: DataFrame, target: str,
-                   lo: dt.datetime, hi: dt.datetime) -> None:
+                   lo: dt.datetime, hi: dt.datetime, state: monthly.Manifest | None = None) -> monthly.Manifest:
     """Merge reports that arrived in ``[lo, hi)`` into the clean month table.
 
     A new fix is inserted; a fix already present keeps its earlier copy. Only
     the months the batch touches are rewritten, and the commit records ``hi``
     as the last merged arrival time. Merging is idempotent (the earliest copy
-    wins whatever the order), so replaying a batch changes nothing, and
-    merging several days at once equals merging them one by one.
+    wins whatever the order), so replaying a batch changes nothing. ``state``
+    is the table's newest commit, read when not given; the new one is returned.
     """
-    state = monthly.current(spark, target)
+    state = state or monthly.current(spark, target)
     batch = reports.where((F.col("ingested_at") >= ts_lit(lo)) & (F.col("ingested_at") < ts_lit(hi)))
     fresh = clean_fixes(batch).select(*CLEAN_COLUMNS)
     touched = [r["month_start"] for r in fresh.select("month_start").distinct().collect()]
-    months = dict(state.months)
+    progress = max(hi, state.progress) if state.progress else hi
+    version = monthly.new_version()
+    written: list[dt.date] = []
     if touched:
         existing = monthly.read(spark, target, CLEAN_POSITIONS, state, touched)
         merged = first_per_key(existing.unionByName(fresh), FIX_KEY, earliest_copy_order()).drop("_rank")
-        version = monthly.new_version()
-        monthly.write_months(merged, target, version)
-        months.update({m: version for m in touched})
-    progress = max(hi, state.progress) if state.progress else hi
-    monthly.commit(spark, target, monthly.Manifest(months, progress), f"arrivals {lo} to {hi}")
+        written = monthly.write_months(merged, target, version)
+    after = monthly.replaced(state, touched, written, version, progress)
+    return monthly.commit(spark, target, after, f"arrivals {lo} to {hi}")
 
 
-def late_position_merge(spark: SparkSession, source_dir: str, target: str | None = None,
-                        daily_tail: int = 3) -> DataFrame:
+def late_position_merge(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Merge arrivals into the clean month table in day batches from the last merged time."""
     src = open_tables(spark, source_dir)
     target = target or default_target(spark, "merged_positions", source_dir)
@@ -235,8 +230,8 @@ def late_position_merge(spark: SparkSession, source_dir: str, target: str | None
     if span is not None:
         state = monthly.current(spark, target)
         start = state.progress or span[0]
-        for lo, hi in _batches(start, span[1], daily_tail):
-            merge_arrivals(spark, reports, target, lo, hi)
+        for lo, hi in _day_batches(start, span[1]):
+            state = merge_arrivals(spark, reports, target, lo, hi, state)
     return monthly.read(spark, target, CLEAN_POSITIONS)
 
 
@@ -246,24 +241,36 @@ INCREMENTAL_SCHEMA = T.StructType(
 )
 
 
-def refresh_batch(spark: SparkSession, source_dir: str, as_of: dt.date, target: str,
-                  lo: dt.datetime, hi: dt.datetime, roster: DataFrame) -> None:
+def _slot_times(slots: list) -> tuple[dt.datetime, dt.datetime]:
+    """The fix-time range ``[lo, hi)`` of slots given as (month_start, period)."""
+    starts = [dt.datetime.combine(m, dt.time()) + dt.timedelta(days=10 * (p - 1)) for m, p in slots]
+    ends = [dt.datetime.combine(m.replace(day=10 * p + 1) if p < 3 else add_months(m, 1), dt.time()) for m, p in slots]
+    return min(starts), max(ends)
+
+
+def refresh_batch(spark: SparkSession, reports: DataFrame, as_of: dt.date, target: str,
+                  lo: dt.datetime, hi: dt.datetime, roster: DataFrame,
+                  state: monthly.Manifest | None = None) -> monthly.Manifest:
     """Fold arrivals with ``lo <= ingested_at < hi`` into the incremental report.
 
     Pairs never cross a period, so a new report can only change the kept pair
-    of its own group, month and period. Those slots are recomputed from all
-    reports that arrived before ``hi``; every other row is carried over, and
-    only the months holding an affected slot are rewritten.
+    of its own group, month and period. Those slots are recomputed from the
+    reports of their time range that arrived before ``hi``; every other row is
+    carried over, and only the months holding an affected slot are rewritten.
     """
-    src, _ = open_sources(spark, source_dir, as_of)
-    state = monthly.current(spark, target)
-    cols = [*POSITION_COLUMNS, "ingested_at"]
-    arrived = src.positions.select(*cols).where(F.col("ingested_at") < ts_lit(hi))
+    state = state or monthly.current(spark, target)
+    arrived = reports.select(*POSITION_COLUMNS, "ingested_at").where(F.col("ingested_at") < ts_lit(hi))
     new = arrived.where(F.col("ingested_at") >= ts_lit(lo))
     affected = member_positions(period_slices(new, as_of), roster).select(*SLOT_KEYS).distinct()
-    touched = [r["month_start"] for r in affected.select("month_start").distinct().collect()]
+    slots = [tuple(r) for r in affected.select("month_start", "period").distinct().collect()]
+    touched = sorted({month for month, _ in slots})
+    version = monthly.new_version()
+    written: list[dt.date] = []
     if touched:
-        members = member_positions(period_slices(arrived, as_of), roster, ranked=True).join(
+        first, last = _slot_times(slots)
+        fixed = F.col("gpsrecord_timestamp")
+        near = arrived.where((fixed >= ts_lit(first)) & (fixed < ts_lit(last)))
+        members = member_positions(period_slices(near, as_of), roster, ranked=True).join(
             affected, list(SLOT_KEYS), "left_semi"
         )
         kept = representative_pair_of_members(members)
@@ -276,23 +283,17 @@ def refresh_batch(spark: SparkSession, source_dir: str, as_of: dt.date, target:
             ["group_id_t1", "month_start", "period"],
             "left_anti",
         )
-        version = monthly.new_version()
-        monthly.write_months(carried.unionByName(fresh), target, version)
-        months = dict(state.months)
-        months.update({m: version for m in touched})
-    else:
-        months = dict(state.months)
-    monthly.commit(spark, target, monthly.Manifest(months, hi), f"arrivals {lo} to {hi}")
+        written = monthly.write_months(carried.unionByName(fresh), target, version)
+    after = monthly.replaced(state, touched, written, version, hi)
+    return monthly.commit(spark, target, after, f"arrivals {lo} to {hi}")
 
 
 def incremental_report_refresh(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
-                               cutoff: dt.datetime | None = None, target: str | None = None,
-                               daily_tail: int = 3) -> DataFrame:
+                               cutoff: dt.datetime | None = None, target: str | None = None) -> DataFrame:
     """Keep the report current from day batches of arrivals up to ``cutoff``.
 
-    Processing resumes after the last committed arrival time. A backlog of
-    more than ``daily_tail`` days is folded in as one catch-up batch, which
-    gives the same table as folding the days one by one.
+    Processing resumes after the last committed arrival time and takes every
+    arrival day as one batch, however long the backlog. The roster is read once.
     """
     src, as_of = open_sources(spark, source_dir, as_of)
     cutoff = cutoff or dt.datetime.combine(as_of, dt.time())
@@ -301,11 +302,10 @@ def incremental_report_refresh(spark: SparkSession, source_dir: str, as_of: dt.d
     state = monthly.current(spark, target)
     span = _arrival_days(src.positions)
     if span is not None:
-        start = state.progress or span[0]
-        roster = roster_for(src, as_of)
-        for lo, hi in _batches(start, min(end, span[1]), daily_tail):
-            refresh_batch(spark, source_dir, as_of, target, lo, hi, roster)
-    return monthly.read(spark, target, INCREMENTAL_SCHEMA).select(*REPORT_COLUMNS)
+        roster = roster_for(src, as_of).checkpoint()
+        for lo, hi in _day_batches(state.progress or span[0], min(end, span[1])):
+            state = refresh_batch(spark, src.positions, as_of, target, lo, hi, roster, state)
+    return monthly.read(spark, target, INCREMENTAL_SCHEMA, state).select(*REPORT_COLUMNS)
 
 
 # Reference SQL (DuckDB).

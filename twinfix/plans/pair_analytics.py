@@ -121,11 +121,16 @@ def period_coverage(spark: SparkSession, source_dir: str, as_of: dt.date | None
     """Reports, SIMs and band pairs of every rostered group in each of the run's slots."""
     src, as_of = open_sources(spark, source_dir, as_of)
     members = members_for(src, as_of)
+    return _coverage(members, members, as_of)
+
+
+def _coverage(groups: DataFrame, members: DataFrame, as_of: dt.date) -> DataFrame:
+    """Coverage of every group of ``groups`` in each slot of the run, from the member reports."""
     slots = F.array(
         *(F.struct(F.lit(m).alias("month_start"), F.lit(p).alias("period"))
           for m in run_months(as_of) for p in (1, 2, 3))
     )
-    grid = members.select("group_id").distinct().select(
+    grid = groups.select("group_id").distinct().select(
         "group_id", F.explode(slots).alias("s")
     ).select("group_id", "s.month_start", "s.period")
     reports = members.groupBy(*SLOT_KEYS).agg(
@@ -621,13 +626,14 @@ FROM comp"""
 def slot_miss_reasons(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Why a rostered group has no kept pair in a run slot.
 
-    One row per group of the member reports and slot of the run without a
-    band pair: 'no_reports' when no member SIM reported, 'one_sim_reported'
+    One row per group of the roster and slot of the run without a band pair,
+    groups that never reported included: 'no_reports' when no member SIM reported, 'one_sim_reported'
     when only one SIM did, 'edge_only' when its only reports within the hour
     of another SIM lie across the period edge, else 'never_within_hour'.
     """
-    _, as_of = open_sources(spark, source_dir, as_of)
-    coverage = period_coverage(spark, source_dir, as_of).where(~F.col("paired"))
+    src, as_of = open_sources(spark, source_dir, as_of)
+    roster = roster_for(src, as_of)
+    coverage = _coverage(roster, members_for(src, as_of, roster), as_of).where(~F.col("paired"))
     misses = period_edge_near_misses(spark, source_dir, as_of)
     edge = (
         misses.select("group_id", "month_start", "period")
@@ -651,7 +657,8 @@ def slot_miss_reasons(spark: SparkSession, source_dir: str, as_of: dt.date | Non
         *SLOT_KEYS, "reports", "sims", reason.alias("reason")
     )
 
-SLOT_MISS_REASONS_SQL = PERIOD_COVERAGE_SQL.replace("WITH ", "WITH cov AS (WITH ", 1) + """
+_ROSTER_COVERAGE_SQL = PERIOD_COVERAGE_SQL.replace("DISTINCT group_id FROM members", "DISTINCT group_id FROM roster")
+SLOT_MISS_REASONS_SQL = _ROSTER_COVERAGE_SQL.replace("WITH ", "WITH cov AS (WITH ", 1) + """
 ),
 nm AS (""" + PERIOD_EDGE_NEAR_MISSES_SQL + """),
 edge AS (

@@ -91,11 +91,12 @@ def representative_pair(spark: SparkSession, source_dir: str, as_of: dt.date | N
     return kept_pairs(src, as_of).select(*SLOT_KEYS, *PAIR_COLUMNS)
 
 
-def unordered_metrics(src: Sources, as_of: dt.date, members: DataFrame | None = None) -> DataFrame:
-    """Gap and distance of every band pair, each unordered pair once."""
-    if members is None:
-        members = members_for(src, as_of)
-    return pair_metrics(band_pairs_op(members, HOUR, order=">")).select(
+def unordered_metrics(src: Sources, as_of: dt.date, members: DataFrame | None = None,
+                      pairs: DataFrame | None = None) -> DataFrame:
+    """Gap and distance of every band pair (or of the given ones), each unordered pair once."""
+    if pairs is None:
+        pairs = band_pairs_op(members_for(src, as_of) if members is None else members, HOUR, order=">")
+    return pair_metrics(pairs).select(
         *SLOT_KEYS,
         "objectid_t1",
         "noted_datetime_t1",

@@ -238,10 +238,8 @@ def _upsert_counts(target: str):
         keys = ["accessid", "month_start", "period"]
         merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
         version = monthly.new_version()
-        monthly.write_months(merged, target, version)
-        months = dict(state.months)
-        months.update({m: version for m in touched})
-        monthly.commit(spark, target, monthly.Manifest(months, state.progress), f"batch {batch_id}")
+        written = monthly.write_months(merged, target, version)
+        monthly.commit(spark, target, monthly.replaced(state, touched, written, version), f"batch {batch_id}")
 
     return write
 
