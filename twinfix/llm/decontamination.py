@@ -24,7 +24,7 @@ BLOCK_ITEMS = 20_000
 #: Bytes of text under one suffix array.
 SHARD_BYTES = 8 << 20
 
-MATCH_SCHEMA = "doc_id long, n_words long, runs array<struct<first:long,last:long>>, item_ids array<string>"
+MATCH_SCHEMA = "doc_id long, text_hash long, n_words long, runs array<struct<first:long,last:long>>, item_ids array<string>"
 
 
 def _keys(words: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -147,6 +147,7 @@ def verbatim_matches(docs: DataFrame, items: list[tuple[str, str]]) -> DataFrame
     schema = pa.schema(
         [
             ("doc_id", pa.int64()),
+            ("text_hash", pa.int64()),
             ("n_words", pa.int64()),
             ("runs", pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
             ("item_ids", pa.list_(pa.string())),
@@ -159,6 +160,7 @@ def verbatim_matches(docs: DataFrame, items: list[tuple[str, str]]) -> DataFrame
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column("doc_id").cast(pa.int64()),
+                    rows.column("text_hash"),
                     pa.array(size, pa.int64()),
                     pa.array(runs, schema.field("runs").type),
                     pa.array(found, schema.field("item_ids").type),
@@ -166,7 +168,7 @@ def verbatim_matches(docs: DataFrame, items: list[tuple[str, str]]) -> DataFrame
                 schema=schema,
             )
 
-    return docs.select("doc_id", "text").mapInArrow(search, MATCH_SCHEMA)
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(search, MATCH_SCHEMA)
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
@@ -191,12 +193,14 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, block_items: int =
     if blocks > 1:
         matches = (
             reduce(DataFrame.unionAll, parts)
-            .groupBy("doc_id")
+            .groupBy("doc_id", "text_hash")
             .agg(
+                F.expr(f"sequence(1, count(*) div {blocks})").alias("copies"),
                 F.max("n_words").alias("n_words"),
                 F.array_sort(F.flatten(F.collect_list("runs"))).alias("runs"),
                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
             )
+            .withColumn("copies", F.explode("copies"))
         )
     # Runs are in order; each adds the words beyond the last one seen.
     hit = F.aggregate(

@@ -80,7 +80,7 @@ def _xor_by(group: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def bucket_words(owner: np.ndarray, hashes: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Text number and 64-bit join key of every filled bucket, for a text's own band and, near its end, the next."""
     own_band = np.searchsorted(BAND_EDGES, size, side="right") - 1
-    owners, keys = [], []
+    owners, keys = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
     for step in (0, 1):
         band = own_band + step
         meets = (size > 0) & ((step == 0) | (100 * size >= PERCENT * BAND_EDGES[band]))
