@@ -32,23 +32,26 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def text_groups(texts: list, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges [first, last) of neighbouring texts of about `limit` in length; a longer text stands alone."""
+    first = size = 0
+    for i, text in enumerate(texts):
+        if size and size + len(text) > limit:
+            yield first, i
+            first, size = i, 0
+        size += len(text) + 1
+    if texts:
+        yield first, len(texts)
+
+
 def text_slices(
     batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Rows in order with their texts as bytes (null: empty), about `limit` bytes at a time.
-
-    One text longer than the limit makes a slice of its own.
-    """
+    """Rows in order with their texts as bytes (null: empty), about `limit` bytes at a time."""
     for batch in batches:
         texts = [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
-        first = size = 0
-        for i, text in enumerate(texts):
-            if size and size + len(text) > limit:
-                yield batch.slice(first, i - first), texts[first:i]
-                first, size = i, 0
-            size += len(text) + 1
-        if texts:
-            yield batch.slice(first), texts[first:]
+        for first, last in text_groups(texts, limit):
+            yield batch.slice(first, last - first), texts[first:last]
 
 
 def byte_class(apart: bytes) -> np.ndarray:
@@ -88,6 +91,15 @@ def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(texts: list[bytes], is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The text number and the 64-bit hash of every word, in order; A-Z count as a-z."""
+    owners, hashes = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
+    for first, last in text_groups(texts):
+        owner, found = _word_hashes(texts[first:last], is_word)
+        owners.append(owner + first)
+        hashes.append(found)
+    return np.concatenate(owners), np.concatenate(hashes)
+
+
+def _word_hashes(texts: list[bytes], is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     data = LOWER[np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)]
     edges = np.flatnonzero(np.diff(is_word[data], prepend=False))
     starts, ends = edges[::2], edges[1::2]

@@ -9,8 +9,10 @@ from types import SimpleNamespace
 
 import numpy as np
 
-#: Words remembered by one Python worker, about 200 MB; later ones are tokenized again in each batch.
-REMEMBERED = 1_000_000
+from twinfix.llm.common import text_groups
+
+#: Words remembered by one Python worker, about 80 MB; later ones are tokenized again in each batch.
+REMEMBERED = 400_000
 END_ID = 1
 #: A character whose id no other text has.
 MARK = "\x01"
@@ -43,6 +45,9 @@ class WordTokenizer:
         return kept.files[self.file]
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        return [ids for first, last in text_groups(texts) for ids in self._encode(texts[first:last])]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         state = self.state()
         pieces = [self._pieces(text) for text in texts]
         known = state.known
