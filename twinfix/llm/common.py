@@ -7,9 +7,11 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-SLICE_BYTES = 2 << 20
+#: Text worked on at a time; some steps take 40 bytes of memory for each of these.
+SLICE_BYTES = 512 << 10
 #: Odd multipliers of the 64-bit hashes below.
 BASE = 0x9E3779B97F4A7C15
 MIX = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -32,16 +34,16 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_groups(texts: list, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+def text_groups(lengths: list[int], limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges [first, last) of neighbouring texts of about `limit` in length; a longer text stands alone."""
     first = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > limit:
+    for i, length in enumerate(lengths):
+        if size and size + length > limit:
             yield first, i
             first, size = i, 0
-        size += len(text) + 1
-    if texts:
-        yield first, len(texts)
+        size += length + 1
+    if lengths:
+        yield first, len(lengths)
 
 
 def text_slices(
@@ -49,9 +51,10 @@ def text_slices(
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Rows in order with their texts as bytes (null: empty), about `limit` bytes at a time."""
     for batch in batches:
-        texts = [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
-        for first, last in text_groups(texts, limit):
-            yield batch.slice(first, last - first), texts[first:last]
+        texts = batch.column(column).cast(pa.binary())
+        lengths = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
+        for first, last in text_groups(lengths, limit):
+            yield batch.slice(first, last - first), [t or b"" for t in texts[first:last].to_pylist()]
 
 
 def byte_class(apart: bytes) -> np.ndarray:
@@ -92,7 +95,7 @@ def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(texts: list[bytes], is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The text number and the 64-bit hash of every word, in order; A-Z count as a-z."""
     owners, hashes = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
-    for first, last in text_groups(texts):
+    for first, last in text_groups(list(map(len, texts))):
         owner, found = _word_hashes(texts[first:last], is_word)
         owners.append(owner + first)
         hashes.append(found)

@@ -36,27 +36,34 @@ class BM25Index:
 
     def __init__(self, texts: list[bytes]):
         self.texts = len(texts)
-        owner, words = word_hashes(texts, BY_LETTER)
+        owner, keys = word_hashes(texts, BY_LETTER)
         length = np.bincount(owner, minlength=len(texts))
         # One value per word, its hash above and its text below, sorts faster than two columns.
-        keys = np.sort(words >> np.uint64(24) << np.uint64(24) | owner.astype(np.uint64))
-        words = keys >> np.uint64(24)
-        new_word = np.diff(words, prepend=words[:1] + np.uint64(1)) != 0
+        keys >>= np.uint64(24)
+        keys <<= np.uint64(24)
+        keys |= owner.astype(np.uint64)
+        del owner
+        keys.sort()
         first = np.flatnonzero(np.diff(keys, prepend=keys[:1] + np.uint64(1)) != 0)
-        often = np.diff(np.append(first, len(keys)))
-        self.owner = (keys[first] & np.uint64((1 << 24) - 1)).astype(np.int64)
-        term = np.cumsum(new_word)[first] - 1
-        self.starts = np.searchsorted(term, np.arange(new_word.sum() + 1))
-        holders = np.diff(self.starts)[term]
-        norm = K1 * (1 - B + B * length / max(length.mean(), 1))
-        rarity = np.log1p((len(texts) - holders + 0.5) / (holders + 0.5))
-        self.weight = rarity * often * (K1 + 1) / (often + norm[self.owner])
-        # Each text's words; a word of one text only finds nothing.
-        useful = np.flatnonzero(holders > 1)
-        small = np.uint16 if len(texts) <= 1 << 16 else np.int64
-        by_text = useful[np.argsort(self.owner[useful].astype(small), kind="stable")]
-        self.terms, self.term_weight = term[by_text], self.weight[by_text]
-        self.terms_from = np.searchsorted(self.owner[by_text], np.arange(len(texts) + 1))
+        often = np.diff(first, append=len(keys)).astype(np.int32)
+        keys = keys[first]
+        words = keys >> np.uint64(24)
+        holders = np.diff(np.flatnonzero(np.diff(words, prepend=words[:1] + np.uint64(1)) != 0), append=len(words))
+        del first, words
+        # A word of one text only finds nothing.
+        shared = np.repeat(holders > 1, holders)
+        holders, often = holders[holders > 1], often[shared]
+        self.owner = (keys[shared] & np.uint64((1 << 24) - 1)).astype(np.int32)
+        self.starts = np.append(0, np.cumsum(holders))
+        norm = (K1 * (1 - B + B * length / max(length.mean(), 1))).astype(np.float32)
+        rarity = np.log1p((len(texts) - holders + 0.5) / (holders + 0.5)).astype(np.float32)
+        self.weight = np.repeat(rarity, holders) * often * np.float32(K1 + 1) / (often + norm[self.owner])
+        # Each text's words.
+        small = np.uint16 if len(texts) <= 1 << 16 else np.int32
+        by_text = np.argsort(self.owner.astype(small), kind="stable")
+        self.terms = np.repeat(np.arange(len(holders), dtype=np.int32), holders)[by_text]
+        self.term_weight = self.weight[by_text]
+        self.terms_from = np.append(0, np.cumsum(np.bincount(self.owner, minlength=len(texts))))
 
     def neighbours(self, text: int, unused: np.ndarray) -> np.ndarray:
         """The unused texts that share a word with `text`, the best first."""

@@ -45,7 +45,7 @@ class WordTokenizer:
         return kept.files[self.file]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return [ids for first, last in text_groups(texts) for ids in self._encode(texts[first:last])]
+        return [ids for first, last in text_groups(list(map(len, texts))) for ids in self._encode(texts[first:last])]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         state = self.state()
