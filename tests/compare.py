@@ -14,6 +14,7 @@ TABLES = (
     "instance_customers",
     "position_reports",
     "group_reviews",
+    "sim_register",
 )
 
 

@@ -28,11 +28,12 @@ from twinfix.plans import (
     report,
     roster_audits,
     scoring,
+    sim_register,
 )
 from twinfix.session import build_session
 
 MODULES = (report, roster_audits, position_quality, pair_analytics, movement, approximate,
-           maintenance, scoring)
+           maintenance, scoring, sim_register)
 
 
 def available_jobs() -> dict:

@@ -67,12 +67,23 @@ GROUP_REVIEWS = T.StructType(
     ]
 )
 
+SIM_REGISTER = T.StructType(
+    [
+        T.StructField("view_month", T.DateType()),
+        T.StructField("primary_network_name", T.StringType()),
+        T.StructField("instance_id", T.LongType()),
+        T.StructField("group_id", T.LongType()),
+        T.StructField("fitted_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "monthly_subscriptions": MONTHLY_SUBSCRIPTIONS,
     "instance_products": INSTANCE_PRODUCTS,
     "instance_customers": INSTANCE_CUSTOMERS,
     "position_reports": POSITION_REPORTS,
     "group_reviews": GROUP_REVIEWS,
+    "sim_register": SIM_REGISTER,
 }
 
 # Columns of the clean, deduplicated position table.

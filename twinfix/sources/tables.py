@@ -55,6 +55,10 @@ class Sources:
     def reviews(self) -> DataFrame:
         return read_table(self.spark, self.root, "group_reviews")
 
+    @property
+    def sim_register(self) -> DataFrame:
+        return read_table(self.spark, self.root, "sim_register")
+
 
 def latest_run_date(subscriptions: DataFrame) -> dt.date:
     """First day of the month after the newest snapshot month.
