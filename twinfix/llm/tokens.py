@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator
+from string import punctuation
+from struct import pack
 from types import SimpleNamespace
 
 import numpy as np
@@ -16,8 +17,8 @@ REMEMBERED = 400_000
 END_ID = 1
 #: A character whose id no other text has.
 MARK = "\x01"
-#: Where two white space characters meet, a word's ids can depend on its neighbours.
-_CLOSE = re.compile(r"\s\s|^\s|\s$|[^\S ]")
+#: Cuts a text into words in one pass; no text with it is cut.
+CUT = "\x00"
 
 
 class WordTokenizer:
@@ -26,8 +27,10 @@ class WordTokenizer:
     `tokenizer_file` is a tokenizer's JSON file, read on first use. Both of its
     kinds here, byte-level BPE and BPE with word ends, split texts at white space
     before they merge. So a text whose words are parted by single spaces has the
-    ids of its words, each with the space before it. Other lines go to the
-    tokenizer whole. Strings of special tokens in a text are ordinary text.
+    ids of its words, each with the space before it. Other texts go to the
+    tokenizer whole. Both kinds also split a letter or digit from punctuation
+    behind it, so a new word with known letters costs nothing more. Strings of
+    special tokens in a text are ordinary text.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -41,28 +44,49 @@ class WordTokenizer:
 
             tokenizer = Tokenizer.from_file(self.file)
             tokenizer.encode_special_tokens = True
-            kept.files[self.file] = SimpleNamespace(tokenizer=tokenizer, known={})
+            fold = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+            # What the tokenizer's model sees of a space before a word.
+            (lead, _), *_ = tokenizer.pre_tokenizer.pre_tokenize_str(" a")
+            kept.files[self.file] = SimpleNamespace(
+                tokenizer=tokenizer, model=tokenizer.model, lead=lead[:-1], lower=fold("A") == "a", known={}
+            )
         return kept.files[self.file]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [ids for first, last in text_groups(list(map(len, texts))) for ids in self._encode(texts[first:last])]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        state = self.state()
+        known = self.state().known
         pieces = [self._pieces(text) for text in texts]
-        known = state.known
-        encoded = [list(map(known.get, text)) for text in pieces]
-        fresh = {piece for text, ids in zip(pieces, encoded) for piece, i in zip(text, ids) if i is None}
-        found = dict(self._tokenized(list(fresh)))
-        if len(known) < REMEMBERED:
-            known.update(found)
-        return [
-            b"".join([found[piece] if i is None else i for piece, i in zip(text, ids)])
-            for text, ids in zip(pieces, encoded)
-        ]
-
-    def _tokenized(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Each piece and its ids. Words with a space before them go to the tokenizer as one text, parted by marks."""
+        fresh = set().union(*pieces).difference(known)
+        # New words that end in punctuation, and what they are without it.
+        cut = {piece: piece.rstrip(punctuation) for piece in fresh if piece[-1:] in punctuation}
+        cut = {piece: word for piece, word in cut.items() if word[-1:].isalnum()}
+        parts = fresh.difference(cut).union(cut.values(), (piece[len(word) :] for piece, word in cut.items()))
+        new = dict(self._tokenized(parts.difference(known)))
+        known.update(new)
+        known.update((piece, known[word] + known[piece[len(word) :]]) for piece, word in cut.items())
+        encoded = [b"".join(map(known.__getitem__, text)) for text in pieces]
+        # Texts that stayed whole are not worth remembering.
+        forgotten = {text[0] for text in pieces if len(text) == 1}
+        if len(known) > REMEMBERED:
+            forgotten |= new.keys() | cut.keys()
+        for piece in forgotten:
+            known.pop(piece, None)
+        return encoded
+
+    def _tokenized(self, pieces: set[str]) -> Iterator[tuple[str, bytes]]:
+        """Each piece and its ids. The model takes plain words as they are; the rest needs the whole tokenizer."""
+        state = self.state()
+        plain = {piece for piece in pieces if piece.isascii() and piece[:1] == " " and piece[1:].isalpha()}
+        for piece in plain:
+            word = piece[1:].lower() if state.lower else piece[1:]
+            ids = [token.id for token in state.model.tokenize(state.lead + word)]
+            yield piece, pack(f"<{len(ids)}I", *ids)
+        yield from self._tokenized_together(list(pieces.difference(plain)))
+
+    def _tokenized_together(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each piece and its ids. Words with a space before them are one text for the tokenizer, parted by marks."""
         encode = self.state().tokenizer.encode_batch_fast
         words = [piece for piece in pieces if piece[:1] == " " and MARK not in piece and piece != " "]
         others = list(set(pieces).difference(words))
@@ -78,19 +102,13 @@ class WordTokenizer:
 
     @staticmethod
     def _pieces(text: str) -> list[str]:
-        if not text:
-            return []
-        lines = text.split("\n")
-        if any(map(_CLOSE.search, lines)) or not all(lines):
+        """Words with the space before them, and line ends. Where white space meets white space, the text stays whole."""
+        words = text.split()
+        gaps = len(words) - 1
+        single = len(text) - sum(map(len, words)) == gaps == text.count(" ") + text.count("\n")
+        if not single or CUT in text:
             return [text]
-        pieces: list[str] = []
-        for number, line in enumerate(lines):
-            if number:
-                pieces.append("\n")
-            first, *rest = line.split(" ")
-            pieces.append(first)
-            pieces.extend([" " + word for word in rest])
-        return pieces
+        return text.replace(" ", f"{CUT} ").replace("\n", f"{CUT}\n{CUT}").split(CUT)
 
 
 def _packed(ids: list[int]) -> bytes:
