@@ -226,3 +226,27 @@ def test_packed_pieces_cover_every_id_once(docs, none):
     for _, pieces in found.sort_values("offset").groupby("sequence_id"):
         assert (pieces.offset == pieces.length.cumsum() - pieces.length).all() and pieces.length.sum() <= 256
     assert packing.pack_documents(none, file).count() == 0
+
+
+def test_neighbours_are_ranked_by_all_words():
+    random = np.random.default_rng(5)
+    words = [[f"w{k}" for k in random.zipf(1.3, random.integers(5, 200)) % 400] for _ in range(80)] + [[]]
+    holders = Counter(w for text in words for w in set(text))
+    mean, k1, b = sum(map(len, words)) / len(words), packing.K1, packing.B
+
+    def score(seed, text):
+        often = Counter(words[text])
+        norm = k1 * (1 - b + b * len(words[text]) / mean)
+        return sum(
+            np.log1p((len(words) - holders[w] + 0.5) / (holders[w] + 0.5)) * often[w] * (k1 + 1) / (often[w] + norm)
+            for w in set(words[seed]) & set(often)
+        )
+
+    index = packing.BM25Index([" ".join(text).encode() for text in words])
+    unused = np.ones(len(words), dtype=bool)
+    for seed in range(len(words)):
+        unused[seed] = False
+        found = index.neighbours(seed, unused).tolist()
+        want = {t: score(seed, t) for t in np.flatnonzero(unused).tolist()}
+        assert sorted(found) == [t for t in want if want[t] > 0]
+        assert np.allclose([want[t] for t in found], sorted((x for x in want.values() if x > 0), reverse=True), rtol=1e-5)

@@ -22,8 +22,6 @@ from twinfix.llm.tokens import END_ID, WordTokenizer
 WINDOW = 2048
 #: Bytes of text under one index.
 SHARD_BYTES = 8 << 20
-#: A document is looked up by so many of its words, those with the highest BM25 weight.
-QUERY_WORDS = 16
 K1, B = 1.2, 0.75
 
 PIECES = (
@@ -62,20 +60,31 @@ class BM25Index:
         small = np.uint16 if len(texts) <= 1 << 16 else np.int32
         by_text = np.argsort(self.owner.astype(small), kind="stable")
         self.terms = np.repeat(np.arange(len(holders), dtype=np.int32), holders)[by_text]
-        self.term_weight = self.weight[by_text]
         self.terms_from = np.append(0, np.cumsum(np.bincount(self.owner, minlength=len(texts))))
+        self.listed = len(texts)
 
     def neighbours(self, text: int, unused: np.ndarray) -> np.ndarray:
-        """The unused texts that share a word with `text`, the best first."""
-        own = slice(self.terms_from[text], self.terms_from[text + 1])
-        terms = self.terms[own][np.argsort(-self.term_weight[own], kind="stable")[:QUERY_WORDS]]
-        if not len(terms):
-            return terms
-        rows = np.concatenate([np.arange(self.starts[t], self.starts[t + 1]) for t in terms])
+        """The unused texts that share a word with `text`, by their BM25 score for all its words, the best first.
+
+        A text that is used must stay so, since its postings are dropped in time.
+        """
+        if 4 * np.count_nonzero(unused) < 3 * self.listed:
+            self._drop_used(unused)
+        terms = self.terms[self.terms_from[text] : self.terms_from[text + 1]]
+        ends = self.starts[terms + 1]
+        holders = ends - self.starts[terms]
+        rows = np.repeat(ends - np.cumsum(holders), holders)
+        rows += np.arange(len(rows))
         scores = np.bincount(self.owner[rows], self.weight[rows], self.texts) * unused
         found = np.flatnonzero(scores)
         return found[np.argsort(-scores[found], kind="stable")]
 
+    def _drop_used(self, unused: np.ndarray) -> None:
+        left = unused[self.owner]
+        self.starts = np.append(0, np.cumsum(left))[self.starts]
+        self.owner, self.weight = self.owner[left], self.weight[left]
+        self.listed = np.count_nonzero(unused)
+
 
 def pack(lengths: list[int], index: BM25Index, window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
     """Pieces (text, start, length, sequence, offset) that fill windows one after another."""
