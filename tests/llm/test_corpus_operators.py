@@ -157,11 +157,22 @@ def test_lines_of_many_sites_go(spark, none):
     rows += [(100 + i, f"Another text {i}\nSeen on three sites", f"site{i % 3}") for i in range(12)]
     rows += [(200, "Cookie notice", "site1"), (201, None, None)]
     found = line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
-    want = {i: text.split("\n")[0] if i < 100 else text for i, text, _ in rows}
+    want = {i: text.split("\n")[0] if i < 100 else text for i, text, _ in rows} | {200: ""}
     assert {r.doc_id: r.text for r in found.collect()} == want
     assert line_dedup.remove_boilerplate(none).count() == 0
 
 
+def test_lines_go_whatever_their_share_but_copies_stay(spark):
+    notice = " ".join(f"term{k}" for k in range(60))
+    parts = [" ".join(f"part{k}word{i}" for i in range(30)) for k in range(8)]
+    rows = [(i, " ".join(f"own{i}word{k}" for k in range(20)) + "\n" + notice, f"site{i}") for i in range(12)]
+    rows += [(100 + i, "\n".join(parts), f"site{i}") for i in range(12)]
+    rows += [(200 + i, "\n".join([*parts[:7], parts[7] + f" edit{i}"]), f"site{i}") for i in range(12)]
+    found = line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    want = {i: text.split("\n")[0] if i < 100 else text for i, text, _ in rows}
+    assert {r.doc_id: r.text for r in found.collect()} == want
+
+
 def test_shards_are_even_gapless_and_keep_copies_together(spark, none):
     rows = [(i, "copy" * 10 if i < 300 else "t" * (i % 97) + str(i)) for i in range(6000)] + [(7000, None)]
     found = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()

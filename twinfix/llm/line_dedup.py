@@ -2,8 +2,8 @@
 
 Sites per line are counted with mergeable HyperLogLog sketches. Only lines whose
 estimate lies near the threshold are counted exactly. Copies of whole documents
-share all their lines without being boilerplate, so a text that would lose more
-than half of itself stays whole.
+share all their lines without being boilerplate, so a line must also stand in
+as many different documents, where near copies count as one document.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinfix.llm.common import read_table
+from twinfix.llm.shingle_join import similar_documents
 
-#: A line on this many sites is boilerplate.
+#: A line on this many sites, in as many documents, is boilerplate.
 MIN_SITES = 10
 #: log2 of a sketch's registers; the standard error is 1.04 / sqrt(2 ** LOG_REGISTERS).
 LOG_REGISTERS = 8
@@ -24,16 +25,23 @@ _KEY = ["line_hash", "line_check"]
 
 
 def text_lines(docs: DataFrame, site: str) -> DataFrame:
-    """One row per line with more than white space: doc_id, text_hash, place, site and the line's key."""
+    """One row per line with more than white space: doc_id, text_hash, place, share of the text, site and the line's key."""
     lines = docs.select(
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
+        F.length("text").alias("size"),
         F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
         F.posexplode(F.split("text", "\n")).alias("place", "line"),
     )
     line = F.trim("line", F.lit(_BLANK))
     return lines.where(line != "").select(
-        "doc_id", "text_hash", "site", "place", F.xxhash64(line).alias("line_hash"), F.hash(line).alias("line_check")
+        "doc_id",
+        "text_hash",
+        "site",
+        "place",
+        (F.length("line") / F.col("size")).alias("share"),
+        F.xxhash64(line).alias("line_hash"),
+        F.hash(line).alias("line_check"),
     )
 
 
@@ -60,17 +68,46 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return spread.where(clear).select(*_KEY).unionByName(near.select(*_KEY))
 
 
+def lines_of_many_documents(docs: DataFrame, lines: DataFrame, least: int) -> DataFrame:
+    """Keys of those `lines` of `docs` that stand in at least `least` documents.
+
+    Equal texts are one document. So are near copies, as `similar_documents` finds
+    them, among the texts that consist of these lines by over half.
+    """
+    mostly = (
+        lines.select("text_hash", "place", "share").distinct().groupBy("text_hash").agg(F.sum("share").alias("share"))
+    ).where("share > 0.5")
+    texts = (
+        docs.select(F.xxhash64("text").alias("doc_id"), "text")
+        .join(mostly.select(F.col("text_hash").alias("doc_id")), "doc_id", "left_semi")
+        .dropDuplicates(["doc_id"])
+        .checkpoint()
+    )
+    copies = similar_documents(texts).select(F.col("doc_id").alias("text_hash"), "component_id")
+    return (
+        lines.select(*_KEY, "text_hash")
+        .distinct()
+        .join(copies, "text_hash", "left")
+        .select(*_KEY, F.coalesce("component_id", "text_hash").alias("document"))
+        .distinct()
+        .groupBy(*_KEY)
+        .count()
+        .where(F.col("count") >= least)
+        .select(*_KEY)
+    )
+
+
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """The documents, all columns, without lines that stand on `min_sites` sites or more.
+    """The documents, all columns, without lines that stand on `min_sites` sites and in as many documents or more.
 
     `n_lines_removed` (long) is added. Lines compare without white space at
-    their ends. A text that would lose over half its characters is left whole.
-    Null texts stay null; rows without a site count as one site together;
+    their ends. A text of nothing but such lines becomes empty. Null texts stay null; rows without a site count as one site together;
     repeated rows are treated alike. An empty table stays empty.
     """
     lines = text_lines(docs, site)
+    lines = lines.join(widespread_lines(lines, min_sites), _KEY, "left_semi").checkpoint()
     drops = (
-        lines.join(widespread_lines(lines, min_sites), _KEY, "left_semi")
+        lines.join(lines_of_many_documents(docs, lines, min_sites), _KEY, "left_semi")
         .groupBy("doc_id", "text_hash")
         .agg(F.array_sort(F.collect_set("place")).alias("_drop"))
         .withColumnsRenamed({"doc_id": "_doc", "text_hash": "_text"})
@@ -84,12 +121,10 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     marked = docs.join(
         drops, docs["doc_id"].eqNullSafe(F.col("_doc")) & (F.xxhash64(docs["text"]) == F.col("_text")), "left"
     ).withColumn("_lines", F.when(F.col("_drop").isNotNull(), F.split("text", "\n")))
-    marked = marked.withColumn("_rest", F.array_join(F.flatten(stretches), "\n"))
-    cut = F.col("_rest").isNotNull() & (2 * F.length("_rest") >= F.length("text"))
     return marked.withColumns(
         {
-            "text": F.when(cut, F.col("_rest")).otherwise(F.col("text")),
-            "n_lines_removed": F.when(cut, F.size("_drop")).otherwise(0).cast("long"),
+            "text": F.coalesce(F.array_join(F.flatten(stretches), "\n"), "text"),
+            "n_lines_removed": F.when(F.col("_drop").isNotNull(), F.size("_drop")).otherwise(0).cast("long"),
         }
     ).select(*docs.columns, "n_lines_removed")
 
