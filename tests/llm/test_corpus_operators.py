@@ -116,6 +116,16 @@ def test_a_failing_host_takes_its_documents_along(spark):
     assert kept == {1000 + i for i in range(1, 200)}
 
 
+def test_texts_of_repeated_lines_fail(spark):
+    lines = [f"line{k} ends" for k in range(12)]
+    repeated = "\n".join(x for k, line in enumerate(lines) for x in (line, "more", f"own{k} words{k} here{k}"))
+    refrain = "\n".join(["la la", "one two three four five", "la la", "six seven eight nine ten", "la la"])
+    rows = [(0, repeated, "site"), (1, refrain, "site")] + [(2 + i, BASE, "site") for i in range(20)]
+    judged = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in judged.where("not kept").collect()} == {0}
+    assert not judged.where("base_failed").count()
+
+
 def test_similar_documents_equal_brute_force(docs, none):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", lowered(text))

@@ -20,7 +20,9 @@ WINDOW = 5
 #: Markup and placeholder characters; running text has next to none.
 SYMBOLS = "#*$%&|<>"
 MAX_SYMBOL_SHARE = 0.02
+#: Share of duplicate lines in a text; one or two of them are common in clean short texts and always pass.
 MAX_DUPLICATE_LINES = 0.3
+FEW_DUPLICATE_LINES = 2
 #: A host is rejected when this share of its documents is expected to fail.
 MAX_HOST_FAILURES = 0.5
 
@@ -38,9 +40,9 @@ def _repeated_words(places: Column) -> Column:
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words (all long) beside each row of (doc_id, text, host).
+    """n_words, word_chars, n_symbols, n_lines, n_dup_lines and n_repeat_words (all long) beside each row of (doc_id, text, host).
 
-    Words are parted by ASCII white space. A duplicate line has a word and
+    Words are parted by ASCII white space. Lines without a word do not count. A duplicate line has a word and
     equals an earlier line of its text. A repeated word lies in a window of five
     words found at least twice in the text. Null and empty texts count zero.
     """
@@ -61,6 +63,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         "n_symbols",
+        F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.when(
             F.size("words") >= WINDOW,
@@ -95,6 +98,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         "n_words",
         "word_chars",
         "n_symbols",
+        "n_lines",
         "n_dup_lines",
         F.coalesce(_repeated_words(F.col("places")), F.lit(0)).cast("long").alias("n_repeat_words"),
     )
@@ -136,7 +140,10 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
-    untidy = F.col("n_symbols") > MAX_SYMBOL_SHARE * F.col("word_chars")
+    untidy = (F.col("n_symbols") > MAX_SYMBOL_SHARE * F.col("word_chars")) | (
+        (F.col("n_dup_lines") > FEW_DUPLICATE_LINES)
+        & (F.col("n_dup_lines") > MAX_DUPLICATE_LINES * F.col("n_lines"))
+    )
     tested = measured.select("*", base_failed.alias("base_failed"), (base_failed | untidy).alias("failed"))
     tested = tested.checkpoint()
     verdicts = host_verdicts(tested).select("host", "failure_rate", "host_kept")
