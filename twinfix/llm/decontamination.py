@@ -1,8 +1,9 @@
 """Benchmark decontamination with suffix arrays over the training documents.
 
 Every slice of documents gets a word-level suffix array. Each suffix of each
-benchmark item is looked up in it by binary search, which gives the place and
-length of its longest verbatim match. Documents are never moved: the benchmark
+benchmark item, cut after ten words, is looked up in it by binary search. That
+finds every verbatim match of ten words, or of a whole shorter item; matches that
+overlap are merged, whichever items they come from. Documents are never moved: the benchmark
 items, in blocks of bounded size, travel to them.
 """
 
