@@ -18,7 +18,7 @@ from twinfix.session import checkpoint_dir
 #: Neighbouring nodes under one parent.
 ARITY = 3
 #: Nodes whose siblings one task looks up; a multiple of ARITY, so that no run is cut.
-SPAN = ARITY**9
+SPAN = ARITY**7
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
