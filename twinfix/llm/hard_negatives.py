@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinfix.llm.vectors import blocks, leaders, ranked, usable, whole_numbers
+from twinfix.llm.vectors import blocks, exact, leaders, ranked, usable, whole_numbers
 
 #: Entries of every list that are read before the stopping rule is tested again, as a share of the list.
-STEP = 1 / 16
+STEP = 1 / 8
 FOUND = "anchor_id long, window long, positive_id long, positive_score long, vec_id long, score long"
 
 
@@ -42,46 +42,54 @@ class SortedLists:
     """Rows with one list per dimension, sorted by that component."""
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
-        self.ids, self.labels, self.vectors = ids, labels, vectors
-        self.ascending = np.argsort(vectors, axis=0, kind="stable")
+        self.ids, self.labels, self.vectors = ids, labels, exact(vectors)
+        self.ascending = np.argsort(vectors.T, axis=1).astype(np.int32)
 
     def windows(self, anchor: Anchor, wanted: np.ndarray, floor: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """Window, row and score of the k best wanted rows in each of the anchor's windows.
 
         `floor` holds the kth score that each window has from other rows.
         """
-        dimensions = np.flatnonzero(anchor.vector)
-        weights = anchor.vector[dimensions]
-        lists = self.ascending[:, dimensions]
-        lists = np.where(weights > 0, lists[::-1], lists)
-        size, step = len(self.ids), max(16, int(len(self.ids) * STEP))
-        unread = wanted.copy()
+        rising, falling = np.flatnonzero(anchor.vector < 0), np.flatnonzero(anchor.vector > 0)
+        size, step = len(self.ids), max(32, int(len(self.ids) * STEP))
+        unread, weights = wanted.copy(), anchor.vector.astype(self.vectors.dtype)
         window = row = score = np.zeros(0, dtype=np.int64)
         floor = np.maximum(floor, anchor.low)
-        for depth in range(0, size, step):
+        for depth in range(step, size + step, step):
+            depth = min(depth, size)
             met = np.zeros(size, dtype=bool)
-            met[lists[depth : depth + step]] = True
-            new = np.flatnonzero(met & unread) if len(dimensions) else np.flatnonzero(unread)
+            # Lists are read to `depth` from the end where the anchor's sign gives high products.
+            met[self.ascending[rising, max(0, depth - step) : depth]] = True
+            met[self.ascending[falling, size - depth : size - max(0, depth - step)]] = True
+            new = np.flatnonzero(met & unread) if depth < size else np.flatnonzero(unread)
             unread[new] = False
-            scores = self.vectors[new] @ anchor.vector
-            fits = (scores >= floor[:, None]) & (scores <= anchor.high[:, None])
-            at, which = np.nonzero(fits)
+            # Picking out most of the rows would take longer than scoring all.
+            most = 2 * len(new) > size
+            scores = ((self.vectors @ weights)[new] if most else self.vectors[new] @ weights).astype(np.int64)
+            at, which = np.nonzero((scores >= floor[:, None]) & (scores <= anchor.high[:, None]))
             window, row = np.concatenate([window, at]), np.concatenate([row, new[which]])
             score = np.concatenate([score, scores[which]])
-            last = lists[min(depth + step, size) - 1]
-            threshold = weights @ self.vectors[last, dimensions]
+            threshold = weights[rising] @ self.vectors[self.ascending[rising, depth - 1], rising]
+            threshold += weights[falling] @ self.vectors[self.ascending[falling, size - depth], falling]
             if threshold < anchor.high.max():
                 best = leaders(window, score, self.ids[row], k)
                 window, row, score = window[best], row[best], score[best]
-                counts = np.bincount(window, minlength=len(floor))
-                full = counts == k
-                floor[full] = np.maximum(floor[full], score[np.cumsum(counts)[full] - 1])
+                floor = raised(floor, window, score, k)
                 if (threshold < floor).all():
                     break
         best = leaders(window, score, self.ids[row], k)
         return window[best], row[best], score[best]
 
 
+def raised(floor: np.ndarray, window: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
+    """The floors after windows got these scores, best first: the kth of them, where there are k."""
+    counts = np.bincount(window, minlength=len(floor))
+    full = counts == k
+    kth = floor.copy()
+    kth[full] = score[np.cumsum(counts)[full] - 1]
+    return np.maximum(floor, kth)
+
+
 def searcher(anchors, k: int, same_label: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task that fills the windows of the broadcast anchors from its rows, batch by batch."""
 
@@ -104,9 +112,7 @@ def searcher(anchors, k: int, same_label: bool) -> Callable[[Iterator[pa.RecordB
                         if not same_label:
                             wanted &= lists.labels != anchor.label
                         window, row, score = lists.windows(anchor, wanted, floors[number], k)
-                        counts = np.bincount(window, minlength=len(anchor.low))
-                        full = np.flatnonzero(counts == k)
-                        floors[number][full] = np.maximum(floors[number][full], score[np.cumsum(counts)[full] - 1])
+                        floors[number] = raised(floors[number], window, score, k)
                         columns = [np.full(len(row), anchor.vec_id), window, anchor.positive_id[window]]
                         columns += [anchor.positive_score[window], lists.ids[row], score]
                         found.append(np.stack(columns, axis=1))

@@ -21,10 +21,13 @@ from twinfix.llm.vectors import blocks, leaders, ranked, usable, whole_numbers
 
 #: Components in a segment, from the coarsest summary to the finest.
 SEGMENT_LENGTHS = (16, 4, 2)
-#: Pairs of query and row that are judged at once.
+#: Pairs of query and row that are judged at once, and components that are multiplied at once.
 PAIRS = 1 << 21
+COMPONENTS = 1 << 22
 #: Room for rounding in the bounds, as a share of the two vectors' norms.
 SLACK = 1e-9
+#: Rows that are compared first, to have scores that rule out others; each further part is twice as large.
+FIRST_ROWS = 16
 FOUND = "query_id long, vec_id long, score long"
 
 
@@ -57,13 +60,20 @@ class Queries:
         """Take over those of the rows that are among a query's k best."""
         norms = np.sqrt((vectors.astype(np.float64) ** 2).sum(axis=1))
         needed = self.floor[:, None] - SLACK * (1 + self.norms[:, None] * norms)
-        alive, open_rows = self.ids[:, None] != ids, np.arange(len(ids))
+        alive = self.ids[:, None] != ids
         for length, own in zip(SEGMENT_LENGTHS, self.summaries):
-            bound = own @ summary(vectors[open_rows], length).T
-            alive[:, open_rows] &= bound >= needed[:, open_rows]
-            open_rows = np.flatnonzero(alive.any(axis=0))
+            alive &= own @ summary(vectors, length).T >= needed
+            left = alive.any(axis=0)
+            if not left.all():
+                ids, vectors, needed, alive = ids[left], vectors[left], needed[:, left], alive[:, left]
         query, row = np.nonzero(alive)
-        score = np.einsum("ij,ij->i", self.vectors[query], vectors[row])
+        score = np.zeros(len(query), dtype=np.int64)
+        step = max(1, COMPONENTS // max(1, vectors.shape[1]))
+        for first in range(0, len(query), step):
+            part = slice(first, first + step)
+            score[part] = np.einsum("ij,ij->i", self.vectors[query[part]], vectors[row[part]])
+        near = score >= self.floor[query]
+        query, row, score = query[near], row[near], score[near]
         self.query = np.concatenate([self.query, query])
         self.score = np.concatenate([self.score, score])
         self.vec_id = np.concatenate([self.vec_id, ids[row]])
@@ -84,11 +94,11 @@ def searcher(queries, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
         for batch in batches:
             vec_ids = batch.column("vec_id").to_numpy(zero_copy_only=False)
             for rows, vectors in whole_numbers(batch.column("embedding")):
-                if group := groups.get(vectors.shape[1]):
-                    step = max(1, PAIRS // len(group.ids))
-                    for first in range(0, len(rows), step):
-                        part = slice(first, first + step)
-                        group.see(vec_ids[rows[part]], vectors[part])
+                group, first, step = groups.get(vectors.shape[1]), 0, FIRST_ROWS
+                while group and first < len(rows):
+                    part = slice(first, first + step)
+                    group.see(vec_ids[rows[part]], vectors[part])
+                    first, step = first + step, max(1, min(2 * step, PAIRS // len(group.ids)))
         for group in groups.values():
             columns = [group.ids[group.query], group.vec_id, group.score]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])

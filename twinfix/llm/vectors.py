@@ -46,6 +46,12 @@ def whole_numbers(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, values[starts[rows][:, None] + np.arange(length)]
 
 
+def exact(vectors: np.ndarray) -> np.ndarray:
+    """The same whole numbers as floats, which multiply faster, where all inner products stay exact."""
+    largest = float(np.abs(vectors).max(initial=0))
+    return vectors.astype(np.float64) if largest * largest * vectors.shape[1] < 2**52 else vectors
+
+
 def leaders(query: np.ndarray, score: np.ndarray, vec_id: np.ndarray, k: int) -> np.ndarray:
     """Positions of each query's k highest scores, ties by smaller vec_id; grouped by query, best first."""
     order = np.lexsort((vec_id, -score, query))
