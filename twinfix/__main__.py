@@ -5,11 +5,13 @@
         --output /data/out/sim_pair_report
     python -m twinfix refresh --source /data/tables --run-date 2024-08-09 \\
         --target /data/published/sim_pair_report
+    python -m twinfix refresh-table --database fleet --report fleet.sim_pair_report
 
 ``run`` writes the job's result as Parquet to ``--output`` (or prints a few
 rows without it). ``refresh`` is the scheduled entry point: it rebuilds the
 report for the six full months before the run date, checks it, and replaces
-the published table atomically. Submit with ``spark-submit -m twinfix`` on a
+the published table atomically; ``refresh-table`` does so for sources and a
+report that are known by their table names. Submit with ``spark-submit -m twinfix`` on a
 cluster; the master and resources come from the cluster configuration.
 """
 
@@ -64,6 +66,11 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--source", required=True)
     refresh.add_argument("--target", required=True)
     refresh.add_argument("--run-date", type=dt.date.fromisoformat)
+    named = sub.add_parser("refresh-table")
+    named.add_argument("--database", required=True)
+    named.add_argument("--report", required=True)
+    named.add_argument("--target")
+    named.add_argument("--run-date", type=dt.date.fromisoformat)
     args = parser.parse_args(argv)
 
     jobs = available_jobs()
@@ -76,6 +83,10 @@ def main(argv: list[str] | None = None) -> None:
         version = report.refresh_report(spark, args.source, args.target, args.run_date)
         print(f"published version {version}")
         return
+    if args.command == "refresh-table":
+        rows = report.catalog_report_refresh(spark, args.database, args.report, args.target, args.run_date)
+        print(f"{args.report} has {rows.count()} rows")
+        return
     fn = jobs[args.job]
     kwargs = {}
     if args.as_of is not None:

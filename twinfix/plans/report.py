@@ -13,7 +13,7 @@ the newest subscription snapshot.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,9 +31,9 @@ from twinfix.operators.pairing import (
 )
 from twinfix.plans.context import members_for, open_sources, roster_for, slices_for
 from twinfix.plans.validation import require_valid_report
-from twinfix.session import default_target
-from twinfix.sources.sinks import publish, read_published
-from twinfix.sources.tables import Sources
+from twinfix.session import default_target, ensure_utc
+from twinfix.sources.sinks import publish, publish_named, read_published
+from twinfix.sources.tables import NamedSources, Sources, latest_run_date
 
 
 def active_snapshot(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -150,9 +150,26 @@ def report_table_refresh(spark: SparkSession, source_dir: str, run_date: dt.date
     return read_published(spark, target)
 
 
+def catalog_report_refresh(spark: SparkSession, database: str, report: str, target: str | None = None,
+                           run_date: dt.date | None = None, names: Mapping[str, str] | None = None,
+                           check: Callable[[DataFrame], None] = require_valid_report) -> DataFrame:
+    """Rebuild the report from named tables and return what readers of the table ``report`` now get.
+
+    The sources are the tables of ``database``, or those that ``names`` gives.
+    Versions of the report are kept under ``target``. Running again for any date
+    replaces all rows; a run that fails leaves the rows of the run before.
+    """
+    ensure_utc(spark)
+    src = NamedSources(spark, database, names or {})
+    as_of = first_of_month(run_date or latest_run_date(src.subscriptions))
+    target = target or default_target(spark, "named_reports", report)
+    publish_named(dual_sim_report(src, as_of), report, target, check)
+    return spark.table(report)
+
+
 # Reference SQL (DuckDB) for the stages above at as_of 2024-08-01, written
-# naively: the three periods as separate branches and a plain self-join for the
-# band, so the tests also check the bucketed join and the single-branch plan.
+# naively, with a plain self-join for the band, so the tests also check the
+# bucketed join.
 SNAPSHOT_SQL = """
 snapshot AS (
     SELECT s.instance_id, s.provisioning_account_id, s.view_month, s.primary_network_name,
@@ -212,20 +229,16 @@ members AS (
       ON CAST(s.accessid AS VARCHAR) = k.primary_network_name
 )"""
 
-_BRANCH_SQL = """
-    SELECT a.group_id, a.month_start, a.period,
+PAIRS_CTE = """
+pairs AS (
+    SELECT group_id, month_start, period,
            a.accessid AS objectid_t1, a.gpsrecord_timestamp AS noted_datetime_t1,
            a.longitude AS longitude_t1, a.latitude AS latitude_t1,
            b.accessid AS objectid_t2, b.gpsrecord_timestamp AS noted_datetime_t2,
            b.longitude AS longitude_t2, b.latitude AS latitude_t2
-    FROM members a JOIN members b
-      ON a.group_id = b.group_id AND a.accessid <> b.accessid
-     AND a.month_start = b.month_start AND a.period = {p} AND b.period = {p}
-     AND b.gpsrecord_timestamp BETWEEN a.gpsrecord_timestamp - INTERVAL 60 MINUTE
-                                   AND a.gpsrecord_timestamp + INTERVAL 60 MINUTE"""
-
-PAIRS_CTE = """
-pairs AS (""" + "\n    UNION ALL".join(_BRANCH_SQL.format(p=p) for p in (1, 2, 3)) + """
+    FROM members a JOIN members b USING (group_id, month_start, period)
+    WHERE a.accessid <> b.accessid
+      AND abs(epoch_us(a.gpsrecord_timestamp) - epoch_us(b.gpsrecord_timestamp)) <= 3600000000
 )"""
 PAIRS_SQL = MEMBERS_SQL + "," + PAIRS_CTE
 

@@ -6,6 +6,9 @@ newest committed version, so a run that stops part way leaves the previous
 table in place, and a rerun simply commits a new complete version. Nothing is
 ever appended to a version after its commit.
 
+``publish_named`` does the same for a table that is known by its name alone:
+the name is switched to the new version in one catalog change, after the check.
+
 Tables maintained piece by piece (month by month, run by run) use
 ``twinfix.sources.monthly`` instead. Nothing here deletes data: old versions
 stay until an operator's retention policy removes them.
@@ -35,6 +38,19 @@ def _version_name() -> str:
     return f"{now}-{uuid.uuid4().hex[:12]}"
 
 
+def _write_checked(df: DataFrame, target: str, check: Callable[[DataFrame], None] | None,
+                   partition_cols: Sequence[str] = ()) -> str:
+    """Write ``df`` to a new version folder of ``target`` and run ``check`` on what was written."""
+    version = _version_name()
+    writer = df.write.mode("errorifexists")
+    if partition_cols:
+        writer = df.repartition(*partition_cols).write.mode("errorifexists").partitionBy(*partition_cols)
+    writer.parquet(f"{target}/versions/{version}")
+    if check is not None:
+        check(df.sparkSession.read.parquet(f"{target}/versions/{version}"))
+    return version
+
+
 def publish(df: DataFrame, target: str, label: str = "",
             check: Callable[[DataFrame], None] | None = None,
             partition_cols: Sequence[str] = ()) -> str:
@@ -44,13 +60,7 @@ def publish(df: DataFrame, target: str, label: str = "",
     the version is never committed and readers keep the previous table.
     """
     spark = df.sparkSession
-    version = _version_name()
-    writer = df.write.mode("errorifexists")
-    if partition_cols:
-        writer = df.repartition(*partition_cols).write.mode("errorifexists").partitionBy(*partition_cols)
-    writer.parquet(f"{target}/versions/{version}")
-    if check is not None:
-        check(spark.read.parquet(f"{target}/versions/{version}"))
+    version = _write_checked(df, target, check, partition_cols)
     record = spark.createDataFrame(
         [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), label)],
         "version string, committed_at timestamp, label string",
@@ -59,6 +69,21 @@ def publish(df: DataFrame, target: str, label: str = "",
     return version
 
 
+def publish_named(df: DataFrame, name: str, target: str,
+                  check: Callable[[DataFrame], None] | None = None) -> str:
+    """Write ``df`` as a new version under ``target`` and let the table ``name`` show it.
+
+    ``name`` is a view of one version folder, so readers need nothing but the
+    name, and replacing the view is the single step that switches them over. A
+    run that stops earlier, or whose ``check`` raises, leaves the name on its
+    previous version, complete. Returns the new version.
+    """
+    version = _write_checked(df, target, check)
+    path = f"{target}/versions/{version}".replace("`", "``")
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    return version
+
+
 def committed_versions(spark: SparkSession, target: str) -> DataFrame:
     """The commit log of a published table, newest first."""
     return (

@@ -1,7 +1,7 @@
 """Reading the source tables.
 
-Each source is a Parquet table (a file or a folder of files) named after the
-table under one root folder. Reads use the declared schemas in
+``Sources`` reads Parquet tables (a file or a folder of files) named after the
+table under one root folder; ``NamedSources`` reads tables by name. Reads use the declared schemas in
 ``twinfix.sources.schemas``; Catalyst prunes columns and pushes filters into
 the Parquet scan, so callers simply select and filter what they need.
 """
@@ -9,7 +9,8 @@ the Parquet scan, so callers simply select and filter what they need.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,34 +31,54 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Sources:
-    """The source tables of one deployment, read lazily."""
+    """The source tables of one deployment, read lazily from one root folder."""
 
     spark: SparkSession
     root: str
 
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.root, name)
+
     @property
     def subscriptions(self) -> DataFrame:
-        return read_table(self.spark, self.root, "monthly_subscriptions")
+        return self.table("monthly_subscriptions")
 
     @property
     def products(self) -> DataFrame:
-        return read_table(self.spark, self.root, "instance_products")
+        return self.table("instance_products")
 
     @property
     def customers(self) -> DataFrame:
-        return read_table(self.spark, self.root, "instance_customers")
+        return self.table("instance_customers")
 
     @property
     def positions(self) -> DataFrame:
-        return read_table(self.spark, self.root, "position_reports")
+        return self.table("position_reports")
 
     @property
     def reviews(self) -> DataFrame:
-        return read_table(self.spark, self.root, "group_reviews")
+        return self.table("group_reviews")
 
     @property
     def sim_register(self) -> DataFrame:
-        return read_table(self.spark, self.root, "sim_register")
+        return self.table("sim_register")
+
+
+@dataclass(frozen=True)
+class NamedSources(Sources):
+    """The source tables by their names in the session's catalog.
+
+    ``names`` maps a source to its table name; a source that is not listed has
+    its own name, in the database (or catalog and database) ``root``. Columns
+    are brought to the declared types, which costs nothing where they already
+    have them, so filters still reach the scan.
+    """
+
+    names: Mapping[str, str] = field(default_factory=dict)
+
+    def table(self, name: str) -> DataFrame:
+        stored = self.spark.table(self.names.get(name, f"{self.root}.{name}" if self.root else name))
+        return stored.select(*(F.col(c.name).cast(c.dataType).alias(c.name) for c in SCHEMAS[name].fields))
 
 
 def latest_run_date(subscriptions: DataFrame) -> dt.date:
