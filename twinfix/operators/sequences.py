@@ -1,4 +1,4 @@
-"""Ordered per-key sequences (consecutive pairs, gap sessions) without per-key skew.
+"""Ordered per-key sequences (consecutive pairs, gap sessions, runs) without per-key skew.
 
 A plain ``Window.partitionBy(sim).orderBy(ts)`` sends every fix of a SIM to
 one task; a SIM that sends a large share of all reports then becomes one huge
@@ -102,3 +102,48 @@ def gap_sessions(df: DataFrame, key: str, ts: str, gap_us: int,
         F.max("_end").alias("session_end"),
         F.sum("_n").cast("bigint").alias("rows"),
     )
+
+
+def flagged_runs(df: DataFrame, keys: Sequence[str], ts: str, flag: str, value: str,
+                 granule_us: int = HOUR_US) -> DataFrame:
+    """Longest runs of successive rows with a true ``flag``, in time order per ``keys``.
+
+    ``ts`` must be unique per key. Runs are formed inside granules first. Only a
+    granule's first and last run can go on in its neighbours, so at most two rows
+    per key and granule are ordered by key alone; the runs between them are
+    complete. The result does not depend on the granule length. Returns
+    ``keys``, ``run_start``, ``run_end``, ``next_row`` (the time of the row after
+    the run, null at the end), ``rows`` and ``highest`` (the largest ``value``).
+    """
+    inside = Window.partitionBy(*keys, "_g").orderBy(ts)
+    begins = F.when(F.lag(flag).over(inside) == F.col(flag), 0).otherwise(1)
+    runs = (
+        df.select(*keys, ts, flag, value, _granule(ts, granule_us).alias("_g"))
+        .withColumn("_begins", begins)
+        .withColumn("_run", F.sum("_begins").over(inside))
+        .groupBy(*keys, "_g", "_run")
+        .agg(F.first(flag).alias("_flag"), F.min(ts).alias("run_start"), F.max(ts).alias("run_end"),
+             F.count(F.lit(1)).alias("rows"), F.max(value).alias("highest"))
+    )
+    granule = Window.partitionBy(*keys, "_g")
+    runs = runs.withColumn("next_row", F.lead("run_start").over(granule.orderBy("_run"))).withColumn(
+        "_last", F.col("_run") == F.max("_run").over(granule)
+    )
+    result = [*keys, "run_start", "run_end", "next_row", "rows", "highest"]
+    at_edge = (F.col("_run") == 1) | F.col("_last")
+    complete = runs.where(~at_edge & F.col("_flag")).select(*result)
+
+    order = Window.partitionBy(*keys).orderBy("run_start")
+    goes_on = (F.col("_run") == 1) & F.col("_flag") & F.lag("_flag").over(order)
+    merged = (
+        runs.where(at_edge)
+        .withColumn("next_row", F.coalesce("next_row", F.lead("run_start").over(order)))
+        .withColumn("_new", F.when(goes_on, 0).otherwise(1))
+        .withColumn("_id", F.sum("_new").over(order))
+        .where("_flag")
+        .groupBy(*keys, "_id")
+        .agg(F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"),
+             F.max_by("next_row", "run_start").alias("next_row"), F.sum("rows").alias("rows"),
+             F.max("highest").alias("highest"))
+    )
+    return complete.unionByName(merged.select(*result))

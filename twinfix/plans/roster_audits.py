@@ -343,9 +343,12 @@ def normalised_status(col: Column) -> Column:
 
 def snapshot_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """One clean row per instance and snapshot month (the latest view of the month)."""
-    subs = open_tables(spark, source_dir).subscriptions.withColumn(
-        "_month", F.trunc("view_month", "month")
-    )
+    return latest_views(open_tables(spark, source_dir).subscriptions)
+
+
+def latest_views(subscriptions: DataFrame) -> DataFrame:
+    """The latest view of each instance and month, with the first of the month and a clean status."""
+    subs = subscriptions.withColumn("_month", F.trunc("view_month", "month"))
     order = [F.col("view_month").desc()] + [
         F.col(c).asc_nulls_last() for c in SUBSCRIPTION_COLUMNS if c not in ("instance_id", "view_month")
     ]
