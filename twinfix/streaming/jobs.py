@@ -10,6 +10,8 @@ in a checkpoint folder, so it can be stopped and started again at any point:
   partner can arrive any more.
 * ``start_separation_alerts``: hourly alerts for pairs more than 50 miles
   apart, each emitted once when its hour is final.
+* ``start_silence_alerts``: one alert for each time that a SIM of a group falls
+  silent for a week while another SIM of the group still reports.
 * ``start_period_counts``: running fix counts per SIM, month and period,
   written in update mode to a table keyed by those columns.
 """
@@ -31,6 +33,7 @@ from twinfix.operators.joins import broadcast_if_bounded
 from twinfix.sources import monthly
 from twinfix.sources.schemas import CLEAN_POSITIONS
 from twinfix.streaming.positions import first_copies, quarantine_stream, valid_stream
+from twinfix.streaming.silence import silence_alerts
 
 # Fixes whose first copy arrives later than this after the fix are not paired.
 PAIR_LATENESS = dt.timedelta(hours=24)
@@ -99,14 +102,18 @@ def accepted_fixes(stream: DataFrame, lateness: dt.timedelta = PAIR_LATENESS) ->
     Deduplication keys include the fix time, so its state is dropped once
     the watermark has passed the fix.
     """
+    columns = ["accessid", "gpsrecord_timestamp", "longitude", "latitude"]
+    return timely_fixes(stream, lateness).select(*columns).dropDuplicates(columns)
+
+
+def timely_fixes(stream: DataFrame, lateness: dt.timedelta = PAIR_LATENESS) -> DataFrame:
+    """Copies of valid fixes that arrived within ``lateness``, with a watermark on the fix time."""
     delay_us = F.unix_micros("ingested_at") - F.unix_micros("gpsrecord_timestamp")
     limit_us = int(lateness.total_seconds() * 1_000_000)
     return (
         valid_stream(stream)
         .where(delay_us <= F.lit(limit_us))
-        .select("accessid", "gpsrecord_timestamp", "longitude", "latitude")
         .withWatermark("gpsrecord_timestamp", PAIR_WATERMARK)
-        .dropDuplicates(["accessid", "gpsrecord_timestamp", "longitude", "latitude"])
     )
 
 
@@ -196,6 +203,23 @@ def start_separation_alerts(stream: DataFrame, roster: DataFrame, as_of: dt.date
     return _start(writer, available_now, state_partitions, stream.sparkSession)
 
 
+def start_silence_alerts(stream: DataFrame, roster: DataFrame, as_of: dt.date, out_dir: str,
+                         checkpoint_dir: str, available_now: bool = True,
+                         state_partitions: int | None = None) -> StreamingQuery:
+    start, end = run_window(as_of)
+    in_window = (F.col("gpsrecord_timestamp") >= ts_lit(start)) & (F.col("gpsrecord_timestamp") < ts_lit(end))
+    keys = broadcast_if_bounded(roster_sim_keys(roster), 2_000_000)
+    fixes = timely_fixes(stream).where(in_window).join(keys, F.col("accessid") == F.col("sim_key"))
+    writer = (
+        silence_alerts(fixes)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    return _start(writer, available_now, state_partitions, stream.sparkSession)
+
+
 COUNT_COLUMNS = ("accessid", "month_start", "period", "fixes", "last_arrival")
 
 
