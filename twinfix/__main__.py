@@ -6,12 +6,15 @@
     python -m twinfix refresh --source /data/tables --run-date 2024-08-09 \\
         --target /data/published/sim_pair_report
     python -m twinfix refresh-table --database fleet --report fleet.sim_pair_report
+    python -m twinfix stream silence-alerts --landing /data/landing --source /data/tables \\
+        --output /data/alerts --checkpoint /data/progress/alerts
 
 ``run`` writes the job's result as Parquet to ``--output`` (or prints a few
 rows without it). ``refresh`` is the scheduled entry point: it rebuilds the
 report for the six full months before the run date, checks it, and replaces
 the published table atomically; ``refresh-table`` does so for sources and a
-report that are known by their table names. Submit with ``spark-submit -m twinfix`` on a
+report that are known by their table names. ``stream`` starts a streaming job,
+which waits for new files unless ``--once`` is given. Submit with ``spark-submit -m twinfix`` on a
 cluster; the master and resources come from the cluster configuration.
 """
 
@@ -23,6 +26,7 @@ import inspect
 
 from twinfix.plans import (
     approximate,
+    history,
     maintenance,
     movement,
     pair_analytics,
@@ -30,12 +34,14 @@ from twinfix.plans import (
     report,
     roster_audits,
     scoring,
+    separation,
     sim_register,
 )
 from twinfix.session import build_session
+from twinfix.streaming import launch
 
 MODULES = (report, roster_audits, position_quality, pair_analytics, movement, approximate,
-           maintenance, scoring, sim_register)
+           maintenance, scoring, sim_register, history, separation)
 
 
 def available_jobs() -> dict:
@@ -71,6 +77,13 @@ def main(argv: list[str] | None = None) -> None:
     named.add_argument("--report", required=True)
     named.add_argument("--target")
     named.add_argument("--run-date", type=dt.date.fromisoformat)
+    stream = sub.add_parser("stream")
+    stream.add_argument("job", choices=launch.JOBS)
+    for option in ("--landing", "--output", "--checkpoint"):
+        stream.add_argument(option, required=True)
+    stream.add_argument("--source")
+    stream.add_argument("--as-of", type=dt.date.fromisoformat)
+    stream.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
 
     jobs = available_jobs()
@@ -87,6 +100,11 @@ def main(argv: list[str] | None = None) -> None:
         rows = report.catalog_report_refresh(spark, args.database, args.report, args.target, args.run_date)
         print(f"{args.report} has {rows.count()} rows")
         return
+    if args.command == "stream":
+        started = launch.start(spark, args.job, args.landing, args.output, args.checkpoint, args.source, args.as_of, args.once)
+        for query in started:
+            query.awaitTermination()
+        return
     fn = jobs[args.job]
     kwargs = {}
     if args.as_of is not None:

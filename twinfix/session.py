@@ -23,7 +23,9 @@ def build_session(app_name: str = "twinfix", master: str | None = None) -> Spark
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    checkpoint_dir(spark)
+    return spark
 
 
 def ensure_utc(spark: SparkSession) -> None:
