@@ -207,6 +207,12 @@ def member_positions(
     own month.
     """
     keys = broadcast_if_bounded(roster_sim_keys(roster, True, extra_keys, ranked), max_broadcast_rows)
+    return tag_members(slices, keys, extra_keys, ranked)
+
+
+def tag_members(slices: DataFrame, keys: DataFrame, extra_keys: Sequence[str] = (),
+                ranked: bool = False) -> DataFrame:
+    """``member_positions`` for SIM keys that are already at hand (see ``roster_sim_keys``)."""
     cond = slices["accessid"] == keys["sim_key"]
     for k in extra_keys:
         cond = cond & (slices[k] == keys[k])

@@ -5,15 +5,18 @@
   never published.
 * ``report_run_diff`` compares two runs; ``archive_run`` keeps each run in a
   history table partitioned by run date.
-* ``roll_position_window``, ``merge_arrivals`` and ``refresh_incrementally``
-  maintain month-partitioned tables by rewriting only the months a change
-  touches (see ``twinfix.sources.monthly``).
+* ``roll_position_window`` and ``merge_arrivals`` maintain month-partitioned
+  tables by rewriting only the months a change touches (see
+  ``twinfix.sources.monthly``).
+* ``incremental_report_refresh`` keeps the report current from the best pairs
+  that each day's arrivals bring.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +24,15 @@ from pyspark.sql import types as T
 
 from twinfix.functions.calendar import add_months, month_start, run_months, run_window, ten_day_period, ts_lit
 from twinfix.operators.cleaning import CLEAN_COLUMNS, FIX_KEY, clean_fixes, earliest_copy_order
-from twinfix.operators.membership import member_positions
+from twinfix.operators.joins import broadcast_if_bounded
+from twinfix.operators.membership import roster_sim_keys, tag_members
 from twinfix.operators.pairing import (
+    HOUR,
+    PAIR_COLUMNS,
     REPORT_COLUMNS,
-    SLOT_KEYS,
     first_per_key,
     report_rows,
+    representative_pair,
     representative_pair_of_members,
 )
 from twinfix.operators.periods import period_slices
@@ -39,7 +45,7 @@ from twinfix.plans.validation import (
     require_valid_report,
     validate_report,
 )
-from twinfix.session import default_target
+from twinfix.session import checkpoint_dir, default_target
 from twinfix.sources import monthly
 from twinfix.sources.schemas import CLEAN_POSITIONS
 from twinfix.sources.sinks import read_published
@@ -235,65 +241,53 @@ def late_position_merge(spark: SparkSession, source_dir: str, target: str | None
     return monthly.read(spark, target, CLEAN_POSITIONS)
 
 
-INCREMENTAL_SCHEMA = T.StructType(
-    list(REPORT_SCHEMA.fields)
-    + [T.StructField("period", T.IntegerType()), T.StructField("month_start", T.DateType())]
+CANDIDATE_SCHEMA = T.StructType(
+    [T.StructField("group_id", T.LongType()), T.StructField("month_start", T.DateType()),
+     T.StructField("period", T.IntegerType())]
+    + [REPORT_SCHEMA[c] for c in PAIR_COLUMNS]
+    + [T.StructField("arrival_day", T.DateType())]
 )
 
 
-def _slot_times(slots: list) -> tuple[dt.datetime, dt.datetime]:
-    """The fix-time range ``[lo, hi)`` of slots given as (month_start, period)."""
-    starts = [dt.datetime.combine(m, dt.time()) + dt.timedelta(days=10 * (p - 1)) for m, p in slots]
-    ends = [dt.datetime.combine(m.replace(day=10 * p + 1) if p < 3 else add_months(m, 1), dt.time()) for m, p in slots]
-    return min(starts), max(ends)
+#: Arrival days of a backlog that are worked on at the same time.
+DAYS_AT_ONCE = 4
 
 
-def refresh_batch(spark: SparkSession, reports: DataFrame, as_of: dt.date, target: str,
-                  lo: dt.datetime, hi: dt.datetime, roster: DataFrame,
-                  state: monthly.Manifest | None = None) -> monthly.Manifest:
-    """Fold arrivals with ``lo <= ingested_at < hi`` into the incremental report.
+def store_candidates(spark: SparkSession, reports: DataFrame, as_of: dt.date, target: str,
+                     lo: dt.datetime, hi: dt.datetime, sims: DataFrame) -> tuple[list[dt.date], str]:
+    """Store the best pairs that arrivals with ``lo <= ingested_at < hi``, all of one day, can bring.
 
-    Pairs never cross a period, so a new report can only change the kept pair
-    of its own group, month and period. Those slots are recomputed from the
-    reports of their time range that arrived before ``hi``; every other row is
-    carried over, and only the months holding an affected slot are rewritten.
+    A new report can only add pairs, and only with reports within an hour of its
+    own time. So the batch looks at those hours alone and stores the best pair
+    they hold for each group, month and period they touch. The kept pair of a
+    slot is the best of all days' candidates. ``sims`` are the ranked SIM keys of
+    the roster. Returns the partitions written and their version, to be committed.
     """
-    state = state or monthly.current(spark, target)
+    fixed = F.col("gpsrecord_timestamp")
     arrived = reports.select(*POSITION_COLUMNS, "ingested_at").where(F.col("ingested_at") < ts_lit(hi))
-    new = arrived.where(F.col("ingested_at") >= ts_lit(lo))
-    affected = member_positions(period_slices(new, as_of), roster).select(*SLOT_KEYS).distinct()
-    slots = [tuple(r) for r in affected.select("month_start", "period").distinct().collect()]
-    touched = sorted({month for month, _ in slots})
+    new = tag_members(period_slices(arrived.where(F.col("ingested_at") >= ts_lit(lo)), as_of), sims)
+    span = new.agg(F.min(fixed).alias("first"), F.max(fixed).alias("last")).first()
     version = monthly.new_version()
-    written: list[dt.date] = []
-    if touched:
-        first, last = _slot_times(slots)
-        fixed = F.col("gpsrecord_timestamp")
-        near = arrived.where((fixed >= ts_lit(first)) & (fixed < ts_lit(last)))
-        members = member_positions(period_slices(near, as_of), roster, ranked=True).join(
-            affected, list(SLOT_KEYS), "left_semi"
-        )
-        kept = representative_pair_of_members(members)
-        fresh = report_rows(kept).withColumn("period", ten_day_period("noted_datetime_t1")).withColumn(
-            "month_start", month_start("noted_datetime_t1")
-        )
-        old = monthly.read(spark, target, INCREMENTAL_SCHEMA, state, touched)
-        carried = old.join(
-            affected.withColumnRenamed("group_id", "group_id_t1"),
-            ["group_id_t1", "month_start", "period"],
-            "left_anti",
-        )
-        written = monthly.write_months(carried.unionByName(fresh), target, version)
-    after = monthly.replaced(state, touched, written, version, hi)
-    return monthly.commit(spark, target, after, f"arrivals {lo} to {hi}")
+    if span["first"] is None:
+        return [], version
+    hour = F.expr("unix_micros(gpsrecord_timestamp) div 3600000000")
+    busy = new.select("group_id", F.explode(F.array(hour - 1, hour, hour + 1)).alias("hour")).distinct()
+    near = arrived.where(fixed.between(ts_lit(span["first"] - HOUR), ts_lit(span["last"] + HOUR)))
+    members = tag_members(period_slices(near, as_of), sims, ranked=True).withColumn("hour", hour)
+    best = representative_pair_of_members(members.join(busy, ["group_id", "hour"], "left_semi"))
+    # Days write to folders of their own, since writers of one folder would share its temporary files.
+    best.write.parquet(monthly.partition_path(target, lo.date(), version, "arrival_day"))
+    return [lo.date()], version
 
 
 def incremental_report_refresh(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
                                cutoff: dt.datetime | None = None, target: str | None = None) -> DataFrame:
     """Keep the report current from day batches of arrivals up to ``cutoff``.
 
-    Processing resumes after the last committed arrival time and takes every
-    arrival day as one batch, however long the backlog. The roster is read once.
+    Processing resumes on the day of the last committed arrival time and takes
+    every arrival day as one batch, however long the backlog. Days do not depend on
+    each other's results, so a few are worked on at once; they are committed in
+    order, and running a day again replaces its rows. The roster is read once.
     """
     src, as_of = open_sources(spark, source_dir, as_of)
     cutoff = cutoff or dt.datetime.combine(as_of, dt.time())
@@ -302,10 +296,17 @@ def incremental_report_refresh(spark: SparkSession, source_dir: str, as_of: dt.d
     state = monthly.current(spark, target)
     span = _arrival_days(src.positions)
     if span is not None:
-        roster = roster_for(src, as_of).checkpoint()
-        for lo, hi in _day_batches(state.progress or span[0], min(end, span[1])):
-            state = refresh_batch(spark, src.positions, as_of, target, lo, hi, roster, state)
-    return monthly.read(spark, target, INCREMENTAL_SCHEMA, state).select(*REPORT_COLUMNS)
+        checkpoint_dir(spark)
+        sims = broadcast_if_bounded(roster_sim_keys(roster_for(src, as_of), ranked=True).checkpoint(), 2_000_000)
+        start = dt.datetime.combine(state.progress, dt.time()) if state.progress else span[0]
+        days = list(_day_batches(start, min(end, span[1])))
+        with ThreadPoolExecutor(DAYS_AT_ONCE) as pool:
+            stored = pool.map(lambda day: store_candidates(spark, src.positions, as_of, target, *day, sims), days)
+            for (lo, hi), (written, version) in zip(days, stored):
+                after = monthly.replaced(state, [lo.date()], written, version, hi)
+                state = monthly.commit(spark, target, after, f"arrivals {lo} to {hi}")
+    candidates = monthly.read(spark, target, CANDIDATE_SCHEMA, state, column="arrival_day")
+    return report_rows(representative_pair(candidates))
 
 
 # Reference SQL (DuckDB).
