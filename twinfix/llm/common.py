@@ -9,9 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Text worked on at a time; some steps take 40 bytes of memory for each of these.
 SLICE_BYTES = 512 << 10
+#: Ids that may be broadcast, some 50 MB.
+FEW_IDS = 2_000_000
 #: Odd multipliers of the 64-bit hashes below.
 BASE = 0x9E3779B97F4A7C15
 MIX = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -21,12 +24,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The documents whose doc_id is among `ids`, or, with left_anti, those whose is not.
+
+    Up to FEW_IDS ids are broadcast, so that the texts stay where they are; only
+    for more are the texts shuffled.
+    """
+    ids = ids.select("doc_id").distinct().checkpoint()
+    return docs.join(F.broadcast(ids) if ids.count() <= FEW_IDS else ids, "doc_id", how).select(docs.columns)
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new path in the folder that the driver and all executors share."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_shared"
     return f"{shared}/{name}-{uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows as a new table in the shared folder: like a checkpoint, but compressed."""
+    path = shared_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values, so that close values give unrelated ones."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(MIX[0])

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinfix.llm.common import BASE, BY_LETTER, mixed, read_table, text_slices, word_hashes
+from twinfix.llm.common import BASE, BY_LETTER, mixed, read_table, text_slices, with_ids, word_hashes
 
 WINDOW = 10
 #: Benchmark items held in a task's memory at a time.
@@ -228,7 +228,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, block_items: int =
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, all columns, that repeat no window of any benchmark item."""
     found = benchmark_overlap(docs, benchmark).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return with_ids(docs, found, "left_anti")
 
 
 def document_benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

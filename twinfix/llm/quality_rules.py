@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinfix.llm.common import read_table
+from twinfix.llm.common import read_table, with_ids
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -163,7 +163,7 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
 def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """The documents, all columns, that the rules keep."""
     kept = judge_documents(docs, host).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return with_ids(docs, kept)
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinfix.llm.common import BASE, BY_SPACE, mixed, read_table, sequence_hashes, text_slices, word_hashes
+from twinfix.llm.common import BASE, BY_SPACE, mixed, read_table, sequence_hashes, stored, text_slices, with_ids, word_hashes
 from twinfix.operators.graph import connected_components
 
 WORDS = 5
@@ -29,6 +29,8 @@ PERCENT = 80
 BUCKET_WORDS = 48
 #: 64-bit words of the sketch that rules candidates out.
 SKETCH_WORDS = 16
+#: Words of the shorter sketch that goes along where each set has a row for every key.
+FOLDED_WORDS = 2
 
 
 def _band_edges() -> list[int]:
@@ -131,20 +133,39 @@ def set_profiles(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(profile, schema)
 
 
-def _may_link() -> Column:
+def folded(sketches: DataFrame) -> DataFrame:
+    """The sketches in FOLDED_WORDS words, each the XOR of some; their distance is a lower bound as well."""
+    words = [
+        reduce(Column.bitwiseXOR, (F.col(f"sketch_{i}") for i in range(k, SKETCH_WORDS, FOLDED_WORDS))).alias(f"sketch_{k}")
+        for k in range(FOLDED_WORDS)
+    ]
+    return sketches.select("doc_id", "n_shingles", *words)
+
+
+def _may_link(words: int = SKETCH_WORDS) -> Column:
     """Sizes and sketches of a and b leave room for a link."""
     apart = reduce(
         Column.__add__,
-        (F.bit_count(F.col(f"a.sketch_{i}").bitwiseXOR(F.col(f"b.sketch_{i}"))) for i in range(SKETCH_WORDS)),
+        (F.bit_count(F.col(f"a.sketch_{i}").bitwiseXOR(F.col(f"b.sketch_{i}"))) for i in range(words)),
     )
     sizes = F.col("a.n_shingles") + F.col("b.n_shingles")
     near_size = 100 * F.least("a.n_shingles", "b.n_shingles") >= PERCENT * F.greatest("a.n_shingles", "b.n_shingles")
     return near_size & ((100 + PERCENT) * apart <= (100 - PERCENT) * sizes)
 
 
+def _near_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) of doc_ids that their sketches do not rule out."""
+    return (
+        pairs.join(sketches.alias("a"), F.col("a") == F.col("a.doc_id"))
+        .join(sketches.alias("b"), F.col("b") == F.col("b.doc_id"))
+        .where(_may_link())
+        .select("a", "b")
+    )
+
+
 def linked_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of doc_ids whose shingle sets are similar enough, decided on the sets themselves."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
@@ -155,9 +176,7 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 ["doc_id", "shingles"],
             )
 
-    shingles = (
-        docs.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles array<long>").checkpoint()
-    )
+    shingles = with_ids(docs, wanted).mapInArrow(sets, "doc_id long, shingles array<long>").checkpoint()
     both = pairs.join(shingles.toDF("a", "set_a"), "a").join(shingles.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
@@ -175,48 +194,40 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     profiles = set_profiles(docs).checkpoint()
     same_set = ["n_shingles", "print_a", "print_b"]
     classes = profiles.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("first_id")).checkpoint()
-    firsts = (
-        profiles.join(classes.select(F.col("first_id").alias("doc_id"), *same_set), ["doc_id", *same_set], "left_semi")
-        .dropDuplicates(["doc_id"])
-        .checkpoint()
-    )
+    # One document speaks for all with its set.
+    firsts = with_ids(profiles, classes.select(F.col("first_id").alias("doc_id")))
     sketches = firsts.drop("keys", "print_a", "print_b")
     keys = firsts.select("doc_id", F.explode("keys").alias("key"))
 
     # First each set against the ends of its groups. That joins groups of near copies without listing their pairs.
     groups = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    met = keys.join(groups, "key").checkpoint()
+    met = stored(keys.join(groups, "key"), "met-sets")
     ends = (
         met.select("doc_id", F.explode(F.array("low", "high")).alias("end"))
         .where("doc_id != end")
         .select(F.least("doc_id", "end").alias("a"), F.greatest("doc_id", "end").alias("b"))
         .distinct()
     )
-    candidates = (
-        ends.join(sketches.alias("a"), F.col("a") == F.col("a.doc_id"))
-        .join(sketches.alias("b"), F.col("b") == F.col("b.doc_id"))
-        .where(_may_link())
-        .select("a", "b")
-        .checkpoint()
-    )
+    candidates = _near_pairs(ends, sketches).checkpoint()
     links = linked_pairs(candidates, docs).checkpoint()
     parts = connected_components(links, "a", "b").toDF("doc_id", "part")
 
     # What is left are pairs that share a group but no component yet.
     placed = met.join(parts, "doc_id", "left").select("key", "doc_id", F.coalesce("part", "doc_id").alias("part"))
     mixed_groups = placed.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y")
-    open_sets = placed.join(mixed_groups.select("key"), "key", "left_semi").join(sketches, "doc_id").checkpoint()
+    open_sets = placed.join(mixed_groups.select("key"), "key", "left_semi").join(folded(sketches), "doc_id")
+    open_sets = stored(open_sets, "open-sets")
+    other_part = (F.col("a.key") == F.col("b.key")) & (F.col("a.part") < F.col("b.part"))
     across = (
         open_sets.alias("a")
-        .join(open_sets.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.part") < F.col("b.part")) & _may_link())
+        .join(open_sets.alias("b"), other_part & _may_link(FOLDED_WORDS))
         .select(
             F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")
         )
         .distinct()
         .join(candidates, ["a", "b"], "left_anti")
-        .checkpoint()
     )
-    links = links.unionByName(linked_pairs(across, docs)).checkpoint()
+    links = links.unionByName(linked_pairs(_near_pairs(across, sketches).checkpoint(), docs)).checkpoint()
     parts = connected_components(links, "a", "b").toDF("first_id", "part")
     members = classes.join(parts, "first_id", "left").select(*same_set, F.coalesce("part", "first_id").alias("part"))
     return profiles.join(members, same_set, "left").select(
@@ -227,7 +238,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents, all columns, without those that link to one with a smaller doc_id, over others or directly."""
     extra = similar_documents(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    return with_ids(docs, extra, "left_anti")
 
 
 def document_similarity_groups(spark: SparkSession, folder: str) -> DataFrame:
