@@ -29,8 +29,6 @@ PERCENT = 80
 BUCKET_WORDS = 48
 #: 64-bit words of the sketch that rules candidates out.
 SKETCH_WORDS = 16
-#: Words of the shorter sketch that goes along where each set has a row for every key.
-FOLDED_WORDS = 2
 
 
 def _band_edges() -> list[int]:
@@ -133,36 +131,17 @@ def set_profiles(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(profile, schema)
 
 
-def folded(sketches: DataFrame) -> DataFrame:
-    """The sketches in FOLDED_WORDS words, each the XOR of some; their distance is a lower bound as well."""
-    words = [
-        reduce(Column.bitwiseXOR, (F.col(f"sketch_{i}") for i in range(k, SKETCH_WORDS, FOLDED_WORDS))).alias(f"sketch_{k}")
-        for k in range(FOLDED_WORDS)
-    ]
-    return sketches.select("doc_id", "n_shingles", *words)
-
-
-def _may_link(words: int = SKETCH_WORDS) -> Column:
+def _may_link() -> Column:
     """Sizes and sketches of a and b leave room for a link."""
     apart = reduce(
         Column.__add__,
-        (F.bit_count(F.col(f"a.sketch_{i}").bitwiseXOR(F.col(f"b.sketch_{i}"))) for i in range(words)),
+        (F.bit_count(F.col(f"a.sketch_{i}").bitwiseXOR(F.col(f"b.sketch_{i}"))) for i in range(SKETCH_WORDS)),
     )
     sizes = F.col("a.n_shingles") + F.col("b.n_shingles")
     near_size = 100 * F.least("a.n_shingles", "b.n_shingles") >= PERCENT * F.greatest("a.n_shingles", "b.n_shingles")
     return near_size & ((100 + PERCENT) * apart <= (100 - PERCENT) * sizes)
 
 
-def _near_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The pairs (a, b) of doc_ids that their sketches do not rule out."""
-    return (
-        pairs.join(sketches.alias("a"), F.col("a") == F.col("a.doc_id"))
-        .join(sketches.alias("b"), F.col("b") == F.col("b.doc_id"))
-        .where(_may_link())
-        .select("a", "b")
-    )
-
-
 def linked_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of doc_ids whose shingle sets are similar enough, decided on the sets themselves."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
@@ -208,26 +187,33 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         .select(F.least("doc_id", "end").alias("a"), F.greatest("doc_id", "end").alias("b"))
         .distinct()
     )
-    candidates = _near_pairs(ends, sketches).checkpoint()
+    candidates = (
+        ends.join(sketches.alias("a"), F.col("a") == F.col("a.doc_id"))
+        .join(sketches.alias("b"), F.col("b") == F.col("b.doc_id"))
+        .where(_may_link())
+        .select("a", "b")
+        .checkpoint()
+    )
     links = linked_pairs(candidates, docs).checkpoint()
     parts = connected_components(links, "a", "b").toDF("doc_id", "part")
 
     # What is left are pairs that share a group but no component yet.
     placed = met.join(parts, "doc_id", "left").select("key", "doc_id", F.coalesce("part", "doc_id").alias("part"))
     mixed_groups = placed.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y")
-    open_sets = placed.join(mixed_groups.select("key"), "key", "left_semi").join(folded(sketches), "doc_id")
+    open_sets = placed.join(mixed_groups.select("key"), "key", "left_semi").join(sketches, "doc_id")
     open_sets = stored(open_sets, "open-sets")
     other_part = (F.col("a.key") == F.col("b.key")) & (F.col("a.part") < F.col("b.part"))
     across = (
         open_sets.alias("a")
-        .join(open_sets.alias("b"), other_part & _may_link(FOLDED_WORDS))
+        .join(open_sets.alias("b"), other_part & _may_link())
         .select(
             F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")
         )
         .distinct()
         .join(candidates, ["a", "b"], "left_anti")
+        .checkpoint()
     )
-    links = links.unionByName(linked_pairs(_near_pairs(across, sketches).checkpoint(), docs)).checkpoint()
+    links = links.unionByName(linked_pairs(across, docs)).checkpoint()
     parts = connected_components(links, "a", "b").toDF("first_id", "part")
     members = classes.join(parts, "first_id", "left").select(*same_set, F.coalesce("part", "first_id").alias("part"))
     return profiles.join(members, same_set, "left").select(
