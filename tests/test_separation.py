@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 import random
 from itertools import groupby
@@ -10,7 +11,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duck
 from twinfix.operators.sequences import HOUR_US, flagged_runs
-from twinfix.plans import separation
+from twinfix.plans import report, separation
 
 
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
@@ -38,3 +39,20 @@ def test_runs_do_not_depend_on_the_granule(spark, granule_us):
     df = spark.createDataFrame(rows, "k long, t timestamp, away boolean, v double").repartition(4)
     found = flagged_runs(df, ["k"], "t", "away", "v", granule_us)
     assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+
+
+def test_summaries_answer_every_span(spark, sf_small, scratch_dir):
+    """Each quantile stands within one percent of its rank; storing a month again changes no count."""
+    as_of, target = dt.date(2024, 8, 1), f"{scratch_dir}/summaries"
+    pairs = report.band_pair_metrics(spark, sf_small, as_of).select("month_start", "distance_miles").checkpoint()
+    separation.store_summaries(pairs, [dt.date(2024, 3, 1)], target)
+    found = separation.separation_sketch_history(spark, sf_small, as_of, target).collect()
+    exact = [(r.month_start, r.distance_miles) for r in pairs.where("distance_miles is not null").collect()]
+    assert len(found) == 21
+    for row in found:
+        values = sorted(v for month, v in exact if row.from_month <= month <= row.to_month)
+        assert row.pairs == len(values)
+        for share, value in ((0.05, row.p05_miles), (0.5, row.p50_miles), (0.95, row.p95_miles)):
+            first, last = bisect.bisect_left(values, value) + 1, bisect.bisect_right(values, value)
+            room = 0.01 * len(values) + 1
+            assert first <= last and first - room <= share * len(values) <= last + room

@@ -29,6 +29,7 @@ from twinfix.plans import (
     history,
     maintenance,
     movement,
+    outcome,
     pair_analytics,
     position_quality,
     report,
@@ -36,12 +37,13 @@ from twinfix.plans import (
     scoring,
     separation,
     sim_register,
+    stability,
 )
 from twinfix.session import build_session
 from twinfix.streaming import launch
 
 MODULES = (report, roster_audits, position_quality, pair_analytics, movement, approximate,
-           maintenance, scoring, sim_register, history, separation)
+           maintenance, scoring, sim_register, history, separation, outcome, stability)
 
 
 def available_jobs() -> dict:
@@ -108,7 +110,7 @@ def main(argv: list[str] | None = None) -> None:
     fn = jobs[args.job]
     kwargs = {}
     if args.as_of is not None:
-        dates = [name for name in ("as_of", "run_date", "new_as_of", "as_of_dates") if name in inspect.signature(fn).parameters]
+        dates = [name for name in ("as_of", "run_date", "last_run", "new_as_of", "as_of_dates") if name in inspect.signature(fn).parameters]
         if not dates:
             parser.error(f"{args.job} does not depend on a run date; leave out --as-of")
         kwargs[dates[0]] = [args.as_of] if dates[0] == "as_of_dates" else args.as_of

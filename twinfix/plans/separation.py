@@ -6,12 +6,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from twinfix.functions.calendar import run_months
 from twinfix.functions.geo import distance_miles
 from twinfix.operators.pairing import nearest_partners
 from twinfix.operators.sequences import HOUR_US, flagged_runs
 from twinfix.plans.context import members_for, open_sources
 from twinfix.plans.pair_analytics import NEAREST_PARTNER_REPORT_SQL
+from twinfix.plans.report import unordered_metrics
+from twinfix.session import default_target
+from twinfix.sources import monthly
 
 APART_MILES = 50.0
 
@@ -51,6 +56,60 @@ def separation_episodes(spark: SparkSession, source_dir: str, as_of: dt.date | N
     )
 
 
+#: Size of a month's quantile summary; ranks are off by about 0.2 percent, in some 50 KB.
+SKETCH_SIZE = 2000
+SUMMARY_SCHEMA = T.StructType(
+    [T.StructField("sketch", T.BinaryType()), T.StructField("pairs", T.LongType()),
+     T.StructField("month_start", T.DateType())]
+)
+
+
+def store_summaries(pairs: DataFrame, months: list[dt.date], target: str) -> None:
+    """Summarise the distances of each of ``months`` and replace what was stored for them.
+
+    ``pairs`` holds ``month_start`` and ``distance_miles``; null distances do not count.
+    """
+    spark = pairs.sparkSession
+    summaries = (
+        pairs.where(F.col("distance_miles").isNotNull() & F.col("month_start").isin(*months))
+        .groupBy("month_start")
+        .agg(F.kll_sketch_agg_double("distance_miles", SKETCH_SIZE).alias("sketch"), F.count("*").alias("pairs"))
+    )
+    version = monthly.new_version()
+    state = monthly.current(spark, target)
+    written = monthly.write_months(summaries, target, version)
+    monthly.commit(spark, target, monthly.replaced(state, months, written, version), f"months {months}")
+
+
+def span_quantiles(spark: SparkSession, target: str) -> DataFrame:
+    """Quantiles of the distances in every span of stored months, from the summaries alone."""
+    stored = monthly.read(spark, target, SUMMARY_SCHEMA)
+    months = sorted(monthly.current(spark, target).months)
+    spans = [(a, b) for a in months for b in months if a <= b]
+    span = spark.createDataFrame(spans, "from_month date, to_month date")
+    merged = (
+        stored.join(F.broadcast(span), F.col("month_start").between(F.col("from_month"), F.col("to_month")))
+        .groupBy("from_month", "to_month")
+        .agg(F.sum("pairs").alias("pairs"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+    )
+    quantiles = {"p05_miles": 0.05, "p50_miles": 0.5, "p95_miles": 0.95}
+    return merged.select(
+        "from_month",
+        "to_month",
+        "pairs",
+        *(F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in quantiles.items()),
+    )
+
+
+def separation_sketch_history(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                              target: str | None = None) -> DataFrame:
+    """Quantiles of SIM separation over any span of months, from one small stored summary a month."""
+    src, as_of = open_sources(spark, source_dir, as_of)
+    target = target or default_target(spark, "separation_summaries", source_dir)
+    store_summaries(unordered_metrics(src, as_of), run_months(as_of), target)
+    return span_quantiles(spark, target)
+
+
 # Reference SQL (DuckDB) at as_of 2024-08-01.
 SEPARATION_EPISODES_SQL = f"""
 WITH moments AS (
