@@ -75,6 +75,8 @@ def text_slices(
         lengths = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
         for first, last in text_groups(lengths, limit):
             yield batch.slice(first, last - first), [t or b"" for t in texts[first:last].to_pylist()]
+        # Arrow would keep freed memory for itself, over 100 MB in each of an executor's workers.
+        pa.default_memory_pool().release_unused()
 
 
 def byte_class(apart: bytes) -> np.ndarray:
