@@ -56,3 +56,27 @@ def test_summaries_answer_every_span(spark, sf_small, scratch_dir):
             first, last = bisect.bisect_left(values, value) + 1, bisect.bisect_right(values, value)
             room = 0.01 * len(values) + 1
             assert first <= last and first - room <= share * len(values) <= last + room
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_hours_apart_equal_reference_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    found = separation.hours_apart_by_period(spark, data_dir, dt.date(2024, 8, 1))
+    assert assert_same_rows(found, duck(data_dir), separation.HOURS_APART_BY_PERIOD_SQL) > 0
+
+
+def test_places_at_full_hours(spark):
+    """Made-up tracks: across the date line, a fix on the hour, too long a gap, and opposite points."""
+    at = lambda hour, minute=0: dt.datetime(2024, 3, 1, hour, minute)
+    rows = [
+        (1, at(1, 30), 179.0, 0.0), (1, at(2, 30), -179.0, 0.0),
+        (2, at(3), 9.0, 5.0), (2, at(3), 8.0, 7.0), (2, at(3), 8.0, 6.0), (2, at(3, 20), 50.0, 50.0),
+        (3, at(4, 30), 0.0, 0.0), (3, at(10, 31), 0.0, 0.0), (3, at(10, 40), 1.0, 0.0), (3, at(16, 40), 1.0, 0.0),
+        (4, at(5, 30), 10.0, 20.0), (4, at(6, 30), -170.0, -20.0),
+    ]
+    fixes = spark.createDataFrame(rows, "accessid long, gpsrecord_timestamp timestamp, longitude double, latitude double")
+    places = separation.hourly_places(fixes.unionAll(fixes).selectExpr("1L AS group_id", "*")).collect()
+    found = {(p.accessid, p.hour): (round(p.lon, 6), round(p.lat, 6)) for p in places}
+    assert len(found) == len(places)
+    assert abs(found.pop((1, at(2)))[0]) == 180.0
+    assert found == {(2, at(3)): (8.0, 6.0), **{(3, at(h)): (1.0, 0.0) for h in range(11, 17)}}

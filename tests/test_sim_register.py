@@ -7,7 +7,13 @@ import datetime as dt
 import pytest
 
 from tests.compare import assert_same_rows, duck
-from twinfix.plans.sim_register import SIM_SWAP_TRACKING_SQL, sim_swap_tracking
+from twinfix.plans.sim_register import (
+    FITTING_MISMATCH_REPORTS_SQL,
+    SIM_SWAP_TRACKING_SQL,
+    fitting_mismatch_reports,
+    fitting_spans,
+    sim_swap_tracking,
+)
 
 
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
@@ -37,3 +43,20 @@ def test_sim_that_moves_back_gives_two_rows(spark, tmp_path):
         (sim, 1, 2, day(1), day(3), day(4), day(4), None, 20),
         (sim, 2, 1, day(4), day(4), day(5), day(5), 20, 11),
     ]
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_fitting_mismatches_match_reference_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    found = fitting_mismatch_reports(spark, data_dir, dt.date(2024, 8, 1))
+    assert assert_same_rows(found, duck(data_dir), FITTING_MISMATCH_REPORTS_SQL) > 0
+
+
+def test_spans_follow_each_other(spark):
+    """Of two groups at one time the larger id holds; a fitting in the same group again starts no new span."""
+    sim, day = "901990000000001", lambda n: dt.datetime(2024, 3, n)  # made up for the test
+    rows = [(sim, day(1), 5), (f" 0{sim}", day(1), 7), (sim, day(4), 7), (sim, day(6), 5), (sim, day(6), 5),
+            (sim, None, 9), (sim, day(8), None), ("12", day(2), 5), (None, day(2), 5)]
+    register = spark.createDataFrame(rows, "primary_network_name string, fitted_at timestamp, group_id long")
+    spans = sorted(map(tuple, fitting_spans(register).collect()), key=lambda r: r[2])
+    assert spans == [(int(sim), 7, day(1), day(6)), (int(sim), 5, day(6), None)]

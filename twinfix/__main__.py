@@ -27,6 +27,7 @@ import inspect
 from twinfix.plans import (
     approximate,
     history,
+    hosts,
     maintenance,
     movement,
     outcome,
@@ -43,7 +44,7 @@ from twinfix.session import build_session
 from twinfix.streaming import launch
 
 MODULES = (report, roster_audits, position_quality, pair_analytics, movement, approximate,
-           maintenance, scoring, sim_register, history, separation, outcome, stability)
+           maintenance, scoring, sim_register, history, separation, outcome, stability, hosts)
 
 
 def available_jobs() -> dict:

@@ -41,3 +41,12 @@ def sim_key(name: str | Column) -> Column:
 def is_fifteen_digits(name: str | Column) -> Column:
     """True when the text is exactly 15 ASCII digits; null for null."""
     return _c(name).rlike(r"\A[0-9]{15}\z")
+
+
+def written_sim(name: str | Column) -> Column:
+    """The 15 digits of a SIM number written by hand, or null if it is not one.
+
+    White space around the number and leading zeros do not count.
+    """
+    digits = F.regexp_replace(_c(name), r"^\s*0*|\s+$", "")
+    return F.when(is_fifteen_digits(digits), digits)

@@ -11,6 +11,11 @@ residual. Longitude cells wrap around the antimeridian.
 A longitude cell of fixed width in degrees is only safe up to a latitude
 where that width still covers the distance limit, so reports beyond 80
 degrees are paired by a second join keyed by time and latitude alone.
+
+Some cells are crowded: receivers without a fix all report (0, 0), and ports
+hold many vessels. ``split_crowded`` deals the rows of such a cell out among
+several join keys, and ``brief_stays`` keeps two reports at most for ten minutes
+at one spot where it only matters whether two parties met.
 """
 
 from __future__ import annotations
@@ -23,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinfix.functions.geo import distance_miles
+from twinfix.operators.joins import broadcast_if_bounded
 
 # Miles per degree of latitude is about 69.09 on the sphere used for
 # distances, so limit/69 degrees always covers the limit.
@@ -51,19 +57,57 @@ def _lon_cell(lon: Column, width: float, cells: int) -> Column:
     return F.least(F.floor(wrapped / F.lit(width)).cast("bigint"), F.lit(cells - 1))
 
 
+def split_crowded(left: DataFrame, right: DataFrame, cell: Sequence[str],
+                  max_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join on ``cell`` with a further key ``_part`` that splits crowded cells.
+
+    A cell with n rows on the left gets ``n / max_rows`` parts: each left row falls
+    in one of them by its hash, and the right rows are copied to all, so every
+    pair still meets once. Cells of up to ``max_rows`` rows keep a single part.
+    ``left`` is read twice and should be stored.
+    """
+    crowded = (
+        left.groupBy(*cell)
+        .agg(F.ceil(F.count("*") / max_rows).alias("_parts"))
+        .where(F.col("_parts") > 1)
+    )
+    crowded = broadcast_if_bounded(crowded, 1_000_000)
+    parts = F.coalesce("_parts", F.lit(1).cast("bigint"))
+    dealt = left.join(crowded, list(cell), "left").withColumn("_part", F.pmod(F.xxhash64(*left.columns), parts))
+    copied = right.join(crowded, list(cell), "left").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1))
+    )
+    return dealt.drop("_parts"), copied.drop("_parts")
+
+
+def brief_stays(reports: DataFrame, party: Sequence[str], ts: str, lon: str, lat: str,
+                tolerance: dt.timedelta) -> DataFrame:
+    """The first and last report of each ``party``, exact spot and time cell of one tolerance.
+
+    They tell exactly whether two parties ever came within ``tolerance`` and a
+    distance of each other: reports of one cell always lie within the tolerance, and
+    of neighbouring cells the last of one and the first of the other come closest.
+    """
+    cell = F.floor(F.unix_micros(ts) / _micros(tolerance))
+    ends = reports.groupBy(*party, lon, lat, cell.alias("_cell")).agg(F.min(ts).alias("_from"), F.max(ts).alias("_to"))
+    return ends.select(*party, lon, lat, F.explode(F.array_distinct(F.array("_from", "_to"))).alias(ts))
+
+
 def proximity_pairs(
     left: DataFrame,
     right: DataFrame,
     tolerance: dt.timedelta,
     max_miles: float,
     keys: Sequence[str] = (),
+    max_cell_rows: int | None = None,
 ) -> DataFrame:
     """Pairs with ``|t_l - t_r| <= tolerance`` and distance ``<= max_miles``.
 
     ``left`` holds ``ts_l``, ``lon_l``, ``lat_l`` and ``right`` holds ``ts_r``,
     ``lon_r``, ``lat_r`` (valid coordinates), plus any other columns with
     distinct names; ``keys`` are extra equality keys present on both sides.
-    Adds ``distance_miles``.
+    Adds ``distance_miles``. With ``max_cell_rows``, cells with more reports on
+    the left are split among tasks; ``left`` is then read twice.
     """
     tol = _micros(tolerance)
     t_width = max(2 * tol, 1)
@@ -101,7 +145,11 @@ def proximity_pairs(
             _lon_cell(F.col("lon_r") + F.lit(lon_reach), lon_width, lon_cells),
         ))),
     )
-    inner = exact(inner_l.join(inner_r, [*keys, "_tc", "_ac", "_oc"])).drop("_oc")
+    cell = [*keys, "_tc", "_ac", "_oc"]
+    if max_cell_rows is not None:
+        inner_l, inner_r = split_crowded(inner_l, inner_r, cell, max_cell_rows)
+        cell = [*cell, "_part"]
+    inner = exact(inner_l.join(inner_r, cell)).drop("_oc", "_part")
 
     # At least one report beyond it: its partner is within a mile, so both lie
     # beyond POLAR_LATITUDE - lat_reach; no longitude key.
