@@ -47,6 +47,7 @@ from twinfix.plans.validation import (
 )
 from twinfix.session import checkpoint_dir, default_target
 from twinfix.sources import monthly
+from twinfix.sources.erasures import without_erased
 from twinfix.sources.schemas import CLEAN_POSITIONS
 from twinfix.sources.sinks import read_published
 
@@ -121,10 +122,12 @@ def archive_run(spark: SparkSession, source_dir: str, as_of: dt.date, target: st
     """Write one run into the history table, replacing only that run date's partition.
 
     The run is written as a new version of its ``as_of`` partition and the
-    commit points that date at it; the other dates keep their folders.
+    commit points that date at it; the other dates keep their folders. Rows of
+    SIMs erased from ``target`` are left out.
     """
     src, as_of = open_sources(spark, source_dir, as_of)
-    rows = dual_sim_report(src, as_of).select(F.lit(as_of).alias("as_of"), *ARCHIVE_COLUMNS)
+    report = without_erased(dual_sim_report(src, as_of), target, "objectid_t1", "objectid_t2")
+    rows = report.select(F.lit(as_of).alias("as_of"), *ARCHIVE_COLUMNS)
     state = monthly.current(spark, target)
     version = monthly.new_version()
     written = monthly.write_months(rows, target, version, column="as_of")

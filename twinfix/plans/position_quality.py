@@ -19,6 +19,7 @@ from twinfix.operators.cleaning import CLEAN_COLUMNS, clean_fixes, quarantine, r
 from twinfix.plans.context import open_sources, open_tables, roster_for, slices_for
 from twinfix.plans.report import ROSTER_SQL, SLICES_SQL
 from twinfix.session import default_target
+from twinfix.sources.erasures import without_erased
 from twinfix.sources.sinks import publish, read_published
 from twinfix.sources.schemas import CLEAN_POSITIONS
 
@@ -48,10 +49,14 @@ def read_clean(spark: SparkSession, clean_target: str) -> DataFrame:
 
 
 def position_ingest(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Load raw reports with the declared schema, drop invalid and repeated fixes, write by month."""
+    """Load raw reports with the declared schema, drop invalid and repeated fixes, write by month.
+
+    SIMs erased from ``target_dir`` (see ``twinfix.plans.erasure``) are left out.
+    """
     src = open_tables(spark, source_dir)
     root = target_dir or default_target(spark, "positions", source_dir)
-    ingest_positions(src.positions, f"{root}/clean_positions", f"{root}/position_quarantine")
+    reports = without_erased(src.positions, root, "accessid")
+    ingest_positions(reports, f"{root}/clean_positions", f"{root}/position_quarantine")
     return read_clean(spark, f"{root}/clean_positions")
 
 
