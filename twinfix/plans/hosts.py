@@ -13,13 +13,10 @@ from twinfix.operators.membership import roster_sim_keys
 from twinfix.operators.periods import period_slices
 from twinfix.operators.proximity import brief_stays, proximity_pairs
 from twinfix.plans.context import POSITION_COLUMNS, open_sources, roster_for
-from twinfix.plans.pair_analytics import CLOSE_MILES, CLOSE_TIME
+from twinfix.plans.pair_analytics import CELL_ROWS, CLOSE_MILES, CLOSE_TIME
 from twinfix.plans.report import MEMBERS_SQL, distance_sql
 from twinfix.session import checkpoint_dir
 
-#: Reports of unlisted SIMs in one cell of time and place that a task compares.
-CELL_ROWS = 2_000
-
 
 def days_together(sims: DataFrame, groups: DataFrame, max_cell_rows: int = CELL_ROWS) -> DataFrame:
     """Distinct ``accessid``, ``group_id`` and ``day`` on which the SIM reported close to the group.

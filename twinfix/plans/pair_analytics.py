@@ -353,36 +353,44 @@ def daily_group_tracks(spark: SparkSession, source_dir: str, as_of: dt.date | No
 
 CLOSE_TIME = dt.timedelta(minutes=10)
 CLOSE_MILES = 1.0
+#: Reports in one cell of time and place that a task compares; crowded cells are split.
+CELL_ROWS = 2_000
 
 
-def _close_report_pairs(members: DataFrame, weight: str | None = None) -> DataFrame:
-    """Report pairs of any two SIMs within ten minutes and one mile (valid points only).
+def _close_report_pairs(reports: DataFrame) -> DataFrame:
+    """Pairs of distinct reports within ten minutes and one mile (valid points only).
 
-    With ``weight``, each side carries that column as ``w_l`` and ``w_r``.
+    ``n`` says how many rows each report stands for; the sides carry it as
+    ``w_l`` and ``w_r``. ``reports`` is stored, since crowded cells are counted first.
     """
-    valid = members.where(valid_point("longitude", "latitude"))
+    valid = reports.where(valid_point("longitude", "latitude")).checkpoint()
 
     def side(sfx: str) -> DataFrame:
-        cols = [
-            F.col("group_id").alias(f"g_{sfx}"),
-            F.col("accessid").alias(f"id_{sfx}"),
+        return valid.select(
+            F.col("party").alias(f"id_{sfx}"),
             F.col("gpsrecord_timestamp").alias(f"ts_{sfx}"),
             F.col("longitude").alias(f"lon_{sfx}"),
             F.col("latitude").alias(f"lat_{sfx}"),
-        ]
-        if weight is not None:
-            cols.append(F.col(weight).alias(f"w_{sfx}"))
-        return valid.select(*cols)
+            F.col("n").alias(f"w_{sfx}"),
+        )
 
-    return proximity_pairs(side("l"), side("r"), CLOSE_TIME, CLOSE_MILES)
+    close = proximity_pairs(side("l"), side("r"), CLOSE_TIME, CLOSE_MILES, max_cell_rows=CELL_ROWS)
+    return close.where(F.col("id_l") < F.col("id_r"))
 
 
 def cross_group_proximity(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Pairs of groups whose SIMs reported within a mile and ten minutes of each other."""
     src, as_of = open_sources(spark, source_dir, as_of)
-    pairs = _close_report_pairs(members_for(src, as_of)).where(F.col("g_l") < F.col("g_r"))
-    return pairs.groupBy(F.col("g_l").alias("group_id_1"), F.col("g_r").alias("group_id_2")).agg(
-        F.count(F.lit(1)).alias("report_pairs"),
+    checkpoint_dir(spark)
+    # Reports of a group at one time and place meet others as one, with their number.
+    reports = (
+        members_for(src, as_of)
+        .groupBy(F.col("group_id").alias("party"), "gpsrecord_timestamp", "longitude", "latitude")
+        .agg(F.count("*").alias("n"))
+    )
+    pairs = _close_report_pairs(reports)
+    return pairs.groupBy(F.col("id_l").alias("group_id_1"), F.col("id_r").alias("group_id_2")).agg(
+        F.sum(F.col("w_l") * F.col("w_r")).alias("report_pairs"),
         F.min("ts_l").alias("first_time"),
         F.max("ts_l").alias("last_time"),
     )
@@ -402,11 +410,10 @@ def co_travel_components(spark: SparkSession, source_dir: str, as_of: dt.date |
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("accessid", "gpsrecord_timestamp", "longitude", "latitude")
         .agg(F.max("n").alias("n"))
-        .withColumn("group_id", F.lit(None).cast("bigint"))
+        .withColumnRenamed("accessid", "party")
     )
     edges = (
-        _close_report_pairs(reports, weight="n")
-        .where(F.col("id_l") < F.col("id_r"))
+        _close_report_pairs(reports)
         .groupBy("id_l", "id_r")
         .agg(F.sum(F.col("w_l") * F.col("w_r")).alias("links"))
         .where(F.col("links") >= min_pairs)

@@ -40,11 +40,14 @@ def _version_name() -> str:
 
 def _write_checked(df: DataFrame, target: str, check: Callable[[DataFrame], None] | None,
                    partition_cols: Sequence[str] = ()) -> str:
-    """Write ``df`` to a new version folder of ``target`` and run ``check`` on what was written."""
+    """Write ``df`` to a new version folder of ``target`` and run ``check`` on what was written.
+
+    Adaptive execution splits a large partition among tasks.
+    """
     version = _version_name()
     writer = df.write.mode("errorifexists")
     if partition_cols:
-        writer = df.repartition(*partition_cols).write.mode("errorifexists").partitionBy(*partition_cols)
+        writer = df.hint("rebalance", *partition_cols).write.mode("errorifexists").partitionBy(*partition_cols)
     writer.parquet(f"{target}/versions/{version}")
     if check is not None:
         check(df.sparkSession.read.parquet(f"{target}/versions/{version}"))
