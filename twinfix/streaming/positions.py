@@ -3,12 +3,13 @@
 The receiver drops Parquet files of reports into a landing folder in arrival
 order; ``position_stream`` reads that folder as a stream with the declared
 schema. ``first_copies`` keeps, for every fix, only its first-arriving copy,
-whenever its resends arrive: per-fix state (one flag) lives in the state
-store and is checkpointed, so a restart neither loses nor repeats a fix.
+whenever its resends arrive: the identities of the fixes seen live in the state
+store and are checkpointed, so a restart neither loses nor repeats a fix.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,41 +49,54 @@ def quarantine_stream(stream: DataFrame) -> DataFrame:
     )
 
 
+#: Groups that the fixes of one day are dealt to by ``first_copies``.
+PARTS_OF_DAY = 16
+
+
 def first_copies(valid: DataFrame) -> DataFrame:
     """One row per fix: its earliest copy, emitted once (append mode).
 
-    Fixes are grouped by SIM and UTC day of the fix, so each call of the
-    vectorised pandas function handles a whole batch of a SIM's day. Within
-    a micro-batch the copies of a fix are compared (earliest arrival, then
-    smallest speed and course); copies arriving in later micro-batches
-    arrived later and are dropped by the per-day state.
+    Fixes are grouped by their UTC day and a hash of SIM and time, so the
+    vectorised pandas function is called a few times per day however many SIMs
+    report, and a busy SIM spreads over all groups of a day. Within a micro-batch
+    the copies of a fix are compared (earliest arrival, then smallest speed and
+    course); copies arriving in later micro-batches arrived later and are dropped
+    by the group's state.
     """
     columns = list(RAW_COLUMNS)
 
     # Defined here so that it travels to the Python workers with the plan and
     # needs nothing there but pandas.
-    def first_copies_of_day(key, batches, state):
-        """New fixes of one SIM and fix day, each as its earliest copy.
+    def first_copies_of_group(key, batches, state):
+        """New fixes of one group, each as its earliest copy.
 
-        The state holds the identities of the fixes of this SIM and day
-        already emitted (time in microseconds and coordinates by repr);
-        copies of those are dropped whenever they arrive.
+        The state holds the identities of the group's fixes already emitted, four
+        64-bit numbers each: SIM, time in microseconds and the bits of both
+        coordinates. Copies of those are dropped whenever they arrive.
         """
         rows = pd.concat(list(batches), ignore_index=True)
         rows = rows.sort_values(
             ["ingested_at", "speed_knots", "course_deg"], na_position="last", kind="mergesort"
         )
-        micros = rows["gpsrecord_timestamp"].astype("int64") // 1000
-        ids = micros.astype(str) + "|" + rows["longitude"].map(repr) + "|" + rows["latitude"].map(repr)
-        first = ~ids.duplicated(keep="first")
-        seen = set(state.get[0]) if state.exists else set()
-        fresh = first & ~ids.isin(seen)
+        ids = np.column_stack([
+            rows["accessid"].to_numpy("int64"),
+            rows["gpsrecord_timestamp"].astype("datetime64[us]").to_numpy().astype("int64"),
+            # Adding zero makes -0.0 the same coordinate as 0.0.
+            (rows["longitude"].to_numpy("float64") + 0.0).view("int64"),
+            (rows["latitude"].to_numpy("float64") + 0.0).view("int64"),
+        ])
+        seen = np.frombuffer(state.get[0] if state.exists else b"", dtype="int64").reshape(-1, 4)
+        known = pd.DataFrame(np.concatenate([seen, ids])).duplicated(keep="first").to_numpy()
+        fresh = ~known[len(seen):]
         if fresh.any():
-            state.update((sorted(seen | set(ids[fresh])),))
+            state.update((np.concatenate([seen, ids[fresh]]).tobytes(),))
             yield rows.loc[fresh, columns]
 
-    keyed = valid.select(*RAW_COLUMNS).withColumn("_day", F.to_date("gpsrecord_timestamp"))
-    firsts = keyed.groupBy("accessid", "_day").applyInPandasWithState(
-        first_copies_of_day, RAW_DDL, "seen array<string>", "append", "NoTimeout"
+    keyed = valid.select(*RAW_COLUMNS).withColumns({
+        "_day": F.to_date("gpsrecord_timestamp"),
+        "_part": F.pmod(F.xxhash64("accessid", "gpsrecord_timestamp"), F.lit(PARTS_OF_DAY)),
+    })
+    firsts = keyed.groupBy("_day", "_part").applyInPandasWithState(
+        first_copies_of_group, RAW_DDL, "seen binary", "append", "NoTimeout"
     )
     return firsts.withColumn("month_start", month_start("gpsrecord_timestamp")).select(*CLEAN_COLUMNS)
