@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +30,7 @@ from twinfix.functions.geo import distance_miles
 from twinfix.operators.cleaning import CLEAN_COLUMNS
 from twinfix.operators.membership import roster_sim_keys
 from twinfix.operators.joins import broadcast_if_bounded
+from twinfix.session import checkpoint_dir as checkpoint_folder
 from twinfix.sources import monthly
 from twinfix.sources.schemas import CLEAN_POSITIONS
 from twinfix.streaming.positions import first_copies, quarantine_stream, valid_stream
@@ -94,16 +95,26 @@ def read_clean_sink(spark: SparkSession, clean_dir: str) -> DataFrame:
     return spark.read.schema(CLEAN_POSITIONS).parquet(clean_dir).select(*CLEAN_COLUMNS)
 
 
-def accepted_fixes(stream: DataFrame, lateness: dt.timedelta = PAIR_LATENESS) -> DataFrame:
-    """Valid fixes whose copy arrived within ``lateness``, each fix once, with a watermark.
+def accepted_fixes(stream: DataFrame, keys: DataFrame, as_of: dt.date,
+                   lateness: dt.timedelta = PAIR_LATENESS) -> DataFrame:
+    """Timely fixes of the SIMs in ``keys`` in the run's months, each once, with a watermark.
 
     The arrival test runs before deduplication, so a fix is accepted exactly
     when its first copy arrived in time (later copies arrive later still).
-    Deduplication keys include the fix time, so its state is dropped once
-    the watermark has passed the fix.
+    Deduplication comes last, so its state holds only fixes that can pair. Its
+    keys include the fix time, so state is dropped once the watermark has passed the fix.
     """
-    columns = ["accessid", "gpsrecord_timestamp", "longitude", "latitude"]
-    return timely_fixes(stream, lateness).select(*columns).dropDuplicates(columns)
+    columns = ["group_id", "accessid", "gpsrecord_timestamp", "longitude", "latitude"]
+    return member_fixes(stream, keys, as_of, lateness).select(*columns).dropDuplicates(columns)
+
+
+def member_fixes(stream: DataFrame, keys: DataFrame, as_of: dt.date,
+                 lateness: dt.timedelta = PAIR_LATENESS) -> DataFrame:
+    """Copies of timely fixes in the run's months, with the group of their SIM in ``keys``."""
+    start, end = run_window(as_of)
+    at = F.col("gpsrecord_timestamp")
+    fixes = timely_fixes(stream, lateness).where((at >= ts_lit(start)) & (at < ts_lit(end)))
+    return fixes.join(keys, F.col("accessid") == F.col("sim_key"))
 
 
 def timely_fixes(stream: DataFrame, lateness: dt.timedelta = PAIR_LATENESS) -> DataFrame:
@@ -120,28 +131,26 @@ def timely_fixes(stream: DataFrame, lateness: dt.timedelta = PAIR_LATENESS) -> D
 def band_pair_stream(stream: DataFrame, roster: DataFrame, as_of: dt.date,
                      max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Band pairs (larger SIM id first) of rostered SIMs, each emitted once."""
-    start, end = run_window(as_of)
-    keys = broadcast_if_bounded(roster_sim_keys(roster), max_broadcast_rows)
-    fixes = accepted_fixes(stream).where(
-        (F.col("gpsrecord_timestamp") >= ts_lit(start)) & (F.col("gpsrecord_timestamp") < ts_lit(end))
-    )
-    members = fixes.join(keys, fixes["accessid"] == keys["sim_key"]).select(
-        "group_id",
-        F.trunc(F.to_date("gpsrecord_timestamp"), "month").alias("month_start"),
-        ten_day_period("gpsrecord_timestamp").alias("period"),
-        "accessid",
-        "gpsrecord_timestamp",
-        "longitude",
-        "latitude",
-    )
-    a = members.select(
+    checkpoint_folder(stream.sparkSession)
+    # Each micro-batch reads the roster again; a checkpoint leaves it a few rows and no plan.
+    keys = roster_sim_keys(roster, ranked=True).checkpoint()
+
+    def members(side: Column) -> DataFrame:
+        sims = broadcast_if_bounded(keys.where(side), max_broadcast_rows)
+        return accepted_fixes(stream, sims, as_of).withColumns({
+            "month_start": F.trunc(F.to_date("gpsrecord_timestamp"), "month"),
+            "period": ten_day_period("gpsrecord_timestamp"),
+        })
+
+    # The smallest SIM of a group is never first in a pair, the largest never second.
+    a = members(F.col("_r") > 1).select(
         F.col("group_id"), F.col("month_start"), F.col("period"),
         F.col("accessid").alias("objectid_t1"),
         F.col("gpsrecord_timestamp").alias("noted_datetime_t1"),
         F.col("longitude").alias("longitude_t1"),
         F.col("latitude").alias("latitude_t1"),
     )
-    b = members.select(
+    b = members(F.col("_r") < F.col("_k")).select(
         F.col("group_id").alias("g2"), F.col("month_start").alias("m2"), F.col("period").alias("p2"),
         F.col("accessid").alias("objectid_t2"),
         F.col("gpsrecord_timestamp").alias("noted_datetime_t2"),
@@ -206,12 +215,11 @@ def start_separation_alerts(stream: DataFrame, roster: DataFrame, as_of: dt.date
 def start_silence_alerts(stream: DataFrame, roster: DataFrame, as_of: dt.date, out_dir: str,
                          checkpoint_dir: str, available_now: bool = True,
                          state_partitions: int | None = None) -> StreamingQuery:
-    start, end = run_window(as_of)
-    in_window = (F.col("gpsrecord_timestamp") >= ts_lit(start)) & (F.col("gpsrecord_timestamp") < ts_lit(end))
-    keys = broadcast_if_bounded(roster_sim_keys(roster), 2_000_000)
-    fixes = timely_fixes(stream).where(in_window).join(keys, F.col("accessid") == F.col("sim_key"))
+    checkpoint_folder(stream.sparkSession)
+    # Each micro-batch reads the roster again; a checkpoint leaves it a few rows and no plan.
+    keys = broadcast_if_bounded(roster_sim_keys(roster).checkpoint(), 2_000_000)
     writer = (
-        silence_alerts(fixes)
+        silence_alerts(member_fixes(stream, keys, as_of))
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", out_dir)
@@ -253,17 +261,21 @@ def _upsert_counts(target: str):
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updates = batch.select("accessid", "period", "fixes", "last_arrival", "month_start")
-        touched = [r["month_start"] for r in updates.select("month_start").distinct().collect()]
-        if not touched:
-            return
-        state = monthly.current(spark, target)
-        old = monthly.read(spark, target, COUNTS_SCHEMA, state, touched)
-        keys = ["accessid", "month_start", "period"]
-        merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-        version = monthly.new_version()
-        written = monthly.write_months(merged, target, version)
-        monthly.commit(spark, target, monthly.replaced(state, touched, written, version), f"batch {batch_id}")
+        # Kept, since every further use of the batch would run its stateful steps again.
+        updates = batch.select("accessid", "period", "fixes", "last_arrival", "month_start").persist()
+        try:
+            touched = [r["month_start"] for r in updates.select("month_start").distinct().collect()]
+            if not touched:
+                return
+            state = monthly.current(spark, target)
+            old = monthly.read(spark, target, COUNTS_SCHEMA, state, touched)
+            keys = ["accessid", "month_start", "period"]
+            merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+            version = monthly.new_version()
+            written = monthly.write_months(merged, target, version)
+            monthly.commit(spark, target, monthly.replaced(state, touched, written, version), f"batch {batch_id}")
+        finally:
+            updates.unpersist()
 
     return write
 
