@@ -57,14 +57,27 @@ def earliest_copy_order() -> list[Column]:
     ]
 
 
-def clean_fixes(reports: DataFrame) -> DataFrame:
+#: Parts that a month's fixes are dealt to when they are to be written by month.
+PARTS_OF_MONTH = 32
+
+
+def clean_fixes(reports: DataFrame, grouped_by_month: bool = False) -> DataFrame:
     """One row per distinct valid fix, holding its earliest-arriving copy.
 
     The window is keyed by the fix itself (SIM, time and coordinates), so a
     SIM that sends a large share of all reports still spreads over many keys;
     only resends of one fix meet in one group.
+
+    With ``grouped_by_month``, the shuffle that brings copies together also deals
+    each month to ``PARTS_OF_MONTH`` parts, so the rows can be written by month
+    without another one.
     """
     valid = valid_reports(reports).select(*RAW_COLUMNS)
+    if grouped_by_month:
+        part = F.pmod(F.xxhash64("accessid", "gpsrecord_timestamp"), F.lit(PARTS_OF_MONTH))
+        dealt = valid.withColumns({"month_start": month_start("gpsrecord_timestamp"), "_part": part})
+        keys = ("month_start", "_part", *FIX_KEY)
+        return first_per_key(dealt.repartition("month_start", "_part"), keys, earliest_copy_order()).drop("_rank", "_part")
     return (
         first_per_key(valid, FIX_KEY, earliest_copy_order())
         .drop("_rank")

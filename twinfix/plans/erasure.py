@@ -62,7 +62,7 @@ def erase_accounts(spark: SparkSession, source_dir: str, accounts: Sequence[int]
         record_erased(sims, folder)
     clean, quarantined = f"{positions}/clean_positions", f"{positions}/position_quarantine"
     publish(without_erased(read_clean(spark, clean), positions, "accessid").select(*CLEAN_COLUMNS), clean, "erasure",
-            partition_cols=["month_start"])
+            partition_cols=["month_start"], grouped=True)
     publish(without_erased(read_published(spark, quarantined), positions, "accessid"), quarantined, "erasure")
     erase_from_history(spark, history)
     return read_clean(spark, clean)

@@ -39,8 +39,8 @@ def ingest_positions(reports: DataFrame, clean_target: str, quarantine_target: s
     readers never see a half-written table and a rerun after a stop leaves
     exactly one copy of each fix.
     """
-    publish(clean_fixes(reports).select(*CLEAN_COLUMNS), clean_target, "clean fixes",
-            partition_cols=["month_start"])
+    publish(clean_fixes(reports, grouped_by_month=True).select(*CLEAN_COLUMNS), clean_target, "clean fixes",
+            partition_cols=["month_start"], grouped=True)
     publish(quarantine(reports), quarantine_target, "quarantine")
 
 

@@ -39,15 +39,17 @@ def _version_name() -> str:
 
 
 def _write_checked(df: DataFrame, target: str, check: Callable[[DataFrame], None] | None,
-                   partition_cols: Sequence[str] = ()) -> str:
+                   partition_cols: Sequence[str] = (), grouped: bool = False) -> str:
     """Write ``df`` to a new version folder of ``target`` and run ``check`` on what was written.
 
-    Adaptive execution splits a large partition among tasks.
+    Rows are first brought together by ``partition_cols``, where adaptive execution
+    splits a large partition among tasks, unless they come ``grouped`` already.
     """
     version = _version_name()
     writer = df.write.mode("errorifexists")
     if partition_cols:
-        writer = df.hint("rebalance", *partition_cols).write.mode("errorifexists").partitionBy(*partition_cols)
+        rows = df if grouped else df.hint("rebalance", *partition_cols)
+        writer = rows.write.mode("errorifexists").partitionBy(*partition_cols)
     writer.parquet(f"{target}/versions/{version}")
     if check is not None:
         check(df.sparkSession.read.parquet(f"{target}/versions/{version}"))
@@ -56,14 +58,17 @@ def _write_checked(df: DataFrame, target: str, check: Callable[[DataFrame], None
 
 def publish(df: DataFrame, target: str, label: str = "",
             check: Callable[[DataFrame], None] | None = None,
-            partition_cols: Sequence[str] = ()) -> str:
+            partition_cols: Sequence[str] = (), grouped: bool = False) -> str:
     """Write ``df`` as a new version of ``target`` and commit it; returns the version.
 
+    ``grouped`` says that the rows of a partition lie together already, as after
+    reading them from a table with the same ``partition_cols``.
+
     ``check`` runs on the written version before the commit; if it raises,
     the version is never committed and readers keep the previous table.
     """
     spark = df.sparkSession
-    version = _write_checked(df, target, check, partition_cols)
+    version = _write_checked(df, target, check, partition_cols, grouped)
     record = spark.createDataFrame(
         [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), label)],
         "version string, committed_at timestamp, label string",
