@@ -11,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck
+from twinfix.operators.cleaning import CLEAN_COLUMNS, clean_fixes
 from twinfix.plans import maintenance as mt
 from twinfix.plans import position_quality as pq
 from twinfix.plans.validation import ReportCheckFailed, require_valid_report, validate_report
 from twinfix.plans.report import sim_pair_report
 from twinfix.sources import monthly
+from twinfix.sources.schemas import POSITION_REPORTS
 
 AS_OF = dt.date(2024, 8, 1)
 
@@ -104,6 +106,26 @@ def test_late_merge_equals_ingest_and_replays_cleanly(spark, odd_dir, scratch_di
     assert again.count() == n
 
 
+def test_a_backlog_rewrites_each_month_once(spark, scratch_dir):
+    # Made-up reports: one a day in March, each sent again a day later.
+    days = [dt.datetime(2024, 3, n) for n in range(1, 6)]
+    rows = [(7, day, 1.0, 2.0, 3.0, 4.0, day + dt.timedelta(hours=1, days=late)) for day in days for late in (0, 1)]
+    reports = spark.createDataFrame(rows, POSITION_REPORTS)
+    state = mt.merge_arrivals(spark, reports, f"{scratch_dir}/merged", days[0], dt.datetime(2024, 3, 7))
+    assert (state.seq, state.progress) == (6, dt.datetime(2024, 3, 7))
+    assert len(glob.glob(f"{scratch_dir}/merged/data/*/*")) == 1
+    merged = monthly.read(spark, f"{scratch_dir}/merged", mt.CLEAN_POSITIONS).collect()
+    assert sorted(r.ingested_at for r in merged) == [day + dt.timedelta(hours=1) for day in days]
+
+
+def test_clean_fixes_for_months_take_one_shuffle(spark, odd_dir):
+    reports = spark.read.parquet(f"{odd_dir}/position_reports.parquet")
+    dealt, plain = clean_fixes(reports, grouped_by_month=True), clean_fixes(reports)
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert dealt.select(*CLEAN_COLUMNS).exceptAll(plain.select(*CLEAN_COLUMNS)).isEmpty() and dealt.count() == plain.count()
+
+
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
 def test_incremental_refresh_matches_reference_sql(spark, request, which, scratch_dir):
     data_dir = _arrived(request.getfixturevalue(which), f"{scratch_dir}/days", "2024-06-25", "2024-07-08")
@@ -114,6 +136,13 @@ def test_incremental_refresh_matches_reference_sql(spark, request, which, scratc
     assert_same_rows(df, duck(data_dir), mt.INCREMENTAL_REPORT_REFRESH_SQL)
 
 
+def test_incremental_refresh_with_more_busy_hours_than_are_broadcast(spark, odd_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(mt, "MAX_BUSY_HOURS", 0)
+    data_dir = _arrived(odd_dir, f"{scratch_dir}/days", "2024-06-25", "2024-06-29")
+    df = mt.incremental_report_refresh(spark, data_dir, AS_OF, target=f"{scratch_dir}/inc")
+    assert_same_rows(df, duck(data_dir), mt.INCREMENTAL_REPORT_REFRESH_SQL)
+
+
 def test_failed_check_keeps_the_previous_published_table(spark, sf_small, scratch_dir):
     from twinfix.plans.report import refresh_report
     from twinfix.sources.sinks import latest_version, read_published
