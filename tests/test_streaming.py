@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +74,22 @@ def test_pairing_keeps_only_reports_that_can_pair(spark, scratch_dir, start):
     assert _state_rows(query, "dedupe") == 1
 
 
+def test_reports_are_paired_within_hours_not_periods(spark, scratch_dir):
+    # Made-up reports of two SIMs around 12:00, where one stretch of hours ends, and one report days later.
+    noon = dt.datetime(2024, 3, 5, 12)
+    times = {2: [noon - dt.timedelta(minutes=30), noon + dt.timedelta(minutes=60)], 3: [noon, noon + dt.timedelta(days=3)]}
+    rows = [(sim, at, 1.0, 0.0, 3.0, 4.0, at) for sim, ats in times.items() for at in ats]
+    spark.createDataFrame(rows, POSITION_REPORTS).coalesce(1).write.parquet(f"{scratch_dir}/in")
+    query = jobs.start_band_pairs(position_stream(spark, f"{scratch_dir}/in"), _roster(spark, [1]), dt.date(2024, 8, 1),
+                                  f"{scratch_dir}/out", f"{scratch_dir}/progress")
+    query.awaitTermination()
+    pairs = spark.read.parquet(f"{scratch_dir}/out").select("noted_datetime_t1", "noted_datetime_t2").collect()
+    assert sorted(map(tuple, pairs)) == [(noon, at) for at in times[2]]
+    # One state entry per SIM and period would be compared with every report of the other SIM.
+    (keys,) = {k for k in re.findall(r"StreamingSymmetricHashJoin \[([^]]*)\]", query._jsq.explainInternal(False))}
+    assert re.sub(r"#\w+", "", keys).split(", ")[3:] == ["s1"]
+
+
 def test_silence_is_watched_for_many_groups_at_once(spark, scratch_dir):
     stream = _land(spark, f"{scratch_dir}/in", range(2, 802))
     query = jobs.start_silence_alerts(stream, _roster(spark, range(1, 401)), dt.date(2024, 8, 1),

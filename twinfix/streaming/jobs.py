@@ -42,6 +42,9 @@ PAIR_LATENESS = dt.timedelta(hours=24)
 # room for receiver clocks running ahead, so no accepted fix is ever dropped
 # as late by the watermark.
 PAIR_WATERMARK = "26 hours"
+# Length of the stretches of time by which reports meet in the pairing stream.
+# Longer ones compare more reports, shorter ones copy more of them.
+PAIR_STRETCH_HOURS = 4
 ALERT_MILES = 50.0
 
 
@@ -130,7 +133,12 @@ def timely_fixes(stream: DataFrame, lateness: dt.timedelta = PAIR_LATENESS) -> D
 
 def band_pair_stream(stream: DataFrame, roster: DataFrame, as_of: dt.date,
                      max_broadcast_rows: int = 2_000_000) -> DataFrame:
-    """Band pairs (larger SIM id first) of rostered SIMs, each emitted once."""
+    """Band pairs (larger SIM id first) of rostered SIMs, each emitted once.
+
+    Reports meet by group and stretch of a few hours, so a report is compared with
+    those near its own time and not with all of its group's period. The second
+    report is copied to the next stretch if a partner within the hour may lie there.
+    """
     checkpoint_folder(stream.sparkSession)
     # Each micro-batch reads the roster again; a checkpoint leaves it a few rows and no plan.
     keys = roster_sim_keys(roster, ranked=True).checkpoint()
@@ -143,8 +151,14 @@ def band_pair_stream(stream: DataFrame, roster: DataFrame, as_of: dt.date,
         })
 
     # The smallest SIM of a group is never first in a pair, the largest never second.
+    hour = F.expr("INTERVAL 60 MINUTES")
+
+    def stretch(at: Column) -> Column:
+        return F.floor(F.unix_seconds(at) / (3600 * PAIR_STRETCH_HOURS))
+
+    at = F.col("gpsrecord_timestamp")
     a = members(F.col("_r") > 1).select(
-        F.col("group_id"), F.col("month_start"), F.col("period"),
+        F.col("group_id"), F.col("month_start"), F.col("period"), stretch(at).alias("s1"),
         F.col("accessid").alias("objectid_t1"),
         F.col("gpsrecord_timestamp").alias("noted_datetime_t1"),
         F.col("longitude").alias("longitude_t1"),
@@ -152,21 +166,22 @@ def band_pair_stream(stream: DataFrame, roster: DataFrame, as_of: dt.date,
     )
     b = members(F.col("_r") < F.col("_k")).select(
         F.col("group_id").alias("g2"), F.col("month_start").alias("m2"), F.col("period").alias("p2"),
+        F.explode(F.sequence(stretch(at - hour), stretch(at + hour))).alias("s2"),
         F.col("accessid").alias("objectid_t2"),
         F.col("gpsrecord_timestamp").alias("noted_datetime_t2"),
         F.col("longitude").alias("longitude_t2"),
         F.col("latitude").alias("latitude_t2"),
     )
-    hour = F.expr("INTERVAL 60 MINUTES")
     cond = (
         (F.col("group_id") == F.col("g2"))
         & (F.col("month_start") == F.col("m2"))
         & (F.col("period") == F.col("p2"))
+        & (F.col("s1") == F.col("s2"))
         & (F.col("objectid_t1") > F.col("objectid_t2"))
         & (F.col("noted_datetime_t2") >= F.col("noted_datetime_t1") - hour)
         & (F.col("noted_datetime_t2") <= F.col("noted_datetime_t1") + hour)
     )
-    return a.join(b, cond).drop("g2", "m2", "p2")
+    return a.join(b, cond).drop("g2", "m2", "p2", "s1", "s2")
 
 
 def start_band_pairs(stream: DataFrame, roster: DataFrame, as_of: dt.date, out_dir: str,
