@@ -109,3 +109,16 @@ def test_a_batch_of_counts_is_computed_once(spark, scratch_dir):
     jobs._upsert_counts(f"{scratch_dir}/counts")(batch.withColumn("fixes", once("fixes")).where("fixes > 0"), 0)
     assert calls.value == 1
     assert [r.fixes for r in jobs.read_period_counts(spark, f"{scratch_dir}/counts").collect()] == [5]
+
+
+def test_counts_read_the_commit_log_once(spark, scratch_dir, monkeypatch):
+    reads = []
+    current = jobs.monthly.current
+    monkeypatch.setattr(jobs.monthly, "current", lambda *args: reads.append(args) or current(*args))
+    write = jobs._upsert_counts(f"{scratch_dir}/counts")
+    for number, month in enumerate((3, 4, 3)):
+        row = (7, 1, number + 1, dt.datetime(2024, month, 6), dt.date(2024, month, 1))
+        write(spark.createDataFrame([row], jobs.COUNTS_SCHEMA), number)
+    assert len(reads) == 1
+    counts = jobs.read_period_counts(spark, f"{scratch_dir}/counts").collect()
+    assert sorted((r.month_start.month, r.fixes) for r in counts) == [(3, 3), (4, 2)]

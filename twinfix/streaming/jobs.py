@@ -272,9 +272,13 @@ def _upsert_counts(target: str):
 
     Each updated row carries the full running total of its key, so writing
     a replayed micro-batch again gives the same table. Only the months with
-    updated keys are rewritten.
+    updated keys are rewritten. The table's state is read for the first
+    micro-batch only, as each commit returns the next one's.
     """
+    state: monthly.Manifest | None = None
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal state
         spark = batch.sparkSession
         # Kept, since every further use of the batch would run its stateful steps again.
         updates = batch.select("accessid", "period", "fixes", "last_arrival", "month_start").persist()
@@ -282,13 +286,14 @@ def _upsert_counts(target: str):
             touched = [r["month_start"] for r in updates.select("month_start").distinct().collect()]
             if not touched:
                 return
-            state = monthly.current(spark, target)
+            state = state or monthly.current(spark, target)
             old = monthly.read(spark, target, COUNTS_SCHEMA, state, touched)
             keys = ["accessid", "month_start", "period"]
             merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
             version = monthly.new_version()
             written = monthly.write_months(merged, target, version)
-            monthly.commit(spark, target, monthly.replaced(state, touched, written, version), f"batch {batch_id}")
+            after = monthly.replaced(state, touched, written, version)
+            state = monthly.commit(spark, target, after, f"batch {batch_id}")
         finally:
             updates.unpersist()
 

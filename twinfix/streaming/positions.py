@@ -49,8 +49,9 @@ def quarantine_stream(stream: DataFrame) -> DataFrame:
     )
 
 
-#: Groups that the fixes of one day are dealt to by ``first_copies``.
-PARTS_OF_DAY = 16
+#: Groups that the fixes of one day are dealt to by ``first_copies``. Late reports touch weeks of
+#: days in every micro-batch, and each group costs tens of milliseconds however few fixes it has.
+PARTS_OF_DAY = 4
 
 
 def first_copies(valid: DataFrame) -> DataFrame:
