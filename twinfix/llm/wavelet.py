@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinfix.llm.common import read_table, shared_folder, text_slices
-from twinfix.llm.tokens import END_ID, WordTokenizer
+from twinfix.llm.tokens import BATCH, END_ID, WordTokenizer
 
 #: Tokens after which a shard ends with its current document.
 SHARD_TOKENS = 2_000_000
@@ -123,7 +123,7 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, path: str) -> None:
              ("lengths", pa.list_(pa.int64())), ("zeros", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary()))]
         )
         doc_ids, encoded, number = [], [], 0
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, limit=BATCH):
             doc_ids += rows.column("doc_id").to_pylist()
             encoded += [ids + end for ids in tokenizer.encode([t.decode() for t in texts])]
             if sum(map(len, encoded)) >= 4 * SHARD_TOKENS:
